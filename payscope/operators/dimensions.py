@@ -110,3 +110,12 @@ def entity_tenure(
     )
     rc = risk_class(risk) if risk else F.lit("UNKNOWN_RISK")
     return out.withColumn("risk_class", rc)
+
+
+def merchant_names(payins: DataFrame, payouts: DataFrame) -> DataFrame:
+    """merchant_id -> greatest non-NULL raw name over both feeds."""
+    return (
+        _merchant_rows(payins, payouts)
+        .groupBy(F.col("merchant_no").alias("merchant_id"))
+        .agg(F.max("merchant_name").alias("merchant_name"))
+    )

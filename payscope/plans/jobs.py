@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payscope import DEFAULT_AS_OF
 from payscope.operators import dimensions, periods
 from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import overview
+from payscope.plans import overview, weekly
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -103,3 +103,29 @@ def overview_board(
     return overview.overview_board(
         tx, dimensions.merchant_first_seen(t.payins, t.payouts), None, first, last, generated_at
     )
+
+
+# ---------------------------------------------------------------- weekly rankings
+
+
+def _weekly(spark, folder, as_of, report, days: int = 7):
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(day, days), day, with_names=False)
+    return report(tx, dimensions.merchant_names(t.payins, t.payouts), day)
+
+
+def top_merchants_by_volume(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _weekly(spark, folder, as_of, weekly.top_merchants_by_volume)
+
+
+def top_merchants_by_count(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _weekly(spark, folder, as_of, weekly.top_merchants_by_count)
+
+
+def new_top_merchants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _weekly(spark, folder, as_of, weekly.new_top_merchants, days=1)
+
+
+def consistent_top_merchants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _weekly(spark, folder, as_of, weekly.consistent_top_merchants)
