@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope import DEFAULT_AS_OF
+from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
+from payscope.operators.calendar import add_months, month_bounds
 from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import overview, weekly
+from payscope.plans import merchant_features, overview, signals, weekly
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -129,3 +130,73 @@ def new_top_merchants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 def consistent_top_merchants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _weekly(spark, folder, as_of, weekly.consistent_top_merchants)
+
+
+# ---------------------------------------------------------------- per-payment signals
+
+
+def time_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.time_flags(_tx(_tables(spark, folder), with_names=False))
+
+
+def amount_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.amount_patterns(_tx(_tables(spark, folder), with_names=False))
+
+
+def trailing_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.trailing_velocity(_tx(_tables(spark, folder), with_names=False))
+
+
+def transaction_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.transaction_cadence(_tx(_tables(spark, folder), with_names=False))
+
+
+def high_frequency_days(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, threshold: int = 10) -> DataFrame:
+    day = as_date(as_of)
+    tx = _tx(_tables(spark, folder), _days_before(day, 30), day, with_names=False)
+    return signals.high_frequency_days(tx, day, threshold=threshold)
+
+
+# ---------------------------------------------------------------- merchant features
+
+
+def _merchant_window(spark, folder, as_of, days: int) -> tuple[DataFrame, dt.date]:
+    day = as_date(as_of)
+    return _tx(_tables(spark, folder), _days_before(day, days), day, with_names=False), day
+
+
+def large_payment_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, multiple: float = 3.0) -> DataFrame:
+    tx, day = _merchant_window(spark, folder, as_of, 7)
+    return merchant_features.large_payment_counts(tx, day, multiple)
+
+
+def median_amount(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    tx, day = _merchant_window(spark, folder, as_of, 7)
+    return merchant_features.median_amount(tx, day)
+
+
+def merchant_flow_balance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    tx, day = _merchant_window(spark, folder, as_of, 30)
+    return merchant_features.merchant_flow_balance(tx, day)
+
+
+def merchant_lookback_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    tx, day = _merchant_window(spark, folder, as_of, 180)
+    return merchant_features.merchant_lookback_metrics(tx, day)
+
+
+def top_user_concentration(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    tx, day = _merchant_window(spark, folder, as_of, 30)
+    return merchant_features.top_user_concentration(tx, day, k)
+
+
+def merchant_monthly_stability(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 6) -> DataFrame:
+    first, _ = month_bounds(month)
+    tx = _tx(_tables(spark, folder), add_months(first, -months), first - dt.timedelta(days=1), with_names=False)
+    return merchant_features.merchant_monthly_stability(tx, first, months)
+
+
+def merchant_tenure(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, folder)
+    merchants = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+    return merchant_features.merchant_tenure(merchants, as_date(as_of))
