@@ -16,7 +16,7 @@ from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
 from payscope.operators.calendar import add_months, month_bounds
 from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import merchant_features, overview, signals, weekly
+from payscope.plans import merchant_features, merchant_review, overview, signals, weekly
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -200,3 +200,76 @@ def merchant_tenure(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     t = _tables(spark, folder)
     merchants = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
     return merchant_features.merchant_tenure(merchants, as_date(as_of))
+
+
+# ---------------------------------------------------------------- merchant investigation
+
+
+def _investigation(spark, folder, as_of, merchants=None, days: int = merchant_review.LOOKBACK_DAYS):
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(day, days), day, with_names=False)
+    return t, merchant_review.scope_merchants(tx, merchants), day
+
+
+def merchant_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants)
+    return merchant_review.merchant_daily_trends(merchant_review.merchant_day_base(tx, day), day)
+
+
+def _merchant_dim(t: PaymentTables, merchants=None) -> DataFrame:
+    dim = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+    return merchant_review.scope_merchants(dim, merchants)
+
+
+def merchant_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of, merchants)
+    base = merchant_review.merchant_day_base(tx, day)
+    return merchant_review.merchant_profile(_merchant_dim(t, merchants), base, day)
+
+
+def portfolio_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of)
+    base = merchant_review.merchant_day_base(tx, day)
+    return merchant_review.portfolio_profiles(_merchant_dim(t), base, day)
+
+
+def merchant_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, top: int = 20) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of, merchants)
+    pairs = merchant_review.merchant_user_pairs(tx, day)
+    users = dimensions.derive_users(t.payins, t.payouts)
+    return merchant_review.top_users(pairs, users, day, top, with_tier=True)
+
+
+def portfolio_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of)
+    pairs = merchant_review.merchant_user_pairs(tx, day)
+    users = dimensions.derive_users(t.payins, t.payouts)
+    return merchant_review.top_users(pairs, users, day, top, with_tier=False)
+
+
+def merchant_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants)
+    return merchant_review.merchant_monthly_trends(tx, day)
+
+
+def portfolio_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of)
+    return merchant_review.monthly_activity(tx, day)
+
+
+def portfolio_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, days=merchant_review.RECENT_DAYS)
+    return merchant_review.portfolio_daily_trends(tx, day)
+
+
+def merchant_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants)
+    base = merchant_review.merchant_day_base(tx, day)
+    return merchant_review.merchant_risk_assessment(base, tx, day)
+
+
+def portfolio_risk_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of)
+    base = merchant_review.merchant_day_base(tx, day)
+    return merchant_review.portfolio_risk_summary(base, tx, day)
