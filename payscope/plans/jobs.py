@@ -16,7 +16,7 @@ from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
 from payscope.operators.calendar import add_months, month_bounds
 from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import merchant_features, merchant_review, overview, signals, weekly
+from payscope.plans import merchant_features, merchant_review, overview, signals, user_review, weekly
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -273,3 +273,44 @@ def portfolio_risk_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     _, tx, day = _investigation(spark, folder, as_of)
     base = merchant_review.merchant_day_base(tx, day)
     return merchant_review.portfolio_risk_summary(base, tx, day)
+
+
+# ---------------------------------------------------------------- user investigation
+
+
+def _user_window(spark, folder, as_of, users=None, days: int = user_review.LOOKBACK_DAYS):
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(day, days), day, with_names=False)
+    return t, user_review.scope_users(tx, users), day
+
+
+def user_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users)
+    dim = user_review.scope_users(dimensions.derive_users(t.payins, t.payouts), users)
+    return user_review.user_profile(dim, tx, day)
+
+
+def user_daily_activity(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users, days=user_review.RECENT_DAYS)
+    return user_review.user_daily_activity(tx, day)
+
+
+def user_merchant_concentration(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, top: int = 10) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users)
+    return user_review.user_merchant_concentration(tx, day, top)
+
+
+def user_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users)
+    return user_review.user_monthly_trends(tx, day)
+
+
+def user_flagged_transactions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users)
+    return user_review.user_flagged_transactions(tx, _merchant_dim(t), day)
+
+
+def user_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users)
+    return user_review.user_risk_assessment(tx, _merchant_dim(t), day)
