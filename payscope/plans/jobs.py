@@ -16,7 +16,7 @@ from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
 from payscope.operators.calendar import add_months, month_bounds
 from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import merchant_features, merchant_review, overview, signals, user_review, weekly
+from payscope.plans import merchant_features, merchant_review, monthly, overview, signals, user_review, weekly
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -314,3 +314,55 @@ def user_flagged_transactions(spark: SparkSession, folder: str, as_of=DEFAULT_AS
 def user_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
     t, tx, day = _user_window(spark, folder, as_of, users)
     return user_review.user_risk_assessment(tx, _merchant_dim(t), day)
+
+
+# ---------------------------------------------------------------- monthly trends
+
+
+def _monthly(spark, folder, month, months: int):
+    first, last = month_bounds(month)
+    t = _tables(spark, folder)
+    tx = _tx(t, add_months(first, -months), last, with_names=False)
+    return t, tx, first
+
+
+def _growth_base(spark, folder, month, months: int = 6, top: int = 20) -> DataFrame:
+    t, tx, first = _monthly(spark, folder, month, months)
+    return monthly.merchant_growth_base(tx, _merchant_dim(t), first, months, top)
+
+
+def monthly_top_merchants(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 6, top: int = 20) -> DataFrame:
+    return monthly.monthly_top_merchants(_growth_base(spark, folder, month, months, top))
+
+
+def abnormal_merchant_growth(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 6, top: int = 20) -> DataFrame:
+    return monthly.abnormal_merchant_growth(_growth_base(spark, folder, month, months, top))
+
+
+def volatile_merchants(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 6, top: int = 20) -> DataFrame:
+    return monthly.volatile_merchants(_growth_base(spark, folder, month, months, top))
+
+
+def merchant_rank_changes(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 6, top: int = 20) -> DataFrame:
+    t, tx, first = _monthly(spark, folder, month, months)
+    return monthly.merchant_rank_changes(tx, _merchant_dim(t), first, months, top)
+
+
+def _channel_trends(spark, folder, month, months: int, top: int):
+    t, tx, first = _monthly(spark, folder, month, months)
+    return t, monthly.channel_trends(monthly.channel_base(tx, first, months, top))
+
+
+def monthly_channel_trends(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 3, top: int = 20) -> DataFrame:
+    t, trends = _channel_trends(spark, folder, month, months, top)
+    return monthly.monthly_channel_trends(trends, _merchant_dim(t))
+
+
+def monthly_channel_anomalies(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 3, top: int = 20) -> DataFrame:
+    t, trends = _channel_trends(spark, folder, month, months, top)
+    return monthly.monthly_channel_anomalies(trends, _merchant_dim(t))
+
+
+def monthly_channel_health(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 3, top: int = 20) -> DataFrame:
+    _, tx, first = _monthly(spark, folder, month, months)
+    return monthly.monthly_channel_health(monthly.channel_base(tx, first, months, top))
