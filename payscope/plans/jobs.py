@@ -15,8 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
 from payscope.operators.calendar import add_months, month_bounds
-from payscope.operators.transactions import DayRange, as_date, build_transactions as _build, transactions, write_transactions
-from payscope.plans import merchant_features, merchant_review, monthly, overview, signals, user_review, weekly
+from payscope.operators.transactions import (
+    DayRange,
+    as_date,
+    build_transactions as _build,
+    normalize_flat_export as normalize_export,
+    transactions,
+    write_transactions,
+)
+from payscope.plans import (
+    flat_export,
+    merchant_features,
+    merchant_review,
+    monthly,
+    overview,
+    signals,
+    user_review,
+    weekly,
+)
 from payscope.sources.tables import PaymentTables
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -366,3 +382,60 @@ def monthly_channel_anomalies(spark: SparkSession, folder: str, month=DEFAULT_MO
 def monthly_channel_health(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 3, top: int = 20) -> DataFrame:
     _, tx, first = _monthly(spark, folder, month, months)
     return monthly.monthly_channel_health(monthly.channel_base(tx, first, months, top))
+
+
+# ---------------------------------------------------------------- flat export
+
+
+def normalize_flat_export(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return normalize_export(t.export, t.rates)
+
+
+def _export_week(spark, folder, as_of, days: int = flat_export.DAYS):
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    rows = normalize_export(t.export, t.rates, DayRange.of(_days_before(day, days), day))
+    return flat_export.week_successes(rows, day, days), day
+
+
+def _channel_base(spark, folder, as_of, top: int):
+    rows, day = _export_week(spark, folder, as_of)
+    base = flat_export.channel_day_base(rows, flat_export.volume_cohort(rows, top))
+    return base, flat_export.merchant_names(rows)
+
+
+def channel_distribution(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
+    return flat_export.channel_distribution(*_channel_base(spark, folder, as_of, top))
+
+
+def channel_anomalies(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
+    return flat_export.channel_anomalies(*_channel_base(spark, folder, as_of, top))
+
+
+def channel_risk_summary(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20, dedupe_anomalies: bool = False
+) -> DataFrame:
+    base, names = _channel_base(spark, folder, as_of, top)
+    return flat_export.channel_risk_summary(base, names, dedupe_anomalies)
+
+
+def daily_hash_sample(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, size: int = 10) -> DataFrame:
+    rows, day = _export_week(spark, folder, as_of)
+    return flat_export.daily_hash_sample(rows, day, size)
+
+
+def audit_sample_summary(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, sample_size: int = 10, large_multiple: float = 3.0
+) -> DataFrame:
+    rows, day = _export_week(spark, folder, as_of)
+    sample = flat_export.daily_hash_sample(rows, day, sample_size)
+    return flat_export.audit_sample_summary(rows, sample, large_multiple)
+
+
+def audit_sample_top_users(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, sample_size: int = 10, top: int = 20
+) -> DataFrame:
+    rows, day = _export_week(spark, folder, as_of)
+    sample = flat_export.daily_hash_sample(rows, day, sample_size)
+    return flat_export.audit_sample_top_users(rows, sample, top)
