@@ -33,7 +33,10 @@ from payscope.plans import (
     user_review,
     weekly,
 )
-from payscope.sources.tables import PaymentTables
+from payscope.session import shared_folder
+from payscope.sources import feeds
+from payscope.sources.tables import PaymentTables, table_path
+from payscope.streaming.transactions import run_transaction_stream
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
 
@@ -439,3 +442,60 @@ def audit_sample_top_users(
     rows, day = _export_week(spark, folder, as_of)
     sample = flat_export.daily_hash_sample(rows, day, sample_size)
     return flat_export.audit_sample_top_users(rows, sample, top)
+
+
+# ---------------------------------------------------------------- raw feeds and ingest
+
+
+def payin_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.payin_detail(_tables(spark, folder).payins)
+
+
+def payout_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.payout_detail(_tables(spark, folder).payouts)
+
+
+def check_raw_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return feeds.constraint_violations(
+        {"payin_orders": t.payins, "payout_orders": t.payouts, "fx_rates": t.rates}
+    )
+
+
+def feed_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.feed_load_summary(_tables(spark, folder).feed_lines)
+
+
+def load_payin_feed_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Accepted feed rows; appended to ``target`` when one is given. Rejected
+    files are available from :func:`payscope.sources.feeds.rejected_feed_files`."""
+    accepted, _ = feeds.load_payin_feed_files(_tables(spark, folder).feed_lines, target)
+    return accepted
+
+
+def load_raw_feeds(
+    spark: SparkSession, folder: str, target: str | None = None, prefix: str = "ods_", mode: str = "replace"
+) -> DataFrame:
+    """Write the feeds to ``target`` (by default a new folder under the
+    session's shared folder) and return what was written."""
+    target = target or feeds.fresh_folder(shared_folder(spark), "raw_feeds")
+    return feeds.load_raw_feeds(spark, folder, target, prefix, mode)
+
+
+def stream_transactions(
+    spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Bring the streamed transaction table up to date and return it.
+
+    Pass the same ``target`` and ``checkpoint`` to resume; by default a new
+    pair is made under the session's shared folder.
+    """
+    if target is None:
+        run = feeds.fresh_folder(shared_folder(spark), "stream_transactions")
+        target, checkpoint = f"{run}/table", f"{run}/checkpoint"
+    checkpoint = checkpoint or f"{target.rstrip('/')}_checkpoint"
+    t = _tables(spark, folder)
+    run_transaction_stream(
+        spark, table_path(folder, "payin_orders"), table_path(folder, "payout_orders"), t.rates, target, checkpoint
+    )
+    return spark.read.parquet(target)

@@ -58,3 +58,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage"
         )
     return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder on storage every executor can reach, for tables a job writes
+    on its own (streaming output and its checkpoint, loaded raw tables).
+
+    The cluster's checkpoint folder is preferred, then the streaming
+    checkpoint location, then the SQL warehouse.
+    """
+    for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
+        value = spark.conf.get(key, None)
+        if value:
+            return value
+    return spark.conf.get("spark.sql.warehouse.dir")
