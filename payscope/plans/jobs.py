@@ -31,10 +31,11 @@ from payscope.plans import (
     overview,
     signals,
     user_review,
+    watchlists,
     weekly,
 )
 from payscope.session import shared_folder
-from payscope.sources import feeds
+from payscope.sources import feeds, publish
 from payscope.sources.tables import PaymentTables, table_path
 from payscope.streaming.transactions import run_transaction_stream
 
@@ -499,3 +500,68 @@ def stream_transactions(
         spark, table_path(folder, "payin_orders"), table_path(folder, "payout_orders"), t.rates, target, checkpoint
     )
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- dashboard watchlists
+
+
+def merchant_watchlist(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, generated_at: dt.datetime = GENERATED_AT
+) -> DataFrame:
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(day, 180), day, with_names=False)
+    return watchlists.merchant_watchlist(_merchant_dim(t), tx, day, generated_at)
+
+
+def merchant_watchlist_flat(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, generated_at: dt.datetime = GENERATED_AT
+) -> DataFrame:
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    rows = normalize_export(t.export, t.rates, DayRange.of(None, day))
+    return watchlists.merchant_watchlist_flat(rows, day, generated_at)
+
+
+def user_watchlist(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, generated_at: dt.datetime = GENERATED_AT
+) -> DataFrame:
+    day = as_date(as_of)
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(day, 180), day, with_names=False)
+    return watchlists.user_watchlist(dimensions.derive_users(t.payins, t.payouts), tx, day, generated_at)
+
+
+# ---------------------------------------------------------------- publishing
+
+DASHBOARD_DATASETS = (
+    "overview_board",
+    "merchant_watchlist",
+    "user_watchlist",
+    "merchant_watchlist_flat",
+    "daily_overview",
+    "daily_channel_breakdown",
+    "top_merchants_by_volume",
+    "channel_risk_summary",
+    "audit_sample_summary",
+    "merchant_risk_assessment",
+    "user_risk_assessment",
+    "monthly_top_merchants",
+    "monthly_channel_health",
+)
+
+
+def publish_dashboard_datasets(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    generated_at: dt.datetime = GENERATED_AT,
+    datasets: tuple[str, ...] = DASHBOARD_DATASETS,
+) -> DataFrame:
+    """Refresh the dashboard datasets and report outputs as versioned tables
+    under ``target`` (by default a new folder under the session's shared
+    folder) and return what was published."""
+    target = target or feeds.fresh_folder(shared_folder(spark), "dashboard")
+    module = globals()
+    builders = {name: (lambda n=name: module[n](spark, folder)) for name in datasets}
+    return publish.publish_datasets(spark, builders, target, generated_at)
