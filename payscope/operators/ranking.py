@@ -52,37 +52,50 @@ def hash_sort_key(key: str | Column, day) -> Column:
     return F.pmod(F.crc32(k.cast("binary")) + epoch_seconds(day), F.lit(1_000_000)).cast("long")
 
 
-def global_rank(df: DataFrame, metric: str, out: str, buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
-    """Descending rank with ties and gaps over the whole DataFrame, without a
-    single-partition window.
-
-    Rows are cut into value ranges at approximate quantiles, so each range
-    holds about 1/buckets of the rows and equal values share a range. The
-    rank of a row is the number of rows in higher ranges plus its rank inside
-    its own range; both parts are exact, only the balance of the ranges is
-    approximate. NULL metrics rank last, as in a descending sort. The
-    quantile boundaries (at most ``buckets`` numbers) are computed first.
+def global_ranks(df: DataFrame, metrics: dict[str, str], buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
+    """Descending ranks with ties and gaps over the whole DataFrame (one per
+    ``metric -> output`` pair), without a single-partition window.
+
+    For each metric, rows are cut into value ranges at approximate
+    quantiles, so each range holds about 1/buckets of the rows and equal
+    values share a range. The rank of a row is the number of rows in higher
+    ranges plus its rank inside its own range; both parts are exact, only
+    the balance of the ranges is approximate. NULL metrics rank last, as in
+    a descending sort. The cut points of every metric (at most ``buckets``
+    numbers each) come from one ``approxQuantile`` pass over ``df``, so
+    callers should pass an aggregated (or stored) DataFrame.
     """
-    value = F.col(metric).cast("double")
+    names = list(metrics)
+    values = {m: F.col(m).cast("double") for m in names}
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.select(value.alias("_v")).approxQuantile("_v", probs, accuracy)))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(value > F.lit(c), 1).otherwise(0)
-    # Higher values sit in higher buckets; NULLs go below every bucket.
-    keyed = df.withColumn("_bucket", F.when(value.isNull(), F.lit(-1)).otherwise(bucket))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    above = sizes.withColumn(
-        "_above",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    probe = df.select(*[values[m].alias(f"_q{i}") for i, m in enumerate(names)])
+    all_cuts = probe.approxQuantile([f"_q{i}" for i in range(len(names))], probs, accuracy)
+    out = df
+    for metric, cuts in zip(names, all_cuts):
+        value = values[metric]
+        bucket = F.lit(0)
+        for c in sorted(set(cuts)):
+            bucket = bucket + F.when(value > F.lit(c), 1).otherwise(0)
+        # Higher values sit in higher buckets; NULLs go below every bucket.
+        keyed = out.withColumn("_bucket", F.when(value.isNull(), F.lit(-1)).otherwise(bucket))
+        sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+        above = sizes.withColumn(
+            "_above",
+            F.coalesce(
+                F.sum("_size").over(
+                    Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
             ),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_above")
-    local = F.rank().over(Window.partitionBy("_bucket").orderBy(value.desc()))
-    ranked = keyed.withColumn("_local", local).join(F.broadcast(above), "_bucket")
-    return ranked.withColumn(out, (F.col("_above") + F.col("_local")).cast("long")).drop(
-        "_bucket", "_local", "_above"
-    )
+        ).select("_bucket", "_above")
+        local = F.rank().over(Window.partitionBy("_bucket").orderBy(value.desc()))
+        ranked = keyed.withColumn("_local", local).join(F.broadcast(above), "_bucket")
+        out = ranked.withColumn(metrics[metric], (F.col("_above") + F.col("_local")).cast("long")).drop(
+            "_bucket", "_local", "_above"
+        )
+    return out
+
+
+def global_rank(df: DataFrame, metric: str, out: str, buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
+    """:func:`global_ranks` for one metric."""
+    return global_ranks(df, {metric: out}, buckets, accuracy)
