@@ -85,35 +85,63 @@ def gap_to_previous(
 
 
 def exact_median(
-    df: DataFrame, key: str, value: str, out: str = "median", rows_col: str = "rows"
+    df: DataFrame, key: str, value: str, out: str = "median", rows_col: str = "rows", buckets: int = 256
 ) -> DataFrame:
     """Exact median of ``value`` per ``key`` with NULLs as the lowest positions.
 
     With n rows ordered ascending (NULLs first): n odd gives the value at
     position (n+1)/2; n even the mean of the non-NULL values at n/2 and n/2+1.
-    Rows are first reduced to distinct (key, value) counts, and positions are
-    found on running counts over those distinct values.
+
+    A key's values are cut into ``buckets`` value ranges at its approximate
+    quantiles (a mergeable per-key sketch), and exact counts per range locate
+    the ranges that hold the middle positions. Only those ranges are sorted,
+    so even a key with a third of all rows sorts about 1/buckets of them in
+    one task; the result does not depend on the quality of the cut points.
     """
+    probs = [i / buckets for i in range(1, buckets)]
     stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias(rows_col), F.count_if(F.col(value).isNull()).alias("_nulls")
+        F.count(F.lit(1)).alias(rows_col),
+        F.count_if(F.col(value).isNull()).alias("_nulls"),
+        F.percentile_approx(value, probs, 1000).alias("_cuts"),
     )
     n = F.col(rows_col)
-    lo = F.when(n % 2 == 1, (n + 1) / 2).otherwise(n / 2).cast("long") - F.col("_nulls")
-    hi = F.when(n % 2 == 1, (n + 1) / 2).otherwise(n / 2 + 1).cast("long") - F.col("_nulls")
-    stats = stats.withColumns({"_lo": lo, "_hi": hi})
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_c").over(run))
-    hit = counts.join(stats.select(key, "_lo", "_hi"), key)
-
-    def at(pos: str) -> Column:
+    odd = n % 2 == 1
+    stats = stats.withColumns(
+        {
+            "_lo": F.when(odd, (n + 1) / 2).otherwise(n / 2).cast("long") - F.col("_nulls"),
+            "_hi": F.when(odd, (n + 1) / 2).otherwise(n / 2 + 1).cast("long") - F.col("_nulls"),
+        }
+    )
+    v = F.col(value)
+    rows = df.where(v.isNotNull()).select(key, value).join(stats.select(key, "_cuts"), key)
+    rows = rows.withColumn(
+        "_bucket", F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c < v))
+    ).drop("_cuts")
+    sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.withColumn("_cum", F.sum("_c").over(upto))
+    located = sizes.join(stats.select(key, "_lo", "_hi"), key)
+
+    def target(pos: str, tag: str) -> DataFrame:
         inside = (F.col("_cum") - F.col("_c") < F.col(pos)) & (F.col(pos) <= F.col("_cum"))
-        return F.max(F.when(inside, F.col(value).cast("double")))
+        return located.where(inside).select(
+            key, "_bucket", (F.col(pos) - (F.col("_cum") - F.col("_c"))).alias("_local"), F.lit(tag).alias("_which")
+        )
 
-    picked = hit.groupBy(key).agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"))
+    targets = target("_lo", "lo").unionByName(target("_hi", "hi"))
+    wanted = targets.select(key, "_bucket").distinct()
+    in_range = rows.join(wanted, [key, "_bucket"], "left_semi")
+    ordered = in_range.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(value))
+    )
+    hits = ordered.join(targets, [key, "_bucket", "_local"])
+    picked = hits.groupBy(key).agg(
+        F.max(F.when(F.col("_which") == "lo", v.cast("double"))).alias("_vlo"),
+        F.max(F.when(F.col("_which") == "hi", v.cast("double"))).alias("_vhi"),
+    )
     res = stats.join(picked, key, "left")
     a, b = F.col("_vlo"), F.col("_vhi")
-    med = F.when(n % 2 == 1, a).otherwise(
+    med = F.when(odd, a).otherwise(
         F.when(a.isNotNull() & b.isNotNull(), (a + b) / F.lit(2.0)).otherwise(F.coalesce(a, b))
     )
     return res.select(key, rows_col, med.alias(out))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.rules import is_success, ladder, pct_change, ratio, to_double
@@ -42,44 +42,43 @@ def merchant_days(tx: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     )
 
 
-def volume_trend(daily: DataFrame, as_of: dt.date, recent_days: int = 3) -> DataFrame:
-    """Recent-versus-earlier trend per merchant.
+def with_merchant_context(daily: DataFrame, as_of: dt.date, top: int, rank_col: str, recent_days: int = 3) -> DataFrame:
+    """Add each merchant's recent-versus-earlier volume trend, its rank on the
+    as-of day and its mean rank over the days it is in the top N.
 
-    trend_pct compares the mean daily volume of the merchant's active days in
-    [as_of-3, as_of] with that of its earlier days; NULL unless the earlier
-    mean is positive.
+    These are windows over the merchant's own rows of the daily table (at
+    most 8 rows per merchant), so the payments are scanned and aggregated
+    once, with no self-join. trend_pct compares the mean daily volume of the
+    active days in [as_of-3, as_of] with that of the earlier days; NULL
+    unless the earlier mean is positive.
     """
-    pivot = as_of - dt.timedelta(days=recent_days)
-    recent = F.col("transaction_date") >= F.lit(pivot)
-    agg = daily.groupBy("merchant_id").agg(
-        F.avg(F.when(recent, F.col("volume_usd"))).alias("_recent"),
-        F.avg(F.when(~recent, F.col("volume_usd"))).alias("_earlier"),
+    w = Window.partitionBy("merchant_id")
+    recent = F.col("transaction_date") >= F.lit(as_of - dt.timedelta(days=recent_days))
+    rank = F.col(rank_col)
+    out = daily.withColumns(
+        {
+            "_recent": F.avg(F.when(recent, F.col("volume_usd"))).over(w),
+            "_earlier": F.avg(F.when(~recent, F.col("volume_usd"))).over(w),
+            "rank_today": F.max(F.when(F.col("transaction_date") == F.lit(as_of), rank)).over(w),
+            "mean_rank": F.avg(F.when(rank <= top, rank)).over(w),
+        }
     )
     pct = pct_change(F.col("_recent"), F.col("_earlier"))
-    return agg.select(
-        "merchant_id",
-        pct.alias("trend_pct"),
-        ladder(
-            [(pct > 20, "RISING"), (pct < -20, "DECLINING"), (pct.isNull(), "NEW_OR_DATA_INSUFFICIENT")],
-            "STABLE",
-        ).alias("trend"),
+    return out.withColumns(
+        {
+            "trend_pct": pct,
+            "trend": ladder(
+                [(pct > 20, "RISING"), (pct < -20, "DECLINING"), (pct.isNull(), "NEW_OR_DATA_INSUFFICIENT")],
+                "STABLE",
+            ),
+        }
     )
 
 
 def top_merchants_by_volume(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20) -> DataFrame:
     """Each day's top merchants by success volume with share, trend and rank trend."""
-    daily = merchant_days(tx, as_of)
+    daily = with_merchant_context(merchant_days(tx, as_of), as_of, top, "volume_rank")
     kept = daily.where(F.col("volume_rank") <= top)
-    ranks = kept.groupBy("merchant_id").agg(F.avg("volume_rank").alias("mean_rank"))
-    today = daily.where(F.col("transaction_date") == F.lit(as_of)).select(
-        "merchant_id", F.col("volume_rank").alias("rank_today")
-    )
-    out = (
-        kept.join(volume_trend(daily, as_of), "merchant_id", "left")
-        .join(ranks, "merchant_id", "left")
-        .join(today, "merchant_id", "left")
-        .join(names, "merchant_id", "left")
-    )
     rank_trend = ladder(
         [
             (F.col("rank_today") < F.col("mean_rank"), "IMPROVING"),
@@ -87,7 +86,7 @@ def top_merchants_by_volume(tx: DataFrame, names: DataFrame, as_of: dt.date, top
         ],
         "STABLE",
     )
-    return out.select(
+    return kept.join(names, "merchant_id", "left").select(
         F.col("transaction_date").alias("report_date"),
         "merchant_id",
         "merchant_name",
@@ -106,10 +105,9 @@ def top_merchants_by_volume(tx: DataFrame, names: DataFrame, as_of: dt.date, top
 
 def top_merchants_by_count(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20) -> DataFrame:
     """Each day's top merchants by success count, with ticket and volume trend."""
-    daily = merchant_days(tx, as_of)
+    daily = with_merchant_context(merchant_days(tx, as_of), as_of, top, "count_rank")
     kept = daily.where(F.col("count_rank") <= top)
-    out = kept.join(volume_trend(daily, as_of), "merchant_id", "left").join(names, "merchant_id", "left")
-    return out.select(
+    return kept.join(names, "merchant_id", "left").select(
         F.col("transaction_date").alias("report_date"),
         "merchant_id",
         "merchant_name",
@@ -124,22 +122,26 @@ def top_merchants_by_count(tx: DataFrame, names: DataFrame, as_of: dt.date, top:
 
 
 def new_top_merchants(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20) -> DataFrame:
-    """Merchants in the volume top N on as_of that were not in it the day before."""
+    """Merchants in the volume top N on as_of that were not in it the day before.
+
+    One pass: per merchant, the rank on each of the two days is picked from
+    the ranked daily table by a grouped aggregation.
+    """
     daily = merchant_days(tx, as_of, days=1)
-    today = daily.where((F.col("transaction_date") == F.lit(as_of)) & (F.col("volume_rank") <= top))
-    before = daily.where(
-        (F.col("transaction_date") == F.lit(as_of - dt.timedelta(days=1))) & (F.col("volume_rank") <= top)
-    ).select("merchant_id")
-    entrants = today.join(before, "merchant_id", "left_anti")
+    today = F.col("transaction_date") == F.lit(as_of)
+    per = daily.groupBy("merchant_id").agg(
+        F.max(F.when(today, F.col("volume_rank"))).alias("rank"),
+        F.max(F.when(today, F.col("volume_usd"))).alias("volume_usd"),
+        F.min(F.when(~today, F.col("volume_rank"))).alias("_before"),
+    )
+    entrants = per.where((F.col("rank") <= top) & ~F.coalesce(F.col("_before") <= top, F.lit(False)))
     return entrants.join(names, "merchant_id", "left").select(
         "merchant_id",
         "merchant_name",
-        F.col("volume_rank").alias("rank"),
+        "rank",
         "volume_usd",
         F.lit("NEW_IN_TOP20").alias("status"),
     )
-
-
 def consistent_top_merchants(
     tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20, min_days: int = 5
 ) -> DataFrame:

@@ -79,3 +79,26 @@ def test_amount_pattern_bands(spark):
     )
     got = {(float(r.a) if r.a is not None else None): r.p for r in df.select("a", amount_pattern("a").alias("p")).collect()}
     assert got == cases
+
+
+def test_exact_median_equals_brute_force(spark):
+    random.seed(3)
+    rows = []
+    for k in range(30):
+        size = random.choice([1, 2, 3, 7, 50, 400, 3000])
+        for _ in range(size):
+            rows.append((f"k{k}", random.choice([None, 5.0, 5.0] + [round(random.random() * 100, 2)] * 3)))
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=8).collect()}
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    for k, values in groups.items():
+        ordered = sorted(values, key=lambda x: (x is not None, x or 0))
+        n = len(ordered)
+        if n % 2:
+            want = ordered[(n + 1) // 2 - 1]
+        else:
+            pair = [x for x in ordered[n // 2 - 1 : n // 2 + 1] if x is not None]
+            want = sum(pair) / len(pair) if pair else None
+        assert (want is None and got[k] is None) or abs(want - got[k]) < 1e-9, (k, want, got[k])
