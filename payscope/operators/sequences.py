@@ -42,12 +42,14 @@ def trailing_count(
     """
     width = seconds * 1_000_000
     t = _micros(ts)
-    base = df.withColumns({"_t": t, "_bucket": F.floor(t / F.lit(width)), "_target": F.lit(True)})
-    context = base.withColumns({"_bucket": F.col("_bucket") + 1, "_target": F.lit(False)})
-    both = base.unionByName(context)
+    # One scan: each row is emitted twice, as itself (copy 0) and as context
+    # for the next bucket (copy 1).
+    both = df.withColumns({"_t": t, "_copy": F.explode(F.array(F.lit(0), F.lit(1)))}).withColumns(
+        {"_bucket": F.floor(F.col("_t") / F.lit(width)) + F.col("_copy"), "_target": F.col("_copy") == 0}
+    )
     w = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(-width, 0)
     counted = both.withColumn(out, F.count(F.lit(1)).over(w))
-    return counted.where("_target").drop("_t", "_bucket", "_target")
+    return counted.where("_target").drop("_t", "_bucket", "_target", "_copy")
 
 
 def gap_to_previous(

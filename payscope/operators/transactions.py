@@ -31,6 +31,20 @@ USD_AMOUNT = T.DecimalType(37, 16)
 # to adaptive execution (sort-merge with skew splitting).
 RATE_BROADCAST_MAX_ROWS = 2_000_000
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("transaction_type", T.StringType()),
+        T.StructField("merchant_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("transaction_time", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("amount_usd", USD_AMOUNT),
+        T.StructField("transaction_date", T.DateType()),
+    ]
+)
+
 FACT_COLUMNS = (
     "transaction_id",
     "transaction_type",
@@ -228,20 +242,48 @@ def build_transactions(payins: DataFrame, payouts: DataFrame, rates: DataFrame)
     return transactions(payins, payouts, rates, with_names=False)
 
 
-def write_transactions(tx: DataFrame, target: str, mode: str = "overwrite") -> None:
+def write_transactions(
+    tx: DataFrame, target: str, mode: str = "overwrite", files_per_day: int = 8, max_records_per_file: int = 5_000_000
+) -> None:
     """Store the fact table partitioned by business date.
 
     Partitioning by ``transaction_date`` lets every date-scoped report prune
-    to the days it reads.
+    to the days it reads. Rows of one day are spread over ``files_per_day``
+    writer tasks by a hash of the row (deterministic, so a retried task
+    writes the same rows), so a busy day is not written by one task.
+    Overwrite replaces only the days present in ``tx``.
     """
+    salt = F.pmod(F.xxhash64("transaction_id", "transaction_type", "transaction_time", "amount_usd"), F.lit(files_per_day))
     (
-        tx.repartition("transaction_date")
+        tx.repartition("transaction_date", salt)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("transaction_date")
         .parquet(target)
     )
 
 
+def read_stored_transactions(spark, path: str) -> DataFrame:
+    """A fact table written by :func:`write_transactions` or the stream."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
+def scope_stored(tx: DataFrame, days: DayRange | None) -> DataFrame:
+    """Restrict a stored fact table to a day range: business days prune
+    ``transaction_date`` partitions, creation days filter the timestamp."""
+    if days is None:
+        return tx
+    if days.by == "business":
+        cond = F.lit(True)
+        if days.start is not None:
+            cond = cond & (F.col("transaction_date") >= F.lit(days.start))
+        if days.end is not None:
+            cond = cond & (F.col("transaction_date") <= F.lit(days.end))
+        return tx.where(cond)
+    return tx.where(_time_bounds("transaction_time", days))
+
+
 def normalize_flat_export(export: DataFrame, rates: DataFrame, days: DayRange | None = None) -> DataFrame:
     """The flat pay-in export as transactions.
 

@@ -20,6 +20,8 @@ from payscope.operators.transactions import (
     as_date,
     build_transactions as _build,
     normalize_flat_export as normalize_export,
+    read_stored_transactions,
+    scope_stored,
     transactions,
     write_transactions,
 )
@@ -46,8 +48,16 @@ def _tables(spark: SparkSession, folder: str) -> PaymentTables:
     return PaymentTables(spark, folder)
 
 
-def _tx(t: PaymentTables, start=None, end=None, by="business", with_names=True) -> DataFrame:
+# Name of the stored fact table inside a folder. When present (written by
+# build_transactions or stream_transactions), reports read it instead of
+# converting the raw feeds again.
+FACT_TABLE = "transactions"
+
+
+def _tx(t: PaymentTables, start=None, end=None, by="business", with_names=False) -> DataFrame:
     days = None if start is None and end is None else DayRange.of(start, end, by)
+    if not with_names and t.has_table(FACT_TABLE):
+        return scope_stored(read_stored_transactions(t.spark, table_path(t.folder, FACT_TABLE)), days)
     return transactions(t.payins, t.payouts, t.rates, days, with_names)
 
 
@@ -65,7 +75,7 @@ def build_transactions(spark: SparkSession, folder: str, target: str | None = No
     if target is None:
         return tx
     write_transactions(tx, target)
-    return spark.read.parquet(target)
+    return read_stored_transactions(spark, target)
 
 
 def derive_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,7 +509,7 @@ def stream_transactions(
     run_transaction_stream(
         spark, table_path(folder, "payin_orders"), table_path(folder, "payout_orders"), t.rates, target, checkpoint
     )
-    return spark.read.parquet(target)
+    return read_stored_transactions(spark, target)
 
 
 # ---------------------------------------------------------------- dashboard watchlists

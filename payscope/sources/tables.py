@@ -171,3 +171,10 @@ class PaymentTables:
     @property
     def feed_lines(self) -> DataFrame:
         return self.table("feed_lines")
+
+    def has_table(self, name: str) -> bool:
+        """Whether ``<folder>/<name>.parquet`` exists (file or folder)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)

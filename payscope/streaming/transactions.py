@@ -56,7 +56,8 @@ def run_transaction_stream(
     available_now: bool = True,
     max_files: int | None = None,
 ):
-    """Start (or resume) the stream into ``target``.
+    """Start (or resume) the stream into ``target``, partitioned by business
+    date like the batch-built fact table, so reports can read it directly.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and the returned query handle is live.
@@ -64,6 +65,7 @@ def run_transaction_stream(
     writer = (
         transaction_stream(spark, payins_path, payouts_path, rates, max_files)
         .writeStream.format("parquet")
+        .partitionBy("transaction_date")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )

@@ -2,13 +2,15 @@ import csv
 import datetime as dt
 import decimal
 import io
+import math
 
 import pytest
 
 from payscope.plans import jobs
 from payscope.sources import feeds, feeds_sql
+from payscope.operators.transactions import read_stored_transactions
 from payscope.sources.tables import read_table
-from tests.oracle import assert_same
+from tests.oracle import assert_same, normalized
 
 CASES = [
     (jobs.payin_detail, feeds_sql.PAYIN_DETAIL_SQL),
@@ -126,7 +128,31 @@ def test_stream_resumes_without_loss_or_duplicates(spark, sf001, tmp_path):
     # Older business dates arrive after a restart.
     early.write.parquet(src_in, mode="append")
     run_transaction_stream(spark, src_in, src_out, rates, target, ckpt)
-    got = spark.read.parquet(target)
+    got = read_stored_transactions(spark, target)
     want = jobs.build_transactions(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reports_read_a_stored_fact_table_the_same_way(spark, sf001, tmp_path):
+    import os
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(sf001):
+        os.symlink(os.path.join(sf001, name), folder / name)
+    raw = {
+        name: getattr(jobs, name)(spark, str(folder))
+        for name in ("daily_overview", "merchant_daily_trends", "trailing_velocity", "user_watchlist", "monthly_channel_health")
+    }
+    jobs.build_transactions(spark, str(folder), target=str(folder / "transactions.parquet"))
+    for name, want in raw.items():
+        got = normalized([tuple(r) for r in getattr(jobs, name)(spark, str(folder)).collect()])
+        expected = normalized([tuple(r) for r in want.collect()])
+        assert len(got) == len(expected) > 0, name
+        for a, b in zip(got, expected):
+            for x, y in zip(a, b):
+                if isinstance(x, float) and isinstance(y, float):
+                    assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (name, a, b)
+                else:
+                    assert x == y, (name, a, b)
