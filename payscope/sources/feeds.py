@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,3 +304,24 @@ def load_raw_feeds(
 def fresh_folder(base: str, name: str) -> str:
     """A new folder name under ``base`` for one run."""
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless CSV feed files under ``path`` as (file_name, line_no, line).
+
+    Each file is read whole by one task (daily feed files are small next to
+    the data they describe) so its lines can be numbered in order; files
+    are spread over tasks. Line ends may be LF or CRLF; a final empty line
+    is dropped. The result feeds :func:`load_payin_feed_files` and
+    :func:`feed_load_summary`.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    )
+    lines = files.select(
+        "file_name", F.posexplode(F.split(F.col("value"), "\\r?\\n")).alias("_pos", "line")
+    )
+    last = F.max("_pos").over(Window.partitionBy("file_name"))
+    numbered = lines.withColumn("_last", last)
+    keep = ~((F.col("_pos") == F.col("_last")) & (F.col("line") == ""))
+    return numbered.where(keep).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")

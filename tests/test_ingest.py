@@ -156,3 +156,22 @@ def test_reports_read_a_stored_fact_table_the_same_way(spark, sf001, tmp_path):
                     assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (name, a, b)
                 else:
                     assert x == y, (name, a, b)
+
+
+def test_feed_files_round_trip(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "feed_lines").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for i, (name, rows) in enumerate(sorted(files.items())):
+        text = ("\r\n" if i % 2 else "\n").join(line for _, line in sorted(rows)) + "\n"
+        (folder / f"feed_{i:03d}.csv").write_bytes(text.encode("utf-8"))
+    read = feeds.read_feed_files(spark, str(folder))
+    assert read.count() == len(lines)
+    # A byte-order mark may or may not survive the text reader; the parser drops it anyway.
+    got = sorted((r.line_no, r.line.lstrip("\ufeff")) for r in read.collect())
+    assert got == sorted((r.line_no, r.line.lstrip("\ufeff")) for r in lines)
+    accepted, _ = feeds.load_payin_feed_files(read)
+    assert accepted.count() == jobs.load_payin_feed_files(spark, sf001).count()
