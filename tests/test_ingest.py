@@ -175,3 +175,63 @@ def test_feed_files_round_trip(spark, sf001, tmp_path):
     assert got == sorted((r.line_no, r.line.lstrip("\ufeff")) for r in lines)
     accepted, _ = feeds.load_payin_feed_files(read)
     assert accepted.count() == jobs.load_payin_feed_files(spark, sf001).count()
+
+
+def _write_workbook(path, rows, shared=True):
+    """A minimal made-up .xlsx with one sheet; strings shared or inline."""
+    import zipfile as zf
+    from xml.sax.saxutils import escape
+
+    strings, cells_xml = [], []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, value in enumerate(row):
+            ref = f"{chr(ord('A') + c)}{r}"
+            if value is None:
+                continue
+            if isinstance(value, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+            elif shared:
+                strings.append(value)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(value)}</t></is></c>')
+        cells_xml.append(f'<row r="{r}">{"".join(cells)}</row>')
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zf.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
+        if shared:
+            items = "".join(f"<si><t>{escape(s)}</t></si>" for s in strings)
+            z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{items}</sst>')
+
+
+def test_workbook_feeds(spark, tmp_path):
+    from payscope.sources.workbooks import read_feed_workbooks
+
+    header = list(FIELDS)
+    # Made-up rows: text times, an Excel serial date (2025-11-01 00:00 is 45962),
+    # a name with a comma and an id with leading zeros.
+    good = [
+        ["2025-11-01 00:00:00", "T1", "000037", "Acme, Ltd", "u1", "PIX", "2025-11-01 10:00:00", "SUCCESS", None, "BRL", "10.5"],
+        [45962, "T2", "000037", "Acme", None, "PIX", 45962.5, None, "E1", "usd", 3],
+    ]
+    bad = [["2025-11-01 00:00:00", "T3", "000001", "X", "u3", "PIX", "2025-11-01 10:00:00", "SUCCESS"]]
+    folder = tmp_path / "books"
+    folder.mkdir()
+    _write_workbook(folder / "a.xlsx", [header] + good)
+    _write_workbook(folder / "b.xlsx", [header] + bad, shared=False)
+    lines = read_feed_workbooks(spark, str(folder))
+    accepted, rejected = feeds.load_payin_feed_files(lines)
+    got = {r.trade_no: r for r in accepted.collect()}
+    assert set(got) == {"T1", "T2"}
+    assert got["T1"].merchant_name == "Acme, Ltd" and got["T1"].merchant_no == "000037"
+    assert got["T2"].busi_date == dt.datetime(2025, 11, 1) and got["T2"].create_time == dt.datetime(2025, 11, 1, 12)
+    assert got["T2"].pay_amount == decimal.Decimal("3")
+    assert [r.file_name.rsplit("/", 1)[-1] for r in rejected.collect()] == ["b.xlsx"]
