@@ -49,6 +49,12 @@ def ladder(rules: Iterable[tuple[Column, object]], default: object = None) -> Co
     return expr.otherwise(dflt)
 
 
+def ntz_literal(moment) -> Column:
+    """A zone-less timestamp literal. It is built from text so that neither
+    the Python process nor the session time zone can shift it."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def to_double(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("double")

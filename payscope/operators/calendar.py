@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.functions.rules import ntz_literal
+
 
 def day_start(day: dt.date):
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime.combine(day, dt.time()))
 
 
 def in_creation_days(tx: DataFrame, start: dt.date, end: dt.date, col: str = "transaction_time") -> DataFrame:

@@ -7,16 +7,26 @@ window partition never has to hold all of one entity's payments.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.functions.rules import ntz_literal
+
 HOUR_MICROS = 3_600_000_000
 
 
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, computed
+    without the session time zone (so no daylight-saving shifts)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), c)
+
+
 def _micros(ts: str) -> Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+    return ntz_micros(ts)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

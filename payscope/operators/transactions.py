@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.functions.rules import BROAD, PAYOUT, is_success
+from payscope.functions.rules import BROAD, PAYOUT, is_success, ntz_literal
 
 USD_AMOUNT = T.DecimalType(37, 16)
 
@@ -89,12 +89,10 @@ def _time_bounds(col: str, days: DayRange | None) -> Column | None:
         return None
     cond = None
     if days.start is not None:
-        lo = F.lit(dt.datetime.combine(days.start, dt.time())).cast("timestamp_ntz")
+        lo = ntz_literal(dt.datetime.combine(days.start, dt.time()))
         cond = F.col(col) >= lo
     if days.end is not None:
-        hi = F.lit(dt.datetime.combine(days.end + dt.timedelta(days=1), dt.time())).cast(
-            "timestamp_ntz"
-        )
+        hi = ntz_literal(dt.datetime.combine(days.end + dt.timedelta(days=1), dt.time()))
         c = F.col(col) < hi
         cond = c if cond is None else cond & c
     return cond

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.flags import in_band, off_hours
-from payscope.functions.rules import is_success, ladder, ratio, to_double
+from payscope.functions.rules import is_success, ladder, ntz_literal, ratio, to_double
 from payscope.operators.calendar import in_business_days
+from payscope.operators.sequences import ntz_micros
 from payscope.plans.merchant_features import lookback_aggs, lookback_columns, top_k_share
 
 LEVELS = ((15, "CRITICAL_RISK"), (10, "HIGH_RISK"), (6, "MEDIUM_RISK"), (3, "LOW_MEDIUM_RISK"))
@@ -224,8 +225,8 @@ def merchant_watchlist_flat(export_tx: DataFrame, as_of: dt.date, generated_at:
     first = upto.groupBy("merchant_id").agg(
         F.min("transaction_time").alias("_first"), F.max("merchant_name").alias("merchant_name")
     )
-    midnight = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
-    days = F.floor((F.unix_micros(midnight.cast("timestamp")) - F.unix_micros(F.col("_first").cast("timestamp"))) / 86_400_000_000)
+    midnight = ntz_literal(dt.datetime.combine(as_of, dt.time()))
+    days = F.floor((ntz_micros(midnight) - ntz_micros("_first")) / 86_400_000_000)
     dims = first.withColumn("age_months", days.cast("double") / 30.0)
     feats = dims.join(merchant_features(upto, as_of, flows=False), "merchant_id", "left")
     feats = feats.withColumns(

@@ -139,7 +139,6 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 FEED_FIELDS = tuple(name for name, _ in PAYIN_CORE)
 FEED_TYPES = dict(PAYIN_CORE)
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RAW_PAYIN_TARGET = "ods_payin_orders"
 # A quoted CSV field, with doubled quotes inside it.
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
@@ -158,8 +157,22 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+# The only accepted time layout, yyyy-MM-dd HH:mm:ss, split into its parts.
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
 def _parse_time(c: Column) -> Column:
-    return F.try_to_timestamp(c, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    """Zone-less time from 'yyyy-MM-dd HH:mm:ss' text; NULL when the text has
+    another layout or names an impossible date or time. Built from its parts,
+    so no time zone is involved."""
+    part = [F.regexp_extract(c, TIME_PATTERN, i) for i in range(1, 7)]
+    as_int = [F.when(p != "", p.cast("int")) for p in part]
+    return F.when(
+        c.rlike(TIME_PATTERN),
+        F.try_make_timestamp_ntz(
+            years=as_int[0], months=as_int[1], days=as_int[2], hours=as_int[3], mins=as_int[4], secs=as_int[5]
+        ),
+    )
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:

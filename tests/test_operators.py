@@ -102,3 +102,17 @@ def test_exact_median_equals_brute_force(spark):
             pair = [x for x in ordered[n // 2 - 1 : n // 2 + 1] if x is not None]
             want = sum(pair) / len(pair) if pair else None
         assert (want is None and got[k] is None) or abs(want - got[k]) < 1e-9, (k, want, got[k])
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from payscope.plans import jobs
+
+    names = ("daily_overview", "trailing_velocity", "transaction_cadence", "load_payin_feed_files", "merchant_watchlist_flat")
+    utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf001).drop("generated_at").collect()), key=str) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf001).drop("generated_at").collect()), key=str) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n in names:
+        assert other[n] == utc[n], n
