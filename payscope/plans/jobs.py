@@ -484,6 +484,11 @@ def load_payin_feed_files(spark: SparkSession, folder: str, target: str | None =
     return accepted
 
 
+def rejected_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed file the loader rejects, with its first bad line and why."""
+    return feeds.rejected_feed_files(feeds.parse_feed_lines(_tables(spark, folder).feed_lines))
+
+
 def load_raw_feeds(
     spark: SparkSession, folder: str, target: str | None = None, prefix: str = "ods_", mode: str = "replace"
 ) -> DataFrame:

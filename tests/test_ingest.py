@@ -32,7 +32,7 @@ def _python_parse(lines):
     files = {}
     for name, no, line in lines:
         files.setdefault(name, []).append((no, line))
-    accepted, summary = [], {}
+    accepted, summary, rejected = [], {}, {}
     for name, rows in files.items():
         rows.sort()
         parsed, bad, bad_summary = [], False, 0
@@ -59,6 +59,7 @@ def _python_parse(lines):
                 rec[f] is None for f in ("busi_date", "trade_no", "merchant_no", "create_time")
             ):
                 bad = True
+                rejected.setdefault(name, no)
             if not ok_width or times["busi_date"] in (None, "bad") or times["create_time"] in (None, "bad"):
                 bad_summary += 1
             if i == 0:
@@ -67,16 +68,18 @@ def _python_parse(lines):
         summary[name] = (len(rows), first_width, bad_summary)
         if not bad:
             accepted.extend(parsed)
-    return sorted(accepted), summary
+    return sorted(accepted), summary, rejected
 
 
 def test_feed_parsing_equals_brute_force(spark, sf001):
     lines = [tuple(r) for r in read_table(spark, sf001, "feed_lines").collect()]
-    want_rows, want_summary = _python_parse(lines)
+    want_rows, want_summary, want_rejected = _python_parse(lines)
     got = sorted(tuple(r) for r in jobs.load_payin_feed_files(spark, sf001).select("trade_no", "file_name", "line_no").collect())
     assert got == want_rows and got
     summary = {r.file_name: (r.rows, r.columns, r.bad_lines) for r in jobs.feed_load_summary(spark, sf001).collect()}
     assert summary == want_summary
+    rejected = {r.file_name: r.first_bad_line for r in jobs.rejected_feed_files(spark, sf001).collect()}
+    assert rejected == want_rejected
 
 
 def test_feed_parser_handles_quotes_and_bad_widths(spark):
