@@ -208,3 +208,66 @@ daily AS (
 )
 SELECT merchant_id, transaction_date, {_OUT} FROM daily
 """
+
+
+def _review_sql(high_cut: int, drop_null_users: bool, with_action: bool) -> str:
+    users = "AND user_id IS NOT NULL" if drop_null_users else ""
+    action = (
+        """,
+       CASE overall_risk
+            WHEN 'HIGH' THEN 'Investigate now: hold suspicious payments, verify the business with the merchant, run on-site due diligence and consider risk controls'
+            WHEN 'MEDIUM' THEN 'Monitor more closely: ask the merchant to explain its business, review its users and reassess regularly'
+            ELSE 'Keep regular monitoring and periodic review' END AS action"""
+        if with_action
+        else ""
+    )
+    return (
+        _BASE
+        + f""",
+vol AS (
+    SELECT merchant_id,
+           count(*) FILTER (WHERE abs(deviation_pct) > {high_cut}) AS high_volatility_days,
+           count(*) FILTER (WHERE abs(deviation_pct) > 15) AS medium_volatility_days,
+           CAST(sum(pin) AS DOUBLE) AS i, CAST(sum(pout) AS DOUBLE) AS o
+    FROM labelled GROUP BY merchant_id
+),
+pairs AS (
+    SELECT merchant_id, user_id, sum(amount_usd) AS v
+    FROM transactions WHERE {_OK} AND {_WINDOW} {users}
+    GROUP BY merchant_id, user_id
+),
+conc AS (
+    SELECT merchant_id, CAST(sum(v) AS DOUBLE) AS total,
+           CAST(sum(v) FILTER (WHERE r <= 5) AS DOUBLE) AS top5,
+           CAST(sum(v) FILTER (WHERE r <= 10) AS DOUBLE) AS top10
+    FROM (SELECT *, rank() OVER (PARTITION BY merchant_id ORDER BY v DESC NULLS LAST) AS r FROM pairs)
+    GROUP BY merchant_id
+),
+feat AS (
+    SELECT v.merchant_id, v.high_volatility_days, v.medium_volatility_days,
+           CASE WHEN c.total <> 0 THEN 100 * coalesce(c.top5, 0) / c.total END AS top5_user_share,
+           CASE WHEN c.total <> 0 THEN 100 * coalesce(c.top10, 0) / c.total END AS top10_user_share,
+           abs(v.i - v.o) / nullif(greatest(v.i, v.o), 0) AS imbalance_max,
+           coalesce(c.top5, 0) > c.total * 0.8 AS h2, coalesce(c.top10, 0) > c.total * 0.9 AS m2
+    FROM vol v LEFT JOIN conc c ON c.merchant_id = v.merchant_id
+),
+scored AS (
+    SELECT *,
+           CASE WHEN high_volatility_days > 10 THEN 'HIGH' WHEN medium_volatility_days > 5 THEN 'MEDIUM' ELSE 'LOW' END AS volatility_risk,
+           CASE WHEN coalesce(h2, false) THEN 'HIGH' WHEN coalesce(m2, false) THEN 'MEDIUM' ELSE 'LOW' END AS concentration_risk,
+           CASE WHEN imbalance_max > 0.7 THEN 'HIGH' WHEN imbalance_max > 0.5 THEN 'MEDIUM' ELSE 'LOW' END AS imbalance_risk,
+           CASE WHEN CAST(high_volatility_days > 10 AS INT) + CAST(coalesce(h2, false) AS INT)
+                     + CAST(coalesce(imbalance_max > 0.7, false) AS INT) >= 2 THEN 'HIGH'
+                WHEN medium_volatility_days > 5 OR coalesce(m2, false) OR coalesce(imbalance_max > 0.5, false) THEN 'MEDIUM'
+                ELSE 'LOW' END AS overall_risk
+    FROM feat
+)
+SELECT merchant_id, high_volatility_days, medium_volatility_days, top5_user_share, top10_user_share,
+       imbalance_max, volatility_risk, concentration_risk, imbalance_risk, overall_risk{action}
+FROM scored
+"""
+    )
+
+
+MERCHANT_RISK_ASSESSMENT_SQL = _review_sql(20, True, True)
+PORTFOLIO_RISK_SUMMARY_SQL = _review_sql(25, False, False)

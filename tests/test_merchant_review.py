@@ -12,6 +12,8 @@ CASES = [
     (jobs.merchant_monthly_trends, sql.MERCHANT_MONTHLY_TRENDS_SQL),
     (jobs.portfolio_monthly_trends, sql.PORTFOLIO_MONTHLY_TRENDS_SQL),
     (jobs.portfolio_daily_trends, sql.PORTFOLIO_DAILY_TRENDS_SQL),
+    (jobs.merchant_risk_assessment, sql.MERCHANT_RISK_ASSESSMENT_SQL),
+    (jobs.portfolio_risk_summary, sql.PORTFOLIO_RISK_SUMMARY_SQL),
 ]
 
 
