@@ -117,3 +117,85 @@ SELECT user_id, month, success_count, CAST(vol AS DOUBLE) AS volume_usd, avg_amo
             ELSE 'BALANCED' END AS direction
 FROM moves
 """
+
+USER_RISK_ASSESSMENT_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+win AS (SELECT * FROM transactions WHERE {_WINDOW}),
+daily AS (
+    SELECT user_id, transaction_date,
+           count(*) FILTER (WHERE {_OK}) AS n,
+           sum(CASE WHEN {_OK} THEN amount_usd ELSE 0 END) AS vol,
+           CAST(avg(CASE WHEN {_OK} THEN amount_usd END) AS DOUBLE) AS a,
+           CAST(max(CASE WHEN {_OK} THEN amount_usd END) AS DOUBLE) AS mx,
+           count(*) FILTER (WHERE hour(transaction_time) BETWEEN 0 AND 6) AS off,
+           sum(CASE WHEN {_OK} AND transaction_type = 'payin' THEN amount_usd ELSE 0 END) AS pin,
+           sum(CASE WHEN {_OK} AND transaction_type = 'payout' THEN amount_usd ELSE 0 END) AS pout
+    FROM win GROUP BY user_id, transaction_date
+),
+per AS (
+    SELECT user_id, sum(n) AS success_count, max(mx) AS max_amount_usd, sum(off) AS off_hours_count,
+           CAST(sum(pin) AS DOUBLE) AS i, CAST(sum(pout) AS DOUBLE) AS o,
+           avg(a) FILTER (WHERE a > 0) AS baseline
+    FROM daily GROUP BY user_id
+),
+counts AS (
+    SELECT w.user_id,
+           count(*) FILTER (WHERE CAST(w.amount_usd AS DOUBLE) > coalesce(p.baseline, 0) * 3) AS large_count,
+           count(*) FILTER (WHERE w.amount_usd BETWEEN 4990 AND 5010 OR w.amount_usd BETWEEN 9990 AND 10010) AS sensitive_count
+    FROM win w JOIN per p ON p.user_id IS NOT DISTINCT FROM w.user_id
+    WHERE {_OK.replace('status', 'w.status')}
+    GROUP BY w.user_id
+),
+attrs AS (SELECT merchant_no AS merchant_id, lower(trim(risk_level)) AS risk FROM merchant_attributes),
+pairs AS (
+    SELECT user_id, merchant_id, sum(amount_usd) AS v FROM win WHERE {_OK} GROUP BY user_id, merchant_id
+),
+shares AS (
+    SELECT p.user_id, p.merchant_id, a.risk,
+           CASE WHEN sum(CAST(p.v AS DOUBLE)) OVER (PARTITION BY p.user_id) <> 0
+                THEN 100 * CAST(p.v AS DOUBLE) / sum(CAST(p.v AS DOUBLE)) OVER (PARTITION BY p.user_id) END AS share,
+           rank() OVER (PARTITION BY p.user_id ORDER BY p.v DESC NULLS LAST) AS r
+    FROM pairs p LEFT JOIN attrs a ON a.merchant_id = p.merchant_id
+),
+conc AS (
+    SELECT user_id, sum(CASE WHEN r <= 3 THEN share ELSE 0 END) AS top3,
+           count(*) FILTER (WHERE risk = 'high') AS hr
+    FROM shares GROUP BY user_id
+),
+feat AS (
+    SELECT p.*, coalesce(c.large_count, 0) AS large, coalesce(c.sensitive_count, 0) AS sens,
+           coalesce(k.top3, 0) AS top3, coalesce(k.hr, 0) AS hr
+    FROM per p
+    LEFT JOIN counts c ON c.user_id IS NOT DISTINCT FROM p.user_id
+    LEFT JOIN conc k ON k.user_id IS NOT DISTINCT FROM p.user_id
+),
+scored AS (
+    SELECT *,
+           CAST((CASE WHEN top3 > 70 THEN 4 ELSE 0 END) + (CASE WHEN hr > 2 THEN 3 ELSE 0 END)
+                + (CASE WHEN large > 5 THEN 3 ELSE 0 END) + (CASE WHEN sens > 3 THEN 2 ELSE 0 END)
+                + (CASE WHEN i > o * 3 THEN 2 ELSE 0 END)
+                + (CASE WHEN off_hours_count > success_count * 0.3 THEN 2 ELSE 0 END)
+                + (CASE WHEN max_amount_usd > coalesce(baseline, 0) * 10 THEN 2 ELSE 0 END) AS BIGINT) AS risk_score
+    FROM feat
+)
+SELECT user_id, risk_score, 'UNKNOWN_RISK' AS risk_class, CAST(large AS BIGINT) AS large_count,
+       CAST(sens AS BIGINT) AS sensitive_count, top3 AS top3_merchant_share,
+       CAST(hr AS BIGINT) AS high_risk_merchants, off_hours_count, i AS payin_volume_usd,
+       o AS payout_volume_usd, i - o AS net_flow_usd,
+       CASE WHEN risk_score >= 12 THEN 'CRITICAL_RISK' WHEN risk_score >= 8 THEN 'HIGH_RISK'
+            WHEN risk_score >= 4 THEN 'MEDIUM_RISK' WHEN risk_score >= 2 THEN 'LOW_RISK' ELSE 'MINIMAL_RISK' END AS risk_level,
+       CASE WHEN risk_score >= 8 THEN concat_ws('; ',
+                CASE WHEN large > 5 THEN 'frequent large payments' END,
+                CASE WHEN sens > 3 THEN 'sensitive amount pattern' END,
+                CASE WHEN top3 > 80 THEN 'high merchant concentration' END,
+                CASE WHEN hr > 2 THEN 'payments with high-risk merchants' END,
+                CASE WHEN off_hours_count > success_count * 0.3 THEN 'unusual off-hours activity' END,
+                CASE WHEN i > o * 3 THEN 'funds accumulating' END)
+            ELSE 'within acceptable range' END AS risk_factors,
+       CASE WHEN risk_score >= 12 THEN 'Freeze the account, open an investigation, verify identity and purpose, report the suspicious activity and preserve evidence'
+            WHEN risk_score >= 8 THEN 'Tighten monitoring now, ask for proof of funds, limit large payments and run enhanced due diligence'
+            WHEN risk_score >= 4 THEN 'Monitor more often, refresh customer information and watch for pattern changes'
+            WHEN risk_score >= 2 THEN 'Keep normal monitoring and watch the risk indicators'
+            ELSE 'Standard monitoring with routine reviews' END AS action
+FROM scored
+"""

@@ -8,6 +8,7 @@ CASES = [
     (jobs.user_daily_activity, sql.USER_DAILY_ACTIVITY_SQL),
     (jobs.user_merchant_concentration, sql.USER_MERCHANT_CONCENTRATION_SQL),
     (jobs.user_monthly_trends, sql.USER_MONTHLY_TRENDS_SQL),
+    (jobs.user_risk_assessment, sql.USER_RISK_ASSESSMENT_SQL),
 ]
 
 
