@@ -52,3 +52,17 @@ def test_publish_round_trip(spark, sf001, tmp_path):
     back = read_published(spark, target, "user_watchlist")
     assert back.count() == counts["user_watchlist"] == jobs.user_watchlist(spark, sf001).count()
     assert "refreshed_at" in back.columns
+
+
+def test_merchant_watchlist_matches_reference_sql(spark, sf001, duck):
+    from payscope.plans.watchlists_sql import MERCHANT_WATCHLIST_SQL
+    from tests.oracle import assert_same
+
+    assert_same(jobs.merchant_watchlist(spark, sf001), duck, MERCHANT_WATCHLIST_SQL)
+
+
+def test_user_watchlist_matches_reference_sql(spark, sf001, duck):
+    from payscope.plans.watchlists_sql import USER_WATCHLIST_SQL
+    from tests.oracle import assert_same
+
+    assert_same(jobs.user_watchlist(spark, sf001), duck, USER_WATCHLIST_SQL)
