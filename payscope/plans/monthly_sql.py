@@ -42,3 +42,145 @@ SELECT merchant_id, month, hhi, diversity, major_channels, dominant_channels, ma
             WHEN diversity < 1.5 THEN 'HIGH_DIVERSITY' ELSE 'EXCELLENT_DIVERSITY' END AS diversity_level
 FROM per
 """
+
+_GROWTH_BASE = f"""
+WITH {TRANSACTIONS_CTE},
+ok AS (SELECT * FROM transactions WHERE {STRICT_SQL}),
+raw_rows AS (
+    SELECT merchant_no, merchant_name, create_time FROM payin_orders
+    UNION ALL SELECT merchant_no, merchant_name, create_time FROM payout_orders
+),
+dim AS (
+    SELECT r.merchant_no AS merchant_id, max(r.merchant_name) AS merchant_name,
+           CAST(min(r.create_time) AS DATE) AS join_date,
+           any_value(a.industry) AS industry, any_value(lower(trim(a.risk_level))) AS risk_level
+    FROM raw_rows r LEFT JOIN merchant_attributes a ON a.merchant_no = r.merchant_no
+    GROUP BY r.merchant_no
+),
+totals AS (
+    SELECT merchant_id, CAST(sum(amount_usd) AS DOUBLE) AS current_volume_usd, count(*) AS current_count,
+           rank() OVER (ORDER BY CAST(sum(amount_usd) AS DOUBLE) DESC NULLS LAST) AS volume_rank,
+           rank() OVER (ORDER BY count(*) DESC) AS count_rank
+    FROM ok WHERE transaction_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+    GROUP BY merchant_id
+),
+cohort AS (SELECT * FROM totals WHERE volume_rank <= 20 OR count_rank <= 20),
+monthly AS (
+    SELECT o.merchant_id, date_trunc('month', o.transaction_date) AS month,
+           CAST(sum(o.amount_usd) AS DOUBLE) AS volume, count(*) AS cnt
+    FROM ok o JOIN cohort c ON c.merchant_id = o.merchant_id
+    WHERE o.transaction_date BETWEEN DATE '2025-05-01' AND DATE '2025-10-31'
+    GROUP BY o.merchant_id, date_trunc('month', o.transaction_date)
+),
+hist AS (
+    SELECT *, rank() OVER (PARTITION BY month ORDER BY volume DESC NULLS LAST) AS month_rank,
+           CASE WHEN lag(volume) OVER (PARTITION BY merchant_id ORDER BY month) > 0
+                THEN (volume - lag(volume) OVER (PARTITION BY merchant_id ORDER BY month)) * 100
+                     / lag(volume) OVER (PARTITION BY merchant_id ORDER BY month) END AS growth
+    FROM monthly
+),
+summary AS (
+    SELECT merchant_id, avg(volume) AS avg_volume_usd, avg(cnt) AS avg_count,
+           CASE WHEN avg(volume) > 0 THEN stddev_pop(volume) * 100 / avg(volume) END AS volume_cv,
+           CASE WHEN avg(cnt) > 0 THEN stddev_pop(cnt) * 100 / avg(cnt) END AS count_cv,
+           stddev_pop(growth) AS growth_volatility,
+           count(*) FILTER (WHERE growth > 0) AS growth_months,
+           count(*) FILTER (WHERE growth < 0) AS decline_months
+    FROM hist GROUP BY merchant_id
+),
+base AS (
+    SELECT c.*, s.*, d.merchant_name, d.industry, d.risk_level,
+           (DATE '2025-11-30' - d.join_date) / 30.0 AS age_months,
+           CASE WHEN s.avg_volume_usd > 0 THEN (c.current_volume_usd - s.avg_volume_usd) * 100 / s.avg_volume_usd END AS g
+    FROM cohort c JOIN summary s USING (merchant_id) LEFT JOIN dim d USING (merchant_id)
+),
+labelled AS (
+    SELECT *,
+           CASE WHEN volume_cv < 20 THEN 'VERY_STABLE' WHEN volume_cv < 40 THEN 'STABLE'
+                WHEN volume_cv < 60 THEN 'MODERATE_VOLATILITY' WHEN volume_cv < 80 THEN 'HIGH_VOLATILITY'
+                ELSE 'EXTREME_VOLATILITY' END AS stability,
+           CASE WHEN g > 200 AND volume_cv > 80 THEN 'EXPLOSIVE_GROWTH_HIGH_RISK'
+                WHEN g > 100 AND volume_cv > 60 THEN 'RAPID_GROWTH_MEDIUM_RISK'
+                WHEN g > 50 AND volume_cv < 40 THEN 'STEADY_GROWTH_LOW_RISK'
+                WHEN g BETWEEN -20 AND 20 AND volume_cv < 30 THEN 'STABLE_BUSINESS'
+                WHEN g < -50 THEN 'SHARP_DECLINE' ELSE 'NORMAL_VARIATION' END AS growth_pattern,
+           CASE WHEN (g > 200 OR volume_cv > 100) AND age_months < 6 THEN 'CRITICAL_RISK'
+                WHEN (g > 100 OR volume_cv > 80) AND risk_level = 'high' THEN 'HIGH_RISK'
+                WHEN g > 50 OR volume_cv > 60 THEN 'MEDIUM_RISK'
+                WHEN g < -30 OR volume_cv > 40 THEN 'LOW_MEDIUM_RISK' ELSE 'LOW_RISK' END AS monthly_risk_level
+    FROM base
+)"""
+
+MONTHLY_TOP_MERCHANTS_SQL = (
+    _GROWTH_BASE
+    + """
+SELECT volume_rank, count_rank, merchant_id, merchant_name, industry, risk_level, current_volume_usd,
+       current_count, avg_volume_usd, avg_count, g AS growth_pct, volume_cv, age_months, stability,
+       growth_pattern, monthly_risk_level,
+       CASE monthly_risk_level WHEN 'CRITICAL_RISK' THEN 'Needs immediate attention and a deep investigation'
+            WHEN 'HIGH_RISK' THEN 'Needs closer monitoring and an investigation'
+            WHEN 'MEDIUM_RISK' THEN 'Watch closely and review regularly'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring' ELSE 'Normal business performance' END AS note
+FROM labelled
+"""
+)
+
+VOLATILE_MERCHANTS_SQL = (
+    _GROWTH_BASE
+    + """
+SELECT merchant_id, merchant_name, industry, risk_level, volume_cv, count_cv, growth_volatility, stability,
+       avg_volume_usd, age_months, growth_months, decline_months,
+       CASE WHEN volume_cv > 100 THEN 'Extreme volatility, very unstable business'
+            WHEN volume_cv > 80 THEN 'High volatility, unstable business'
+            WHEN volume_cv > 60 THEN 'Elevated volatility, needs attention'
+            WHEN volume_cv > 40 THEN 'Moderate volatility, worth noting'
+            WHEN volume_cv > 20 THEN 'Low volatility, fairly stable' ELSE 'Very low volatility, very stable' END AS stability_note,
+       CASE WHEN volume_cv > 80 THEN 'Analyse the causes, check seasonality, assess risk management, consider limits and monitor more often'
+            WHEN volume_cv > 60 THEN 'Review performance regularly, understand the swings and keep close watch'
+            ELSE 'Keep normal monitoring and periodic review' END AS action
+FROM labelled WHERE volume_cv > 60
+"""
+)
+
+ABNORMAL_MERCHANT_GROWTH_SQL = (
+    _GROWTH_BASE
+    + """
+SELECT merchant_id, merchant_name, industry, risk_level, current_volume_usd, avg_volume_usd, g AS growth_pct,
+       volume_cv, age_months, growth_months, decline_months, growth_pattern, monthly_risk_level,
+       CASE growth_pattern WHEN 'EXPLOSIVE_GROWTH_HIGH_RISK' THEN 'Explosive growth, highly suspicious'
+            WHEN 'RAPID_GROWTH_MEDIUM_RISK' THEN 'Rapid growth, needs attention'
+            WHEN 'SHARP_DECLINE' THEN 'Sharp decline, abnormal business'
+            WHEN 'STEADY_GROWTH_LOW_RISK' THEN 'Steady growth, normal business'
+            ELSE 'Normal variation, no special attention' END AS pattern_note,
+       CASE WHEN growth_pattern IN ('EXPLOSIVE_GROWTH_HIGH_RISK', 'RAPID_GROWTH_MEDIUM_RISK')
+            THEN 'Contact the merchant about the growth, request supporting evidence, check that user growth matches and look for unusual patterns'
+            WHEN growth_pattern = 'SHARP_DECLINE'
+            THEN 'Find the cause of the decline, check for compliance issues, assess going concern and consider risk controls'
+            ELSE 'Keep normal monitoring and review performance periodically' END AS action
+FROM labelled
+WHERE growth_pattern NOT IN ('STABLE_BUSINESS', 'NORMAL_VARIATION') OR monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
+"""
+)
+
+MERCHANT_RANK_CHANGES_SQL = (
+    _GROWTH_BASE
+    + """,
+prev AS (
+    SELECT merchant_id, max(CASE WHEN month = DATE '2025-10-01' THEN month_rank END) AS previous_rank
+    FROM hist GROUP BY merchant_id
+),
+changes AS (
+    SELECT c.*, p.previous_rank, c.volume_rank - p.previous_rank AS rank_change
+    FROM cohort c JOIN prev p USING (merchant_id)
+)
+SELECT x.merchant_id, d.merchant_name, d.industry, d.risk_level, x.previous_rank, x.volume_rank AS current_rank,
+       x.rank_change, x.current_volume_usd, x.current_count,
+       CASE WHEN rank_change < -10 THEN 'SHARP_RISE' WHEN rank_change < -5 THEN 'RISE'
+            WHEN rank_change > 10 THEN 'SHARP_FALL' WHEN rank_change > 5 THEN 'FALL' ELSE 'LITTLE_CHANGE' END AS change_label,
+       CASE WHEN rank_change < -10 THEN 'Contact the merchant about the change, look for unusual patterns and check user growth'
+            WHEN rank_change > 10 THEN 'Find the cause of the decline, check compliance and assess going concern'
+            ELSE 'Keep normal monitoring and follow the next months' END AS action
+FROM changes x LEFT JOIN dim d USING (merchant_id)
+WHERE x.rank_change IS NOT NULL AND abs(x.rank_change) >= 5
+"""
+)

@@ -45,3 +45,14 @@ def test_channel_shares_sum_to_100(spark, sf001):
     anomalies = jobs.monthly_channel_anomalies(spark, sf001)
     bad = anomalies.where((F.col("anomaly_flag") == "NORMAL") & ~F.col("channel_risk_level").isin("CRITICAL_RISK", "HIGH_RISK"))
     assert bad.count() == 0
+
+
+def test_monthly_merchant_reports_match_reference_sql(spark, sf001, duck):
+    cases = [
+        (jobs.monthly_top_merchants, monthly_sql.MONTHLY_TOP_MERCHANTS_SQL),
+        (jobs.volatile_merchants, monthly_sql.VOLATILE_MERCHANTS_SQL),
+        (jobs.abnormal_merchant_growth, monthly_sql.ABNORMAL_MERCHANT_GROWTH_SQL),
+        (jobs.merchant_rank_changes, monthly_sql.MERCHANT_RANK_CHANGES_SQL),
+    ]
+    for job, sql in cases:
+        assert_same(job(spark, sf001), duck, sql)
