@@ -184,3 +184,92 @@ FROM changes x LEFT JOIN dim d USING (merchant_id)
 WHERE x.rank_change IS NOT NULL AND abs(x.rank_change) >= 5
 """
 )
+
+_CHANNEL_TRENDS = f"""
+WITH {TRANSACTIONS_CTE},
+ok AS (SELECT * FROM transactions WHERE {STRICT_SQL}),
+dim AS (
+    SELECT r.merchant_no AS merchant_id, max(r.merchant_name) AS merchant_name,
+           any_value(a.industry) AS industry, any_value(lower(trim(a.risk_level))) AS risk_level
+    FROM (SELECT merchant_no, merchant_name FROM payin_orders
+          UNION ALL SELECT merchant_no, merchant_name FROM payout_orders) r
+    LEFT JOIN merchant_attributes a ON a.merchant_no = r.merchant_no
+    GROUP BY r.merchant_no
+),
+current AS (
+    SELECT merchant_id, rank() OVER (ORDER BY CAST(sum(amount_usd) AS DOUBLE) DESC NULLS LAST) AS volume_rank
+    FROM ok WHERE transaction_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+    GROUP BY merchant_id
+),
+base AS (
+    SELECT o.merchant_id, c.volume_rank, o.channel, date_trunc('month', o.transaction_date) AS m,
+           CAST(sum(o.amount_usd) AS DOUBLE) AS v, count(*) AS n
+    FROM ok o JOIN current c ON c.merchant_id = o.merchant_id AND c.volume_rank <= 20
+    WHERE o.transaction_date BETWEEN DATE '2025-08-01' AND DATE '2025-10-31'
+    GROUP BY o.merchant_id, c.volume_rank, o.channel, date_trunc('month', o.transaction_date)
+),
+shares AS (
+    SELECT *, CASE WHEN sum(v) OVER (PARTITION BY merchant_id, m) <> 0
+                   THEN 100 * v / sum(v) OVER (PARTITION BY merchant_id, m) END AS s,
+           rank() OVER (PARTITION BY merchant_id, m ORDER BY v DESC NULLS LAST) AS channel_rank
+    FROM base
+),
+moves AS (
+    SELECT *, lag(v) OVER w AS pv, lag(s) OVER w AS ps,
+           avg(v) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ma3_volume_usd,
+           avg(s) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ma3_share
+    FROM shares WINDOW w AS (PARTITION BY merchant_id, channel ORDER BY m)
+),
+flagged AS (
+    SELECT *, CASE WHEN pv > 0 THEN (v - pv) * 100 / pv END AS g, CASE WHEN ps > 0 THEN s - ps END AS d
+    FROM moves
+),
+rated AS (
+    SELECT *,
+           CASE WHEN abs(g) > 200 THEN 'EXTREME_VOLATILITY' WHEN abs(g) > 100 THEN 'HIGH_VOLATILITY'
+                WHEN abs(g) > 50 THEN 'MODERATE_VOLATILITY' WHEN abs(d) > 30 THEN 'SHARE_SHIFT_ANOMALY'
+                WHEN s > 80 THEN 'HIGH_CONCENTRATION' WHEN s < 5 AND ma3_share > 20 THEN 'SHARP_DECLINE'
+                ELSE 'NORMAL' END AS anomaly_flag,
+           CASE WHEN abs(g) > 200 OR s > 90 THEN 'CRITICAL_RISK' WHEN abs(g) > 100 OR abs(d) > 40 THEN 'HIGH_RISK'
+                WHEN abs(g) > 50 OR abs(d) > 20 THEN 'MEDIUM_RISK' WHEN s > 70 OR s < 10 THEN 'LOW_MEDIUM_RISK'
+                ELSE 'LOW_RISK' END AS channel_risk_level
+    FROM flagged WHERE g IS NOT NULL
+)"""
+
+MONTHLY_CHANNEL_TRENDS_SQL = (
+    _CHANNEL_TRENDS
+    + """
+SELECT r.merchant_id, d.merchant_name, d.industry, d.risk_level, r.volume_rank AS merchant_rank, r.channel,
+       strftime(r.m, '%Y-%m') AS month, r.v AS volume_usd, r.n AS success_count, r.s AS share, r.channel_rank,
+       CASE WHEN g > 100 THEN 'EXPLOSIVE_GROWTH' WHEN g > 50 THEN 'FAST_GROWTH' WHEN g > 20 THEN 'STEADY_GROWTH'
+            WHEN g >= -20 THEN 'FLAT' WHEN g > -50 THEN 'FALLING' ELSE 'PLUNGING' END AS growth_label,
+       g AS growth_pct, d AS share_change, ma3_volume_usd, ma3_share, anomaly_flag, channel_risk_level,
+       CASE channel_risk_level WHEN 'CRITICAL_RISK' THEN 'Needs immediate attention'
+            WHEN 'HIGH_RISK' THEN 'Needs closer monitoring' WHEN 'MEDIUM_RISK' THEN 'Watch closely'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring' ELSE 'Within normal range' END AS note
+FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
+"""
+)
+
+MONTHLY_CHANNEL_ANOMALIES_SQL = (
+    _CHANNEL_TRENDS
+    + """
+SELECT r.merchant_id, d.merchant_name, d.industry, r.channel, strftime(r.m, '%Y-%m') AS month, r.v AS volume_usd,
+       r.s AS share, g AS growth_pct, r.d AS share_change, anomaly_flag, channel_risk_level,
+       CASE anomaly_flag WHEN 'EXTREME_VOLATILITY' THEN 'Channel volume swung by more than 200%'
+            WHEN 'HIGH_VOLATILITY' THEN 'Channel volume swung by more than 100%'
+            WHEN 'MODERATE_VOLATILITY' THEN 'Channel volume swung by more than 50%'
+            WHEN 'SHARE_SHIFT_ANOMALY' THEN 'Channel share moved by more than 30 points'
+            WHEN 'HIGH_CONCENTRATION' THEN 'Channel carries over 80% of the merchant''s volume'
+            WHEN 'SHARP_DECLINE' THEN 'Formerly important channel has almost stopped'
+            ELSE 'No flag; high risk by level' END AS note,
+       CASE WHEN anomaly_flag IN ('EXTREME_VOLATILITY', 'HIGH_VOLATILITY')
+            THEN 'Check the channel''s stability with the provider and look for unusual payments'
+            WHEN anomaly_flag IN ('SHARE_SHIFT_ANOMALY', 'HIGH_CONCENTRATION')
+            THEN 'Review the merchant''s channel mix and its dependence on one channel'
+            WHEN anomaly_flag = 'SHARP_DECLINE' THEN 'Find out why the channel stopped and whether payments moved elsewhere'
+            ELSE 'Keep normal monitoring' END AS action
+FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
+WHERE anomaly_flag <> 'NORMAL' OR channel_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
+"""
+)

@@ -56,3 +56,8 @@ def test_monthly_merchant_reports_match_reference_sql(spark, sf001, duck):
     ]
     for job, sql in cases:
         assert_same(job(spark, sf001), duck, sql)
+
+
+def test_monthly_channel_reports_match_reference_sql(spark, sf001, duck):
+    assert_same(jobs.monthly_channel_trends(spark, sf001), duck, monthly_sql.MONTHLY_CHANNEL_TRENDS_SQL)
+    assert_same(jobs.monthly_channel_anomalies(spark, sf001), duck, monthly_sql.MONTHLY_CHANNEL_ANOMALIES_SQL)
