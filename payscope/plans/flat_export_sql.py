@@ -92,3 +92,125 @@ FROM flagged f LEFT JOIN names m ON m.merchant_id = f.merchant_id
 WHERE f.alert <> 'NORMAL' OR abs(f.change_pct) > 20
 """
 )
+
+CHANNEL_RISK_SUMMARY_SQL = (
+    _BASE
+    + """,
+totals AS (
+    SELECT o.merchant_id, CAST(sum(o.amount_usd) AS DOUBLE) AS total_volume_usd
+    FROM ok o JOIN cohort c ON c.merchant_id = o.merchant_id GROUP BY o.merchant_id
+),
+dist AS (
+    SELECT merchant_id, channel, avg(share) AS avg_share, sum(share * share) / 100 AS idx,
+           stddev_pop(share) AS sd
+    FROM base GROUP BY merchant_id, channel
+),
+per_channel AS (
+    SELECT merchant_id, max(CASE WHEN idx > 60 THEN 1 ELSE 0 END) AS hc,
+           max(CASE WHEN avg_share > 10 THEN 1 ELSE 0 END) AS mc,
+           max(CASE WHEN sd > 15 THEN 1 ELSE 0 END) AS hv, count(*) AS channels
+    FROM dist GROUP BY merchant_id
+),
+moves AS (
+    SELECT *, lag(share) OVER (PARTITION BY merchant_id, channel ORDER BY transaction_date) AS prev FROM base
+),
+flags AS (
+    SELECT merchant_id, merchant_rank, max(share) AS max_daily_share,
+           count(*) FILTER (WHERE share > 80 OR share - prev > 30 OR prev - share > 30
+                            OR (channel_rank = 1 AND share < 30)) AS flagged
+    FROM moves GROUP BY merchant_id, merchant_rank
+),
+scored AS (
+    SELECT f.merchant_rank, f.merchant_id, f.max_daily_share, t.total_volume_usd, p.hc, p.mc, p.hv,
+           CAST(f.flagged * p.channels AS BIGINT) AS anomaly_count,
+           CAST(p.hc * 3 + p.mc * 2 + p.hv * 2 + f.flagged * p.channels AS BIGINT) AS risk_score
+    FROM flags f JOIN per_channel p USING (merchant_id) JOIN totals t USING (merchant_id)
+)
+SELECT s.merchant_rank, s.merchant_id, n.merchant_name,
+       CASE WHEN risk_score >= 6 THEN 'HIGH_RISK' WHEN risk_score >= 4 THEN 'MEDIUM_RISK'
+            WHEN risk_score >= 2 THEN 'LOW_RISK' ELSE 'NORMAL' END AS risk_level,
+       risk_score, anomaly_count, max_daily_share,
+       concat_ws(', ', CASE WHEN hc = 1 THEN 'high concentration' END,
+                       CASE WHEN mc = 1 THEN 'single channel dependence' END,
+                       CASE WHEN hv = 1 THEN 'volatile channel shares' END) AS risk_factors,
+       CASE WHEN risk_score >= 6 THEN 'Review the channel strategy and risk controls now'
+            WHEN risk_score >= 4 THEN 'Monitor more closely and review regularly'
+            WHEN risk_score >= 2 THEN 'Keep normal monitoring' ELSE 'No special risk, normal monitoring' END AS action,
+       total_volume_usd
+FROM scored s LEFT JOIN names n ON n.merchant_id = s.merchant_id
+"""
+)
+
+MERCHANT_WATCHLIST_FLAT_SQL = f"""
+WITH {EXPORT_CTE},
+upto AS (SELECT * FROM export_tx WHERE transaction_date <= DATE '2025-11-30'),
+first AS (
+    SELECT merchant_id, max(merchant_name) AS merchant_name,
+           floor((epoch_us(TIMESTAMP '2025-11-30 00:00:00') - epoch_us(min(transaction_time))) / 86400000000) / 30.0 AS age_months
+    FROM upto GROUP BY merchant_id
+),
+ok AS (SELECT * FROM upto WHERE status = 'SUCCESS' AND transaction_date >= DATE '2025-06-03'),
+ok30 AS (SELECT * FROM ok WHERE transaction_date >= DATE '2025-10-31'),
+per AS (
+    SELECT merchant_id, count(*) FILTER (WHERE transaction_date >= DATE '2025-10-31') AS count_30d,
+           CAST(sum(amount_usd) FILTER (WHERE transaction_date >= DATE '2025-10-31') AS DOUBLE) AS volume_30d,
+           count(*) AS count_180d, CAST(sum(amount_usd) AS DOUBLE) AS volume_180d,
+           count(*) FILTER (WHERE transaction_date >= DATE '2025-10-31' AND hour(transaction_time) BETWEEN 0 AND 6) AS off_hours_count
+    FROM ok GROUP BY merchant_id
+),
+pair AS (SELECT merchant_id, user_id, sum(amount_usd) AS v FROM ok30 GROUP BY merchant_id, user_id),
+topk AS (
+    SELECT merchant_id, CASE WHEN CAST(sum(v) AS DOUBLE) <> 0
+                             THEN 100 * CAST(sum(v) FILTER (WHERE r <= 10) AS DOUBLE) / CAST(sum(v) AS DOUBLE) END AS share
+    FROM (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY v DESC NULLS LAST, user_id ASC NULLS FIRST) AS r FROM pair)
+    GROUP BY merchant_id
+),
+mean AS (SELECT merchant_id, avg(amount_usd) AS m FROM ok30 GROUP BY merchant_id),
+large AS (
+    SELECT o.merchant_id, count(*) FILTER (WHERE o.amount_usd > m.m * 3) AS large_count
+    FROM ok30 o JOIN mean m ON m.merchant_id = o.merchant_id GROUP BY o.merchant_id
+),
+feat AS (
+    SELECT f.merchant_id, f.merchant_name, f.age_months, coalesce(p.count_30d, 0) AS count_30d, p.volume_30d,
+           coalesce(p.count_180d, 0) AS count_180d, p.volume_180d, coalesce(p.off_hours_count, 0) AS off_hours_count,
+           t.share AS top10_user_share, coalesce(l.large_count, 0) AS large_count,
+           CASE WHEN p.volume_180d > 0 THEN (coalesce(p.volume_30d, 0) - p.volume_180d / 6) * 100 / (p.volume_180d / 6) END AS g
+    FROM first f LEFT JOIN per p USING (merchant_id) LEFT JOIN topk t USING (merchant_id) LEFT JOIN large l USING (merchant_id)
+),
+scored AS (
+    SELECT *,
+           (CASE WHEN top10_user_share > 80 THEN 4 WHEN top10_user_share > 60 THEN 2 WHEN top10_user_share > 40 THEN 1 ELSE 0 END)
+         + (CASE WHEN abs(g) > 50 THEN 4 WHEN abs(g) > 30 THEN 3 WHEN abs(g) > 15 THEN 2 ELSE 0 END)
+         + (CASE WHEN large_count > 10 THEN 3 WHEN large_count > 5 THEN 2 WHEN large_count > 2 THEN 1 ELSE 0 END)
+         + (CASE WHEN off_hours_count > count_30d * 0.3 THEN 2 WHEN off_hours_count > count_30d * 0.15 THEN 1 ELSE 0 END)
+         + (CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 100000 THEN 3
+                 WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 2 WHEN age_months < 3 THEN 1 ELSE 0 END) AS risk_score
+    FROM feat
+),
+levelled AS (
+    SELECT *, CASE WHEN risk_score >= 15 THEN 'CRITICAL_RISK' WHEN risk_score >= 10 THEN 'HIGH_RISK'
+                   WHEN risk_score >= 6 THEN 'MEDIUM_RISK' WHEN risk_score >= 3 THEN 'LOW_MEDIUM_RISK'
+                   ELSE 'LOW_RISK' END AS watch_level
+    FROM scored WHERE risk_score > 0
+)
+SELECT merchant_id, merchant_name, age_months, count_30d, volume_30d,
+       CASE WHEN count_30d <> 0 THEN volume_30d / count_30d END AS ticket_usd, top10_user_share, large_count,
+       off_hours_count, CASE WHEN count_30d <> 0 THEN 100.0 * off_hours_count / count_30d END AS off_hours_ratio,
+       CASE WHEN volume_180d IS NULL THEN 0 ELSE volume_180d / (count_180d / 6.0) END AS baseline_volume_usd,
+       count_180d / 6.0 AS baseline_count, g AS growth_pct, CAST(risk_score AS BIGINT) AS risk_score, watch_level,
+       concat_ws('; ',
+           CASE WHEN top10_user_share > 80 THEN 'users highly concentrated' END,
+           CASE WHEN abs(g) > 50 THEN 'abnormal volume swing' END,
+           CASE WHEN large_count > 10 THEN 'frequent large payments' END,
+           CASE WHEN off_hours_count > count_30d * 0.3 THEN 'off-hours activity' END,
+           CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 'new merchant with large volume' END) AS risk_factors,
+       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'CRITICAL' WHEN 'HIGH_RISK' THEN 'HIGH'
+            WHEN 'MEDIUM_RISK' THEN 'MEDIUM' WHEN 'LOW_MEDIUM_RISK' THEN 'LOW-MEDIUM' ELSE 'LOW' END AS badge,
+       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'Freeze the account and open an urgent investigation'
+            WHEN 'HIGH_RISK' THEN 'Tighten monitoring, ask for a business explanation and consider limits'
+            WHEN 'MEDIUM_RISK' THEN 'Monitor more often and reassess regularly'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring and watch the indicators'
+            ELSE 'Standard monitoring' END AS action,
+       TIMESTAMPTZ '2025-12-01 00:00:00+00' AS generated_at
+FROM levelled
+"""

@@ -60,3 +60,8 @@ def test_channel_risk_counts_flagged_days(spark, sf001):
     assert plain.keys() == paired.keys() and plain
     for m, r in plain.items():
         assert paired[m].anomaly_count >= r.anomaly_count
+
+
+def test_channel_risk_and_flat_watchlist_match_reference_sql(spark, sf001, duck):
+    assert_same(jobs.channel_risk_summary(spark, sf001), duck, sql.CHANNEL_RISK_SUMMARY_SQL)
+    assert_same(jobs.merchant_watchlist_flat(spark, sf001), duck, sql.MERCHANT_WATCHLIST_FLAT_SQL)
