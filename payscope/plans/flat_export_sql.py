@@ -214,3 +214,117 @@ SELECT merchant_id, merchant_name, age_months, count_30d, volume_30d,
        TIMESTAMPTZ '2025-12-01 00:00:00+00' AS generated_at
 FROM levelled
 """
+
+# CRC-32 (IEEE polynomial, reflected 0xEDB88320) of the UTF-8 bytes of s,
+# written with list reductions because DuckDB has no crc32 function.
+CRC32_SQL = """
+xor(list_reduce(
+      list_transform(range(0, CAST(strlen(hex(encode({s}))) / 2 AS BIGINT)),
+                     lambda i: CAST(('0x' || substr(hex(encode({s})), 2 * i + 1, 2)) AS BIGINT)),
+      lambda crc, b: list_reduce(range(8), lambda c, k: xor(c >> 1, (c & 1) * 3988292384), xor(crc, b)),
+      CAST(4294967295 AS BIGINT)),
+    CAST(4294967295 AS BIGINT))"""
+
+# Seconds from 1970-01-01 00:00 UTC to 2025-11-30 00:00 UTC.
+AS_OF_EPOCH = 1764460800
+
+_SAMPLE = f"""
+WITH {EXPORT_CTE},
+ok AS (
+    SELECT * FROM export_tx
+    WHERE status = 'SUCCESS' AND transaction_date BETWEEN DATE '2025-11-23' AND DATE '2025-11-30'
+),
+eligible AS (SELECT merchant_id, count(*) AS success_count FROM ok GROUP BY merchant_id HAVING count(*) >= 5),
+keyed AS (
+    SELECT merchant_id, success_count,
+           CAST(({CRC32_SQL.format(s="merchant_id")} + {AS_OF_EPOCH}) % 1000000 AS BIGINT) AS sort_key
+    FROM eligible
+),
+sample AS (
+    SELECT *, row_number() OVER (ORDER BY sort_key, merchant_id) AS sample_rank FROM keyed
+    QUALIFY sample_rank <= 10
+)"""
+
+DAILY_HASH_SAMPLE_SQL = (
+    _SAMPLE
+    + """
+SELECT merchant_id, sort_key, sample_rank, success_count FROM sample
+"""
+)
+
+AUDIT_SAMPLE_TOP_USERS_SQL = (
+    _SAMPLE
+    + """,
+pairs AS (
+    SELECT o.merchant_id, o.user_id, count(*) AS success_count, CAST(sum(o.amount_usd) AS DOUBLE) AS volume_usd,
+           max(o.user_name) AS user_name
+    FROM ok o JOIN sample s ON s.merchant_id = o.merchant_id
+    GROUP BY o.merchant_id, o.user_id
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY merchant_id ORDER BY volume_usd DESC NULLS LAST) AS user_rank FROM pairs
+    QUALIFY user_rank <= 20
+)
+SELECT merchant_id, user_rank, user_id, user_name, success_count, volume_usd,
+       CASE WHEN sum(volume_usd) OVER (PARTITION BY merchant_id) <> 0
+            THEN 100 * volume_usd / sum(volume_usd) OVER (PARTITION BY merchant_id) END AS share,
+       CASE WHEN user_rank <= 5 THEN 'TOP5' WHEN user_rank <= 10 THEN 'TOP10' ELSE 'TOP20' END AS tier
+FROM ranked
+"""
+)
+
+AUDIT_SAMPLE_SUMMARY_SQL = (
+    _SAMPLE
+    + """,
+rows AS (SELECT o.* FROM ok o JOIN sample s ON s.merchant_id = o.merchant_id),
+per AS (
+    SELECT merchant_id, count(*) AS success_count, sum(amount_usd) AS vol, max(merchant_name) AS merchant_name,
+           count(DISTINCT channel) AS channels,
+           count(*) FILTER (WHERE hour(transaction_time) BETWEEN 0 AND 6) AS off_hours_count,
+           count(*) FILTER (WHERE dayofweek(transaction_date) IN (0, 6)) AS weekend_count,
+           CAST(sum(amount_usd) AS DOUBLE) / count(*) AS ticket_usd
+    FROM rows GROUP BY merchant_id
+),
+large AS (
+    SELECT r.merchant_id, count(*) FILTER (WHERE CAST(r.amount_usd AS DOUBLE) > p.ticket_usd * 3) AS large_count
+    FROM rows r JOIN per p ON p.merchant_id = r.merchant_id GROUP BY r.merchant_id
+),
+pos AS (
+    SELECT merchant_id, CAST(amount_usd AS DOUBLE) AS a,
+           row_number() OVER (PARTITION BY merchant_id ORDER BY amount_usd ASC NULLS FIRST) AS rn,
+           count(*) OVER (PARTITION BY merchant_id) AS n
+    FROM rows
+),
+med AS (
+    SELECT merchant_id,
+           CASE WHEN any_value(n) % 2 = 1 THEN max(a) FILTER (WHERE rn = (n + 1) // 2)
+                ELSE avg(a) FILTER (WHERE rn IN (n // 2, n // 2 + 1)) END AS median_amount_usd
+    FROM pos GROUP BY merchant_id
+),
+feat AS (
+    SELECT p.*, coalesce(l.large_count, 0) AS large_count, m.median_amount_usd,
+           100.0 * coalesce(l.large_count, 0) / p.success_count AS large_ratio,
+           100.0 * p.off_hours_count / p.success_count AS off_hours_ratio
+    FROM per p LEFT JOIN large l USING (merchant_id) LEFT JOIN med m USING (merchant_id)
+),
+scored AS (
+    SELECT *, CAST((CASE WHEN large_ratio > 30 THEN 3 ELSE 0 END) + (CASE WHEN off_hours_ratio > 30 THEN 2 ELSE 0 END) AS BIGINT) AS risk_score
+    FROM feat
+)
+SELECT merchant_id, merchant_name, CAST(NULL AS VARCHAR) AS industry, CAST(NULL AS VARCHAR) AS prior_risk_level,
+       CAST(NULL AS DATE) AS join_date, success_count, CAST(vol AS DOUBLE) AS volume_usd, ticket_usd,
+       median_amount_usd, CAST(large_count AS BIGINT) AS large_count, large_ratio,
+       CAST(0 AS BIGINT) AS payin_count, CAST(0 AS BIGINT) AS payout_count, 0.0 AS payin_volume_usd,
+       0.0 AS payout_volume_usd, CAST(NULL AS DOUBLE) AS imbalance_pct, channels, off_hours_count, weekend_count,
+       off_hours_ratio,
+       CAST(CASE WHEN large_ratio > 30 THEN 3 WHEN large_ratio > 20 THEN 2 WHEN large_ratio > 10 THEN 1 ELSE 0 END AS BIGINT) AS large_score,
+       CAST(0 AS BIGINT) AS imbalance_score,
+       CAST(CASE WHEN off_hours_ratio > 30 THEN 2 WHEN off_hours_ratio > 15 THEN 1 ELSE 0 END AS BIGINT) AS off_hours_score,
+       risk_score,
+       CASE WHEN risk_score >= 8 THEN 'HIGH_RISK' WHEN risk_score >= 4 THEN 'MEDIUM_RISK' ELSE 'LOW_RISK' END AS assessed_risk_level,
+       CASE WHEN risk_score >= 8 THEN 'High risk: investigate in depth now'
+            WHEN risk_score >= 4 THEN 'Medium risk: monitor more closely'
+            ELSE 'Low risk: keep normal monitoring' END AS note
+FROM scored
+"""
+)

@@ -47,3 +47,9 @@ CHECK_RAW_CONSTRAINTS_SQL = " UNION ALL ".join(
         *[_nulls("fx_rates", c) for c in ("currency_code", "to_usd_rate", "rate_date")],
     ]
 )
+
+LOAD_RAW_FEEDS_SQL = """
+SELECT 'payin_orders' AS feed, 'ods_payin_orders' AS target, 'replace' AS mode, count(*) AS rows_written FROM payin_orders
+UNION ALL
+SELECT 'payout_orders', 'ods_payout_orders', 'replace', count(*) FROM payout_orders
+"""

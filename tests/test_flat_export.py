@@ -65,3 +65,9 @@ def test_channel_risk_counts_flagged_days(spark, sf001):
 def test_channel_risk_and_flat_watchlist_match_reference_sql(spark, sf001, duck):
     assert_same(jobs.channel_risk_summary(spark, sf001), duck, sql.CHANNEL_RISK_SUMMARY_SQL)
     assert_same(jobs.merchant_watchlist_flat(spark, sf001), duck, sql.MERCHANT_WATCHLIST_FLAT_SQL)
+
+
+def test_sampling_reports_match_reference_sql(spark, sf001, duck):
+    assert_same(jobs.daily_hash_sample(spark, sf001), duck, sql.DAILY_HASH_SAMPLE_SQL)
+    assert_same(jobs.audit_sample_top_users(spark, sf001), duck, sql.AUDIT_SAMPLE_TOP_USERS_SQL)
+    assert_same(jobs.audit_sample_summary(spark, sf001), duck, sql.AUDIT_SAMPLE_SUMMARY_SQL)

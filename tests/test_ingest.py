@@ -16,6 +16,7 @@ CASES = [
     (jobs.payin_detail, feeds_sql.PAYIN_DETAIL_SQL),
     (jobs.payout_detail, feeds_sql.PAYOUT_DETAIL_SQL),
     (jobs.check_raw_constraints, feeds_sql.CHECK_RAW_CONSTRAINTS_SQL),
+    (jobs.load_raw_feeds, feeds_sql.LOAD_RAW_FEEDS_SQL),
 ]
 
 
