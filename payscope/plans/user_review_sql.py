@@ -199,3 +199,60 @@ SELECT user_id, risk_score, 'UNKNOWN_RISK' AS risk_class, CAST(large AS BIGINT)
             ELSE 'Standard monitoring with routine reviews' END AS action
 FROM scored
 """
+
+USER_FLAGGED_TRANSACTIONS_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+win AS (SELECT * FROM transactions WHERE {_WINDOW}),
+ok AS (SELECT * FROM win WHERE {_OK}),
+baseline AS (
+    SELECT user_id, avg(a) FILTER (WHERE a > 0) AS b
+    FROM (SELECT user_id, transaction_date, CAST(avg(CASE WHEN {_OK} THEN amount_usd END) AS DOUBLE) AS a
+          FROM win GROUP BY user_id, transaction_date)
+    GROUP BY user_id
+),
+dim AS (
+    SELECT r.merchant_no AS merchant_id, max(r.merchant_name) AS merchant_name,
+           any_value(a.industry) AS industry, any_value(lower(trim(a.risk_level))) AS merchant_risk_level
+    FROM (SELECT merchant_no, merchant_name FROM payin_orders
+          UNION ALL SELECT merchant_no, merchant_name FROM payout_orders) r
+    LEFT JOIN merchant_attributes a ON a.merchant_no = r.merchant_no
+    GROUP BY r.merchant_no
+),
+ctx AS (
+    SELECT *,
+           count(*) OVER (PARTITION BY user_id, transaction_date, transaction_type ORDER BY transaction_time
+                          RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS tx_last_hour,
+           count(*) OVER (PARTITION BY user_id, merchant_id, transaction_date) AS same_merchant_count,
+           CAST(floor((epoch_us(transaction_time) - epoch_us(lag(transaction_time) OVER (
+               PARTITION BY user_id, transaction_date ORDER BY transaction_time, transaction_type, transaction_id)))
+               / 60000000) AS BIGINT) AS minutes_since_prev
+    FROM ok
+),
+flagged AS (
+    SELECT c.* EXCLUDE (merchant_name), d.merchant_name, d.industry, d.merchant_risk_level, CAST(c.amount_usd AS DOUBLE) AS amt,
+           CASE WHEN CAST(c.amount_usd AS DOUBLE) > coalesce(bl.b, 0) * 5 THEN 'VERY_LARGE_TRANSACTION'
+                WHEN CAST(c.amount_usd AS DOUBLE) > coalesce(bl.b, 0) * 3 THEN 'LARGE_TRANSACTION'
+                ELSE 'NORMAL_TRANSACTION' END AS size_flag,
+           CASE WHEN c.amount_usd BETWEEN 4990 AND 5010 THEN 'SENSITIVE_4999'
+                WHEN c.amount_usd BETWEEN 9990 AND 10010 THEN 'SENSITIVE_9999'
+                WHEN c.amount_usd BETWEEN 9900 AND 10100 THEN 'ROUND_NUMBER_10K'
+                WHEN c.amount_usd BETWEEN 4900 AND 5100 THEN 'ROUND_NUMBER_5K'
+                WHEN round(c.amount_usd, 0) % 1000 = 0 THEN 'ROUND_THOUSAND'
+                WHEN round(c.amount_usd, 0) % 100 = 0 THEN 'ROUND_HUNDRED'
+                ELSE 'NORMAL_AMOUNT' END AS pattern
+    FROM ctx c
+    LEFT JOIN baseline bl ON bl.user_id IS NOT DISTINCT FROM c.user_id
+    LEFT JOIN dim d ON d.merchant_id = c.merchant_id
+)
+SELECT user_id, transaction_date, transaction_time, transaction_id, transaction_type, merchant_id, merchant_name,
+       industry, merchant_risk_level, amt AS amount_usd, channel, size_flag, pattern, tx_last_hour,
+       same_merchant_count, minutes_since_prev,
+       CASE size_flag WHEN 'VERY_LARGE_TRANSACTION' THEN 'VERY_LARGE' WHEN 'LARGE_TRANSACTION' THEN 'LARGE'
+            ELSE 'NORMAL' END AS size_risk,
+       CASE WHEN pattern LIKE 'SENSITIVE%' THEN 'SENSITIVE_AMOUNT' WHEN pattern LIKE 'ROUND_NUMBER%' THEN 'NEAR_THRESHOLD'
+            WHEN pattern IN ('ROUND_THOUSAND', 'ROUND_HUNDRED') THEN 'ROUND_AMOUNT' ELSE 'NORMAL' END AS pattern_risk,
+       CASE merchant_risk_level WHEN 'high' THEN 'HIGH_RISK_MERCHANT' WHEN 'medium' THEN 'MEDIUM_RISK_MERCHANT'
+            WHEN 'low' THEN 'LOW_RISK_MERCHANT' ELSE 'UNKNOWN_MERCHANT_RISK' END AS merchant_risk_alert
+FROM flagged
+WHERE size_flag <> 'NORMAL_TRANSACTION' OR pattern <> 'NORMAL_AMOUNT'
+"""

@@ -9,6 +9,7 @@ CASES = [
     (jobs.user_merchant_concentration, sql.USER_MERCHANT_CONCENTRATION_SQL),
     (jobs.user_monthly_trends, sql.USER_MONTHLY_TRENDS_SQL),
     (jobs.user_risk_assessment, sql.USER_RISK_ASSESSMENT_SQL),
+    (jobs.user_flagged_transactions, sql.USER_FLAGGED_TRANSACTIONS_SQL),
 ]
 
 
