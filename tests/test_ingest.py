@@ -17,6 +17,9 @@ CASES = [
     (jobs.payout_detail, feeds_sql.PAYOUT_DETAIL_SQL),
     (jobs.check_raw_constraints, feeds_sql.CHECK_RAW_CONSTRAINTS_SQL),
     (jobs.load_raw_feeds, feeds_sql.LOAD_RAW_FEEDS_SQL),
+    (jobs.feed_load_summary, feeds_sql.FEED_LOAD_SUMMARY_SQL),
+    (jobs.rejected_feed_files, feeds_sql.REJECTED_FEED_FILES_SQL),
+    (jobs.load_payin_feed_files, feeds_sql.LOAD_PAYIN_FEED_FILES_SQL),
 ]
 
 
