@@ -116,3 +116,26 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for n in names:
         assert other[n] == utc[n], n
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from payscope.plans import jobs
+
+    names = ("top_merchants_by_volume", "median_amount", "transaction_cadence", "user_merchant_concentration", "monthly_top_merchants")
+
+    def run():
+        return {n: sorted(map(tuple, getattr(jobs, n)(spark, sf001).collect()), key=str) for n in names}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for n in names:
+        assert len(few[n]) == len(many[n]) > 0, n
+        for a, b in zip(few[n], many[n]):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (n, a, b)
