@@ -29,9 +29,11 @@ USD_AMOUNT = T.DecimalType(37, 16)
 
 # The rate table has one row per currency and day, so it is bounded by the
 # number of currencies times the calendar, independent of payment volume.
-# It is broadcast only after checking that bound; above it the join is left
-# to adaptive execution (sort-merge with skew splitting).
-RATE_BROADCAST_MAX_ROWS = 2_000_000
+# It is broadcast only after checking its size on storage (the planner's
+# estimate for a file scan, read from file sizes without running a job);
+# above the bound the join is left to adaptive execution (sort-merge with
+# skew splitting).
+RATE_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 FACT_SCHEMA = T.StructType(
     [
@@ -124,14 +126,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int, keep: bool = False) -> DataF
     return df
 
 
-def rate_lookup(rates: DataFrame, max_rows: int = RATE_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rates keyed by upper-cased currency and day, ready for the left join."""
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of ``df``; for a scan of stored files it
+    is the size of the files (scaled to the columns read), with no job run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def rate_lookup(rates: DataFrame, max_bytes: int = RATE_BROADCAST_MAX_BYTES) -> DataFrame:
+    """Rates keyed by upper-cased currency and day, ready for the left join;
+    broadcast when their stored size is within ``max_bytes``."""
     keyed = rates.select(
         F.upper("currency_code").alias("_rate_currency"),
         F.col("rate_date").alias("_rate_day"),
         F.col("to_usd_rate").alias("_rate"),
     )
-    return bounded_broadcast(keyed, max_rows)
+    return F.broadcast(keyed) if estimated_bytes(keyed) <= max_bytes else keyed
 
 
 def convert_to_usd(
