@@ -224,7 +224,8 @@ ctx AS (
                           RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS tx_last_hour,
            count(*) OVER (PARTITION BY user_id, merchant_id, transaction_date) AS same_merchant_count,
            CAST(floor((epoch_us(transaction_time) - epoch_us(lag(transaction_time) OVER (
-               PARTITION BY user_id, transaction_date ORDER BY transaction_time, transaction_type, transaction_id)))
+               PARTITION BY user_id, transaction_date
+               ORDER BY transaction_time, transaction_type, transaction_id, amount_usd ASC NULLS FIRST)))
                / 60000000) AS BIGINT) AS minutes_since_prev
     FROM ok
 ),
