@@ -119,3 +119,53 @@ def merchant_names(payins: DataFrame, payouts: DataFrame) -> DataFrame:
         .groupBy(F.col("merchant_no").alias("merchant_id"))
         .agg(F.max("merchant_name").alias("merchant_name"))
     )
+
+
+MERCHANT_ATTRIBUTES = ("industry", "risk_level", "business_type", "registered_country")
+
+
+def merge_merchant_dimension(
+    stored: DataFrame, payins: DataFrame, payouts: DataFrame, attributes: DataFrame | None = None
+) -> DataFrame:
+    """Fold newly arrived raw rows into a stored merchant dimension.
+
+    Names take the greatest and join dates the earliest value over both, so
+    the result equals deriving the dimension from all rows at once, while
+    only the new rows are scanned. Attributes come from ``attributes`` when
+    given, else they are carried over from the stored rows.
+    """
+    cols = ["merchant_id", "merchant_name", "join_date"]
+    new = derive_merchants(payins, payouts).select(*cols)
+    merged = (
+        stored.select(*cols)
+        .unionByName(new)
+        .groupBy("merchant_id")
+        .agg(F.max("merchant_name").alias("merchant_name"), F.min("join_date").alias("join_date"))
+        .withColumn("status", F.lit("active"))
+    )
+    if attributes is not None:
+        extra = normalize_attributes(attributes)
+    else:
+        extra = stored.select("merchant_id", *MERCHANT_ATTRIBUTES)
+    return merged.join(extra, "merchant_id", "left").select(
+        "merchant_id", "merchant_name", "join_date", "status", *MERCHANT_ATTRIBUTES
+    )
+
+
+def merge_user_dimension(stored: DataFrame, payins: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Fold newly arrived raw rows into a stored user dimension (earliest
+    registration date wins; the NULL user stays one row)."""
+    new = derive_users(payins, payouts).select("user_id", "registration_date")
+    return (
+        stored.select("user_id", "registration_date")
+        .unionByName(new)
+        .groupBy("user_id")
+        .agg(F.min("registration_date").alias("registration_date"))
+        .withColumns(
+            {
+                "status": F.lit("active"),
+                "user_name": F.lit(None).cast("string"),
+                "risk_status": F.lit(None).cast("string"),
+            }
+        )
+    )

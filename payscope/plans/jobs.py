@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscope import DEFAULT_AS_OF, DEFAULT_MONTH
 from payscope.operators import dimensions, periods
@@ -38,7 +39,7 @@ from payscope.plans import (
 )
 from payscope.session import shared_folder
 from payscope.sources import feeds, publish
-from payscope.sources.tables import PaymentTables, table_path
+from payscope.sources.tables import SCHEMAS, PaymentTables, read_table, table_path
 from payscope.streaming.transactions import run_transaction_stream
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -61,6 +62,38 @@ def _tx(t: PaymentTables, start=None, end=None, by="business", with_names=False)
     return transactions(t.payins, t.payouts, t.rates, days, with_names)
 
 
+# Names of stored dimension tables inside a folder (written by
+# derive_merchants / derive_users with a target). When present, reports read
+# them instead of aggregating the whole raw history again.
+MERCHANT_TABLE = "merchants"
+USER_TABLE = "users"
+
+
+def _merchants(t: PaymentTables) -> DataFrame:
+    if t.has_table(MERCHANT_TABLE):
+        return read_table(t.spark, t.folder, MERCHANT_TABLE)
+    return dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+
+
+def _users(t: PaymentTables) -> DataFrame:
+    if t.has_table(USER_TABLE):
+        return read_table(t.spark, t.folder, USER_TABLE)
+    return dimensions.derive_users(t.payins, t.payouts)
+
+
+def _first_seen(t: PaymentTables) -> DataFrame:
+    """merchant_id -> first_day, from the stored dimension when there is one."""
+    if t.has_table(MERCHANT_TABLE):
+        return _merchants(t).select("merchant_id", F.col("join_date").alias("first_day"))
+    return dimensions.merchant_first_seen(t.payins, t.payouts)
+
+
+def _names(t: PaymentTables) -> DataFrame:
+    if t.has_table(MERCHANT_TABLE):
+        return _merchants(t).select("merchant_id", "merchant_name")
+    return dimensions.merchant_names(t.payins, t.payouts)
+
+
 def _days_before(as_of, n: int) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=n)
 
@@ -78,14 +111,25 @@ def build_transactions(spark: SparkSession, folder: str, target: str | None = No
     return read_stored_transactions(spark, target)
 
 
-def derive_merchants(spark: SparkSession, folder: str) -> DataFrame:
+def derive_merchants(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The merchant dimension; stored at ``target`` when given (reports read
+    ``<folder>/merchants.parquet`` instead of re-aggregating history)."""
     t = _tables(spark, folder)
-    return dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+    dim = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+    if target is None:
+        return dim
+    dim.write.mode("overwrite").parquet(target)
+    return t.spark.read.schema(SCHEMAS["merchants"]).parquet(target)
 
 
-def derive_users(spark: SparkSession, folder: str) -> DataFrame:
+def derive_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The user dimension; stored at ``target`` when given."""
     t = _tables(spark, folder)
-    return dimensions.derive_users(t.payins, t.payouts)
+    dim = dimensions.derive_users(t.payins, t.payouts)
+    if target is None:
+        return dim
+    dim.write.mode("overwrite").parquet(target)
+    return t.spark.read.schema(SCHEMAS["users"]).parquet(target)
 
 
 def resolve_report_period(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -105,7 +149,7 @@ def daily_overview(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     day = as_date(as_of)
     t = _tables(spark, folder)
     tx = _tx(t, _days_before(day, 7), day, by="creation")
-    return overview.daily_overview(tx, dimensions.merchant_first_seen(t.payins, t.payouts), day)
+    return overview.daily_overview(tx, _first_seen(t), day)
 
 
 def month_daily_overview(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -114,7 +158,7 @@ def month_daily_overview(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     first = day.replace(day=1)
     last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
     tx = _tx(t, first, last, by="creation")
-    return overview.month_daily_overview(tx, dimensions.merchant_first_seen(t.payins, t.payouts), day)
+    return overview.month_daily_overview(tx, _first_seen(t), day)
 
 
 def new_merchants_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +176,7 @@ def overview_board(
     first, last = period["first_day"], period["last_day"]
     tx = _tx(t, first - dt.timedelta(days=7), last, by="creation")
     return overview.overview_board(
-        tx, dimensions.merchant_first_seen(t.payins, t.payouts), None, first, last, generated_at
+        tx, _first_seen(t), None, first, last, generated_at
     )
 
 
@@ -143,7 +187,7 @@ def _weekly(spark, folder, as_of, report, days: int = 7):
     day = as_date(as_of)
     t = _tables(spark, folder)
     tx = _tx(t, _days_before(day, days), day, with_names=False)
-    return report(tx, dimensions.merchant_names(t.payins, t.payouts), day)
+    return report(tx, _names(t), day)
 
 
 def top_merchants_by_volume(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -228,8 +272,7 @@ def merchant_monthly_stability(spark: SparkSession, folder: str, month=DEFAULT_M
 
 def merchant_tenure(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, folder)
-    merchants = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
-    return merchant_features.merchant_tenure(merchants, as_date(as_of))
+    return merchant_features.merchant_tenure(_merchants(t), as_date(as_of))
 
 
 # ---------------------------------------------------------------- merchant investigation
@@ -248,7 +291,7 @@ def merchant_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 
 
 def _merchant_dim(t: PaymentTables, merchants=None) -> DataFrame:
-    dim = dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
+    dim = _merchants(t)
     return merchant_review.scope_merchants(dim, merchants)
 
 
@@ -267,14 +310,14 @@ def portfolio_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 def merchant_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, top: int = 20) -> DataFrame:
     t, tx, day = _investigation(spark, folder, as_of, merchants)
     pairs = merchant_review.merchant_user_pairs(tx, day)
-    users = dimensions.derive_users(t.payins, t.payouts)
+    users = _users(t)
     return merchant_review.top_users(pairs, users, day, top, with_tier=True)
 
 
 def portfolio_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
     t, tx, day = _investigation(spark, folder, as_of)
     pairs = merchant_review.merchant_user_pairs(tx, day)
-    users = dimensions.derive_users(t.payins, t.payouts)
+    users = _users(t)
     return merchant_review.top_users(pairs, users, day, top, with_tier=False)
 
 
@@ -317,7 +360,7 @@ def _user_window(spark, folder, as_of, users=None, days: int = user_review.LOOKB
 
 def user_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
     t, tx, day = _user_window(spark, folder, as_of, users)
-    dim = user_review.scope_users(dimensions.derive_users(t.payins, t.payouts), users)
+    dim = user_review.scope_users(_users(t), users)
     return user_review.user_profile(dim, tx, day)
 
 
@@ -544,7 +587,7 @@ def user_watchlist(
     day = as_date(as_of)
     t = _tables(spark, folder)
     tx = _tx(t, _days_before(day, 180), day, with_names=False)
-    return watchlists.user_watchlist(dimensions.derive_users(t.payins, t.payouts), tx, day, generated_at)
+    return watchlists.user_watchlist(_users(t), tx, day, generated_at)
 
 
 # ---------------------------------------------------------------- publishing

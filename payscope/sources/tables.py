@@ -107,6 +107,25 @@ FEED_LINES_SCHEMA = _schema(
     ("line", T.StringType()),
 )
 
+MERCHANTS_SCHEMA = _schema(
+    ("merchant_id", T.StringType()),
+    ("merchant_name", T.StringType()),
+    ("join_date", T.DateType()),
+    ("status", T.StringType()),
+    ("industry", T.StringType()),
+    ("risk_level", T.StringType()),
+    ("business_type", T.StringType()),
+    ("registered_country", T.StringType()),
+)
+
+USERS_SCHEMA = _schema(
+    ("user_id", T.StringType()),
+    ("registration_date", T.DateType()),
+    ("status", T.StringType()),
+    ("user_name", T.StringType()),
+    ("risk_status", T.StringType()),
+)
+
 SCHEMAS = {
     "payin_orders": PAYIN_SCHEMA,
     "payout_orders": PAYOUT_SCHEMA,
@@ -115,6 +134,8 @@ SCHEMAS = {
     "merchant_attributes": ATTRIBUTES_SCHEMA,
     "payin_export": EXPORT_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
+    "merchants": MERCHANTS_SCHEMA,
+    "users": USERS_SCHEMA,
 }
 
 

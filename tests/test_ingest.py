@@ -150,9 +150,14 @@ def test_reports_read_a_stored_fact_table_the_same_way(spark, sf001, tmp_path):
         os.symlink(os.path.join(sf001, name), folder / name)
     raw = {
         name: getattr(jobs, name)(spark, str(folder))
-        for name in ("daily_overview", "merchant_daily_trends", "trailing_velocity", "user_watchlist", "monthly_channel_health")
+        for name in (
+            "daily_overview", "merchant_daily_trends", "trailing_velocity", "user_watchlist", "monthly_channel_health",
+            "top_merchants_by_volume", "merchant_profile", "merchant_top_users", "overview_board",
+        )
     }
     jobs.build_transactions(spark, str(folder), target=str(folder / "transactions.parquet"))
+    jobs.derive_merchants(spark, str(folder), target=str(folder / "merchants.parquet"))
+    jobs.derive_users(spark, str(folder), target=str(folder / "users.parquet"))
     for name, want in raw.items():
         got = normalized([tuple(r) for r in getattr(jobs, name)(spark, str(folder)).collect()])
         expected = normalized([tuple(r) for r in want.collect()])
@@ -242,3 +247,22 @@ def test_workbook_feeds(spark, tmp_path):
     assert got["T2"].busi_date == dt.datetime(2025, 11, 1) and got["T2"].create_time == dt.datetime(2025, 11, 1, 12)
     assert got["T2"].pay_amount == decimal.Decimal("3")
     assert [r.file_name.rsplit("/", 1)[-1] for r in rejected.collect()] == ["b.xlsx"]
+
+
+def test_dimension_merges_equal_full_derivation(spark, sf001):
+    from payscope.operators import dimensions
+
+    payins = read_table(spark, sf001, "payin_orders")
+    payouts = read_table(spark, sf001, "payout_orders")
+    attrs = read_table(spark, sf001, "merchant_attributes")
+    cut = "busi_date < '2025-09-01'"
+    old_in, new_in = payins.where(cut), payins.where(f"NOT ({cut})")
+    old_out, new_out = payouts.where(cut), payouts.where(f"NOT ({cut})")
+    stored = dimensions.derive_merchants(old_in, old_out, attrs)
+    merged = dimensions.merge_merchant_dimension(stored, new_in, new_out, attrs)
+    full = dimensions.derive_merchants(payins, payouts, attrs)
+    assert merged.count() == full.count()
+    assert merged.exceptAll(full).count() == 0
+    users = dimensions.merge_user_dimension(dimensions.derive_users(old_in, old_out), new_in, new_out)
+    all_users = dimensions.derive_users(payins, payouts)
+    assert users.count() == all_users.count() and users.exceptAll(all_users).count() == 0
