@@ -157,3 +157,79 @@ def exact_median(
         F.when(a.isNotNull() & b.isNotNull(), (a + b) / F.lit(2.0)).otherwise(F.coalesce(a, b))
     )
     return res.select(key, rows_col, med.alias(out))
+
+
+def trailing_count_blocked(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "transaction_time",
+    seconds: int = 3600,
+    out: str = "tx_last_hour",
+    block_seconds: int = 300,
+) -> DataFrame:
+    """Same result as :func:`trailing_count`, with smaller units of work.
+
+    The count for a row at time t is C(t) - C'(t - seconds), where C(x)
+    counts the key's rows at or before x and C'(x) those strictly before x.
+    Both come from one running count over the key's distinct times (with
+    their multiplicities) and one probe per time, shifted back by
+    ``seconds``. The running count is split into fixed blocks of
+    ``block_seconds`` per key: each (key, block) is counted on its own and a
+    per-key running total over blocks supplies what earlier blocks hold. A
+    key that holds a third of all rows is therefore spread over all its
+    blocks, and no row is copied. Every split is computed from the data
+    itself (no sampling), so recomputing a lost part gives the same answer.
+    """
+    t = _micros(ts)
+    width = block_seconds * 1_000_000
+    points = df.withColumn("_t", t).groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_c"))
+    # At equal times a probe sorts before the rows it must not count.
+    rows = points.select(*keys, "_t", F.col("_t").alias("_origin"), "_c", F.lit(1).alias("_flag"))
+    probes = points.select(
+        *keys,
+        (F.col("_t") - F.lit(seconds * 1_000_000)).alias("_t"),
+        F.col("_t").alias("_origin"),
+        F.lit(0).cast("long").alias("_c"),
+        F.lit(0).alias("_flag"),
+    )
+    both = rows.unionByName(probes).withColumn("_block", F.floor(F.col("_t") / F.lit(width)))
+    within = Window.partitionBy(*keys, "_block").orderBy("_t", "_flag").rowsBetween(Window.unboundedPreceding, 0)
+    local = both.withColumn("_local", F.sum("_c").over(within))
+    totals = both.groupBy(*keys, "_block").agg(F.sum("_c").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+    cum = null_safe_join(local, offsets, [*keys, "_block"]).withColumn("_cum", F.col("_local") + F.col("_offset"))
+    upto = cum.where(F.col("_flag") == 1).select(*keys, "_origin", F.col("_cum").alias("_upto"))
+    below = cum.where(F.col("_flag") == 0).select(*keys, "_origin", F.col("_cum").alias("_below"))
+    counts = null_safe_join(upto, below, [*keys, "_origin"]).select(
+        *keys, F.col("_origin").alias("_t"), (F.col("_upto") - F.col("_below")).alias(out)
+    )
+    return null_safe_join(df.withColumn("_t", t), counts, [*keys, "_t"]).drop("_t")
+
+
+# Largest (key, hour) group the hour-bucket count may hold in one task;
+# above it, the block-split count is used.
+SLIDING_GROUP_MAX_ROWS = 5_000_000
+
+
+def sliding_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "transaction_time",
+    seconds: int = 3600,
+    out: str = "tx_last_hour",
+    max_group_rows: int = SLIDING_GROUP_MAX_ROWS,
+) -> DataFrame:
+    """Rows of the same keys in [t - seconds, t], choosing the method by data.
+
+    One grouped count (partially aggregated, a single number returned)
+    finds the largest (key, window-sized bucket) group. Up to
+    ``max_group_rows`` the cheaper :func:`trailing_count` is used; beyond
+    it, :func:`trailing_count_blocked`, which splits hot keys into small
+    time blocks without copying rows.
+    """
+    bucket = F.floor(_micros(ts) / F.lit(seconds * 1_000_000))
+    biggest = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if biggest is not None and biggest > max_group_rows:
+        return trailing_count_blocked(df, keys, ts, seconds, out)
+    return trailing_count(df, keys, ts, seconds, out)

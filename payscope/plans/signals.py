@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payscope.functions.flags import amount_pattern, time_flag_columns
 from payscope.functions.rules import is_success
 from payscope.operators.calendar import in_business_days
-from payscope.operators.sequences import gap_to_previous, null_safe_join, trailing_count
+from payscope.operators.sequences import gap_to_previous, null_safe_join, sliding_count
 
 
 def time_flags(tx: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def trailing_velocity(tx: DataFrame) -> DataFrame:
     ok = tx.where(is_success("broad")).select(
         "transaction_id", "transaction_type", "user_id", "transaction_date", "transaction_time"
     )
-    counted = trailing_count(ok, ["user_id", "transaction_date", "transaction_type"])
+    counted = sliding_count(ok, ["user_id", "transaction_date", "transaction_type"])
     return counted.select("transaction_id", "transaction_type", "user_id", "transaction_time", "tx_last_hour")
 
 

@@ -139,3 +139,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         for a, b in zip(few[n], many[n]):
             for x, y in zip(a, b):
                 assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (n, a, b)
+
+
+def test_block_split_sliding_count_equals_hour_buckets(spark):
+    from payscope.operators.sequences import sliding_count, trailing_count, trailing_count_blocked
+
+    random.seed(5)
+    base = dt.datetime(2025, 1, 1)
+    users = ["hot"] * 10 + [None] * 3 + [f"u{k}" for k in range(30)]
+    rows = [(i, random.choice(users), base + dt.timedelta(seconds=random.randint(0, 86400 * 2))) for i in range(6000)]
+    rows += [(6000 + i, "hot", base) for i in range(5)]  # repeated instants
+    df = spark.createDataFrame(rows, "id long, user_id string, transaction_time timestamp_ntz")
+    want = {r.id: r.tx_last_hour for r in trailing_count(df, ["user_id"]).collect()}
+    got = {r.id: r.tx_last_hour for r in trailing_count_blocked(df, ["user_id"], block_seconds=600).collect()}
+    assert got == want
+    forced = {r.id: r.tx_last_hour for r in sliding_count(df, ["user_id"], max_group_rows=0).collect()}
+    assert forced == want
