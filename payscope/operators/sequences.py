@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from payscope.functions.rules import ntz_literal
 
-HOUR_MICROS = 3_600_000_000
 
 
 def ntz_micros(ts: str | Column) -> Column:
@@ -68,17 +67,19 @@ def gap_to_previous(
     order: Sequence[str],
     ts: str = "transaction_time",
     out: str = "minutes_since_prev",
+    block_seconds: int = 300,
 ) -> DataFrame:
     """Whole minutes (truncated) since the previous row of the same keys.
 
     Rows are ordered by ``order`` (ties broken by the later columns). The
-    previous row is found inside the row's hour bucket; the first row of a
-    bucket takes the last row of the nearest earlier non-empty bucket, found
-    on a one-row-per-bucket summary. NULL for the first row of the keys.
+    previous row is found inside the row's time block (``block_seconds``
+    wide); the first row of a block takes the last row of the nearest earlier
+    non-empty block, found on a one-row-per-block summary. NULL for the first
+    row of the keys. No row is copied, so small blocks cost nothing extra.
     """
     ordered = [F.col(c) for c in order]
     t = _micros(ts)
-    base = df.withColumns({"_t": t, "_bucket": F.floor(t / F.lit(HOUR_MICROS))})
+    base = df.withColumns({"_t": t, "_bucket": F.floor(t / F.lit(block_seconds * 1_000_000))})
     w = Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
     base = base.withColumn("_prev", F.lag("_t").over(w))
     last_of_bucket = (
