@@ -1,7 +1,7 @@
 """Run one report as a batch job.
 
-    spark-submit --py-files payscope.zip -m payscope merchant_watchlist \\
-        --folder s3://bucket/tables --out s3://bucket/reports/merchant_watchlist --as-of 2025-11-30
+    spark-submit --py-files payscope.zip payscope/__main__.py merchant_watchlist \\
+        --folder /data/tables --out /data/reports/merchant_watchlist --as-of 2025-11-30
 
 Without ``--out`` the first rows are printed. Report names are the public
 functions of :mod:`payscope.plans.jobs`; ``--list`` prints them.
