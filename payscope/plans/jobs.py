@@ -278,27 +278,27 @@ def merchant_tenure(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 # ---------------------------------------------------------------- merchant investigation
 
 
-def _investigation(spark, folder, as_of, merchants=None, days: int = merchant_review.LOOKBACK_DAYS):
+def _investigation(spark, folder, as_of, merchants=None, days: int = merchant_review.LOOKBACK_DAYS, collation=None):
     day = as_date(as_of)
     t = _tables(spark, folder)
     tx = _tx(t, _days_before(day, days), day, with_names=False)
-    return t, merchant_review.scope_merchants(tx, merchants), day
+    return t, merchant_review.scope_merchants(tx, merchants, collation), day
 
 
-def merchant_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
-    _, tx, day = _investigation(spark, folder, as_of, merchants)
+def merchant_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, collation=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
     return merchant_review.merchant_daily_trends(merchant_review.merchant_day_base(tx, day), day)
 
 
-def _merchant_dim(t: PaymentTables, merchants=None) -> DataFrame:
+def _merchant_dim(t: PaymentTables, merchants=None, collation=None) -> DataFrame:
     dim = _merchants(t)
-    return merchant_review.scope_merchants(dim, merchants)
+    return merchant_review.scope_merchants(dim, merchants, collation)
 
 
-def merchant_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
-    t, tx, day = _investigation(spark, folder, as_of, merchants)
+def merchant_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, collation=None) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
     base = merchant_review.merchant_day_base(tx, day)
-    return merchant_review.merchant_profile(_merchant_dim(t, merchants), base, day)
+    return merchant_review.merchant_profile(_merchant_dim(t, merchants, collation), base, day)
 
 
 def portfolio_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -307,8 +307,8 @@ def portfolio_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return merchant_review.portfolio_profiles(_merchant_dim(t), base, day)
 
 
-def merchant_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, top: int = 20) -> DataFrame:
-    t, tx, day = _investigation(spark, folder, as_of, merchants)
+def merchant_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, top: int = 20, collation=None) -> DataFrame:
+    t, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
     pairs = merchant_review.merchant_user_pairs(tx, day)
     users = _users(t)
     return merchant_review.top_users(pairs, users, day, top, with_tier=True)
@@ -321,8 +321,8 @@ def portfolio_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, t
     return merchant_review.top_users(pairs, users, day, top, with_tier=False)
 
 
-def merchant_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
-    _, tx, day = _investigation(spark, folder, as_of, merchants)
+def merchant_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, collation=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
     return merchant_review.merchant_monthly_trends(tx, day)
 
 
@@ -336,8 +336,8 @@ def portfolio_daily_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     return merchant_review.portfolio_daily_trends(tx, day)
 
 
-def merchant_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None) -> DataFrame:
-    _, tx, day = _investigation(spark, folder, as_of, merchants)
+def merchant_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, collation=None) -> DataFrame:
+    _, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
     base = merchant_review.merchant_day_base(tx, day)
     return merchant_review.merchant_risk_assessment(base, tx, day)
 
@@ -351,41 +351,41 @@ def portfolio_risk_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 # ---------------------------------------------------------------- user investigation
 
 
-def _user_window(spark, folder, as_of, users=None, days: int = user_review.LOOKBACK_DAYS):
+def _user_window(spark, folder, as_of, users=None, days: int = user_review.LOOKBACK_DAYS, collation=None):
     day = as_date(as_of)
     t = _tables(spark, folder)
     tx = _tx(t, _days_before(day, days), day, with_names=False)
-    return t, user_review.scope_users(tx, users), day
+    return t, user_review.scope_users(tx, users, collation), day
 
 
-def user_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
-    t, tx, day = _user_window(spark, folder, as_of, users)
-    dim = user_review.scope_users(_users(t), users)
+def user_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, collation=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users, collation=collation)
+    dim = user_review.scope_users(_users(t), users, collation)
     return user_review.user_profile(dim, tx, day)
 
 
-def user_daily_activity(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
-    _, tx, day = _user_window(spark, folder, as_of, users, days=user_review.RECENT_DAYS)
+def user_daily_activity(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, collation=None) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users, days=user_review.RECENT_DAYS, collation=collation)
     return user_review.user_daily_activity(tx, day)
 
 
-def user_merchant_concentration(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, top: int = 10) -> DataFrame:
-    _, tx, day = _user_window(spark, folder, as_of, users)
+def user_merchant_concentration(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, top: int = 10, collation=None) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users, collation=collation)
     return user_review.user_merchant_concentration(tx, day, top)
 
 
-def user_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
-    _, tx, day = _user_window(spark, folder, as_of, users)
+def user_monthly_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, collation=None) -> DataFrame:
+    _, tx, day = _user_window(spark, folder, as_of, users, collation=collation)
     return user_review.user_monthly_trends(tx, day)
 
 
-def user_flagged_transactions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
-    t, tx, day = _user_window(spark, folder, as_of, users)
+def user_flagged_transactions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, collation=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users, collation=collation)
     return user_review.user_flagged_transactions(tx, _merchant_dim(t), day)
 
 
-def user_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None) -> DataFrame:
-    t, tx, day = _user_window(spark, folder, as_of, users)
+def user_risk_assessment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, users=None, collation=None) -> DataFrame:
+    t, tx, day = _user_window(spark, folder, as_of, users, collation=collation)
     return user_review.user_risk_assessment(tx, _merchant_dim(t), day)
 
 

@@ -42,9 +42,12 @@ def publish_datasets(
     datasets: dict[str, Callable[[], DataFrame]],
     target: str,
     generated_at: dt.datetime,
+    register_views: bool = True,
 ) -> DataFrame:
     """Write each dataset (built lazily by its callable) to a new version and
-    publish the version; returns one row per dataset written."""
+    publish the version; returns one row per dataset written. With
+    ``register_views`` each published table is also a temporary view of the
+    session under its dataset name, for SQL clients of the same session."""
     version = generated_at.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = target.rstrip("/")
     written = []
@@ -57,6 +60,9 @@ def publish_datasets(
         written.append((name, version, path, rows, generated_at))
     manifest = {"version": version, "generated_at": generated_at.isoformat(), "datasets": {n: p for n, _, p, _, _ in written}}
     _write_text_atomically(spark, f"{root}/_published/{version}.json", json.dumps(manifest))
+    if register_views:
+        for name, _, path, _, _ in written:
+            spark.read.parquet(path).createOrReplaceTempView(name)
     return spark.createDataFrame(written, PUBLISH_SCHEMA)
 
 

@@ -46,3 +46,22 @@ def test_review_levels_follow_tests(spark, sf001):
             assert r.overall_risk == "HIGH"
         else:
             assert r.overall_risk in ("MEDIUM", "LOW")
+
+
+def test_collated_scope_ignores_case_and_accents(spark):
+    from payscope.plans.merchant_review import scope_entities
+
+    # Made-up ids for the test.
+    df = spark.createDataFrame([("Música-01",), ("MUSICA-01",), ("other",)], "merchant_id string")
+    exact = scope_entities(df, "merchant_id", ["musica-01"])
+    loose = scope_entities(df, "merchant_id", ["musica-01"], collation="UNICODE_CI_AI")
+    assert exact.count() == 0
+    assert sorted(r.merchant_id for r in loose.collect()) == ["MUSICA-01", "Música-01"]
+
+
+def test_collated_job_scope_matches_exact_ids(spark, sf001):
+    everyone = jobs.merchant_monthly_trends(spark, sf001)
+    some = [r[0] for r in everyone.select("merchant_id").distinct().orderBy("merchant_id").limit(2).collect()]
+    loose = jobs.merchant_monthly_trends(spark, sf001, merchants=[m.lower() for m in some], collation="UNICODE_CI_AI")
+    want = everyone.where(everyone.merchant_id.isin(some))
+    assert loose.count() == want.count() > 0

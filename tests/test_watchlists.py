@@ -52,6 +52,7 @@ def test_publish_round_trip(spark, sf001, tmp_path):
     back = read_published(spark, target, "user_watchlist")
     assert back.count() == counts["user_watchlist"] == jobs.user_watchlist(spark, sf001).count()
     assert "refreshed_at" in back.columns
+    assert spark.table("daily_overview").count() == 1
 
 
 def test_merchant_watchlist_matches_reference_sql(spark, sf001, duck):
