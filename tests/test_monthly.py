@@ -61,3 +61,16 @@ def test_monthly_merchant_reports_match_reference_sql(spark, sf001, duck):
 def test_monthly_channel_reports_match_reference_sql(spark, sf001, duck):
     assert_same(jobs.monthly_channel_trends(spark, sf001), duck, monthly_sql.MONTHLY_CHANNEL_TRENDS_SQL)
     assert_same(jobs.monthly_channel_anomalies(spark, sf001), duck, monthly_sql.MONTHLY_CHANNEL_ANOMALIES_SQL)
+
+
+def test_month_cohort_fallback_gives_the_same_cohort(spark, sf001, monkeypatch):
+    import datetime as dt
+
+    from payscope.plans import monthly
+    from payscope.plans.jobs import _tables, _tx
+
+    tx = _tx(_tables(spark, sf001), dt.date(2025, 5, 1), dt.date(2025, 11, 30))
+    want = sorted(map(tuple, monthly.month_cohort(tx, dt.date(2025, 11, 1)).collect()))
+    monkeypatch.setattr(monthly, "COHORT_BROADCAST_MAX_ROWS", 1)
+    got = sorted(map(tuple, monthly.month_cohort(tx, dt.date(2025, 11, 1)).collect()))
+    assert got == want and len(want) >= 20
