@@ -17,7 +17,9 @@ combinations of tokens as index keys where single tokens are too common:
   number of pairs in proportion to the set.
 
 Sets that are equal are one node. Among the nodes of an index key, each is first
-verified against the smallest one. Members of large groups of near copies
+verified against the smallest one. Profiles (how many shingles of a set fall into
+each of 256 ranges) bound the overlap of a pair from above, so the texts of most
+unlike pairs are never compared. Members of large groups of near copies
 are thereby connected without looking at all their pairs. Then only keys
 whose nodes are not all connected yet are left; of these, every pair from
 different groups is verified too, so no link that would join two groups is
@@ -41,6 +43,7 @@ from payscope.llm.text_blocks import blocks, mix, shingles
 
 COUNT_BITS = 20
 _CHUNK = 1 << 14
+_FULL = np.iinfo(np.uint16).max
 
 
 def lower_ascii(column: pa.Array) -> pa.Array:
@@ -104,6 +107,18 @@ def index_keys(tokens: np.ndarray, counts: np.ndarray, limit: float, t: float) -
     return np.unique(np.concatenate(keys))
 
 
+def profile(tokens: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of 256 ranges."""
+    counts = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.minimum(counts, _FULL).astype(np.uint16).tobytes()
+
+
+def overlap_bound(a: bytes, b: bytes) -> int:
+    """At most so many shingles are in both sets."""
+    least = np.minimum(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16))
+    return int(least.sum()) if least.max() < _FULL else 1 << 62
+
+
 def similar_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -115,8 +130,8 @@ def similar_groups(
     ``size``-word shingles is at least ``threshold`` (above 0.5, to two
     decimals). A text of fewer words has its whole word sequence as its only
     shingle. Null texts and texts without words link with nothing. Rows that
-    share an id come out once each; rows without an id are left out of groups
-    and keep a null component. Other columns are ignored.
+    share an id come out once each and count as one document with several
+    texts; rows without an id are left out of groups and keep a null component. Other columns are ignored.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
@@ -137,6 +152,7 @@ def similar_groups(
                         "id": ids.slice(block.first, len(block)),
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                        "profile": pa.array([profile(s) for s in sets], pa.binary()),
                         "keys": pa.array(
                             [index_keys(s, shared.value, limit, threshold).view(np.int64) if len(s) else None for s in sets],
                             pa.list_(pa.int64()),
@@ -145,13 +161,14 @@ def similar_groups(
                 )
 
     sets = stored(
-        texts.mapInArrow(describe, "id long, n_shingles long, digest binary, keys array<long>"), "shingle-sets"
+        texts.mapInArrow(describe, "id long, n_shingles long, digest binary, profile binary, keys array<long>"), "shingle-sets"
     )
     nodes = sets.filter("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("node"))
     nodes = stored(nodes, "distinct-sets")
     # rows that repeat an id can differ in text: the digest tells which is meant
+    first = sets.join(nodes, "digest").filter("id = node")
     index = stored(
-        sets.join(nodes, ["digest"]).filter("id = node")
+        first
         .select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("n")).distinct(),
         "index",
     )
@@ -160,7 +177,8 @@ def similar_groups(
     heads = heads.filter("head < last").drop("last")
     stars = index.join(heads, "key").filter(F.col("head") < F.col("node")).filter(fits)
     tried = stored(stars.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = stored(verified(tried, texts, size, percent), "links")
+    profiles = first.select("node", "profile").distinct()
+    links = stored(verified(tried, profiles, texts, size, percent), "links")
     groups = connected_components(links)
 
     # keys whose nodes are still in different groups
@@ -176,7 +194,7 @@ def similar_groups(
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = stored(verified(stored(rest, "pairs"), texts, size, percent), "links")
+    more = stored(verified(rest, profiles, texts, size, percent), "links")
     groups = connected_components(links.unionAll(more))
 
     by_set = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -186,8 +204,24 @@ def similar_groups(
     )
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are as similar as asked."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch["profile_a"].to_pylist(), batch["profile_b"].to_pylist()):
+                both = overlap_bound(x, y)
+                total = int(np.frombuffer(x, np.uint16).sum(dtype=np.int64) + np.frombuffer(y, np.uint16).sum(dtype=np.int64))
+                keep.append((100 + percent) * both >= percent * total)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one = profiles.select(F.col("node").alias("a"), F.col("profile").alias("profile_a"))
+    two = profiles.select(F.col("node").alias("b"), F.col("profile").alias("profile_b"))
+    pairs = pairs.join(one, "a").join(two, "b").select("a", "b", "profile_a", "profile_b")
+    pairs = stored(pairs.mapInArrow(possible, "a long, b long").distinct(), "possible-pairs")
+    ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
+    texts = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
