@@ -5,7 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.llm import exact_copies, language, line_quality, repeated_passages, shard_permutation, similar_texts
+from payscope.llm import (
+    exact_copies,
+    language,
+    line_quality,
+    main_text,
+    repeated_passages,
+    sequence_packing,
+    shard_permutation,
+    similar_texts,
+    source_mixing,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +50,18 @@ def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle."""
     return shard_permutation.shard_report(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus mixed to its target weights, one row per document and epoch."""
+    return source_mixing.corpus_mix_report(_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    return sequence_packing.packing_report(_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text_report(_table(spark, folder, "pages"))

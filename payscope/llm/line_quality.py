@@ -32,7 +32,7 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "released under the", "cookie policy", "we use cookies",
     "accept cookies", "privacy policy", "terms of use", "terms of service", "terms and conditions",
     "subscribe to our", "sign up for our", "enable javascript", "skip to content", "back to top",
-)
+)
 _SYMBOLS = np.isin(np.arange(256), list(b"[#*$%&|<>]"[1:-1]))
 _MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _SEPARATORS = np.isin(np.arange(256), list(b"|<>~"))

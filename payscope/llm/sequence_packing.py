@@ -47,13 +47,15 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        # half the bytes to store and shuffle, where ids allow it
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [np.array(e.ids, dtype=self.type).tobytes() for e in found]
 
     def ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        """The ids of a text as little-endian unsigned numbers of ``type``."""
         if "  " in text or any(s in text for s in self.special):
             return self._encode([text])[0]
         first, *rest = text.split(" ")
@@ -182,12 +184,12 @@ def pack(
         words = WordTokenizer(path)
         for batch in batches:
             out: list[tuple] = []
-            size = 0
+            size, width = 0, words.type.itemsize
             for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = words.ids(text or "") + END.to_bytes(4, "little")
-                n = len(ids) // 4
+                ids = words.ids(text or "") + END.to_bytes(width, "little")
+                n = len(ids) // width
                 for start in range(0, n, length):
-                    out.append((doc, start, min(length, n - start), ids[4 * start : 4 * (start + length)], n))
+                    out.append((doc, start, min(length, n - start), ids[width * start : width * (start + length)], n))
                 size += len(ids)
                 if size > 8 << 20:
                     yield _pieces(out)
@@ -248,20 +250,22 @@ def pack(
     )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut the pieces that cross the end of their sequence."""
+        """Cut the pieces that cross the end of their sequence, and give the ids
+        their full width."""
         for batch in batches:
-            ends = batch["offset"].to_numpy() + batch["length"].to_numpy()
-            fits = pa.array(ends <= length)
-            yield batch.filter(fits)
-            rows = batch.filter(pa.array(ends > length)).to_pylist()
             out = []
-            for r in rows:
+            for r in batch.to_pylist():
+                ids = np.frombuffer(r["ids"], f"<u{len(r['ids']) // r['length']}").astype("<u4").tobytes()
                 room = length - r["offset"]
-                out.append(r | {"length": room, "ids": r["ids"][: 4 * room]})
-                out.append(
-                    r | {"start": r["start"] + room, "length": r["length"] - room, "ids": r["ids"][4 * room :],
-                         "sequence_id": r["sequence_id"] + 1, "offset": 0}
-                )
+                out.append(r | {"length": min(room, r["length"]), "ids": ids[: 4 * room]})
+                if r["length"] > room:
+                    out.append(
+                        r | {"start": r["start"] + room, "length": r["length"] - room, "ids": ids[4 * room :],
+                             "sequence_id": r["sequence_id"] + 1, "offset": 0}
+                    )
+                if len(out) >= 2000:
+                    yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
+                    out = []
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
 

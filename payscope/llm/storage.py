@@ -27,5 +27,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost, and rows keep what non-repeatable expressions gave them."""
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

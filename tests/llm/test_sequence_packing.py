@@ -25,7 +25,7 @@ def test_words_give_the_ids_of_whole_texts():
     plain, words = Tokenizer.from_file(FILE), WordTokenizer(FILE)
     for _, text, *_ in sample():
         want = plain.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(words.ids(text or ""), "<u4").tolist() == want
+        assert np.frombuffer(words.ids(text or ""), words.type).tolist() == want
 
 
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark):
