@@ -194,8 +194,24 @@ def similar_groups(
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = stored(verified(rest, profiles, texts, size, percent), "links")
-    groups = connected_components(links.unionAll(more))
+    more = verified(rest, profiles, texts, size, percent)
+    # only groups are joined now, so their names stand for their members
+    name = lambda side: F.coalesce(F.col(f"{side}.component"), F.col(f"more.{'a' if side == 'x' else 'b'}"))
+    joined = (
+        more.alias("more")
+        .join(groups.alias("x"), F.col("more.a") == F.col("x.node"), "left")
+        .join(groups.alias("y"), F.col("more.b") == F.col("y.node"), "left")
+        .select(name("x").alias("a"), name("y").alias("b"))
+    )
+    joined = stored(joined, "joined-groups")
+    if joined.limit(1).count():
+        merged = connected_components(joined).withColumnRenamed("component", "merged")
+        alone = merged.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
+        groups = (
+            groups.unionAll(alone)
+            .join(merged.select(F.col("node").alias("component"), "merged"), "component", "left")
+            .select("node", F.coalesce("merged", "component").alias("component"))
+        )
 
     by_set = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     whole = sets.select("id", "n_shingles", "digest").join(by_set, "digest", "left")
