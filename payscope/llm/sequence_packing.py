@@ -18,7 +18,9 @@ The histogram and the plan have a size given by the sequence length alone.
 
 from __future__ import annotations
 
+import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,40 +35,46 @@ END = 1
 CACHED_WORDS = 400_000
 
 
+# how the byte-level vocabulary splits text into words
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
+
+
 class WordTokenizer:
     """Token ids of whole texts, remembering those of single words.
 
-    The byte-level split never joins what stands before a space with the space,
-    so words with their leading space are encoded by themselves. Texts with
-    two spaces in a row or a special token are encoded whole.
+    ``path`` is a file of byte-level merge ranks. The split never joins what
+    stands before a space with the space, so words with their leading space are
+    encoded by themselves. Texts with two spaces in a row or the special token
+    are encoded whole.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         self.words: dict[str, bytes] = {}
         # half the bytes to store and shuffle, where ids allow it
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.type).tobytes() for e in found]
+        self.type = np.dtype("<u2" if len(ranks) < 1 << 16 else "<u4")
+        self.code = "H" if self.type.itemsize == 2 else "I"
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned numbers of ``type``."""
-        if "  " in text or any(s in text for s in self.special):
-            return self._encode([text])[0]
+        if "  " in text or SPECIAL in text:
+            return np.array(self.tokenizer.encode(text, allowed_special="all"), dtype=self.type).tobytes()
         first, *rest = text.split(" ")
-        known = self.words
-        new = list({w for w in rest if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+        known, encode, code = self.words, self.tokenizer.encode_ordinary, self.code
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list(set(rest))
-        if new:
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        return self._encode([first])[0] + b"".join([known[w] for w in rest])
+        out = [array(code, encode(first)).tobytes()]
+        for word in rest:
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = array(code, encode(" " + word)).tobytes()
+            out.append(ids)
+        return b"".join(out)
 
 
 def combinations(length: int, histogram: np.ndarray) -> np.ndarray:
@@ -175,10 +183,10 @@ def pack(
 
     A document's ids are those of its text and an end id; null counts as empty.
     Every id lies in one piece and no sequence is longer than ``length``.
-    Repeated rows are packed each for itself. ``tokenizer`` is a tokenizer file;
-    by default byte_bpe_50k.json in the folder TOKENIZER_DIR names.
+    Repeated rows are packed each for itself. ``tokenizer`` is a rank file;
+    by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(path)

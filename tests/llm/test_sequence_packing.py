@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from payscope.llm.sequence_packing import WordTokenizer, pack, packing_report, repeats
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+PLAIN = FILE.replace(".tiktoken", ".json")
 SCHEMA = "doc_id long, text string, length string, id string"
 
 
@@ -22,7 +23,7 @@ def sample():
 
 
 def test_words_give_the_ids_of_whole_texts():
-    plain, words = Tokenizer.from_file(FILE), WordTokenizer(FILE)
+    plain, words = Tokenizer.from_file(PLAIN), WordTokenizer(FILE)
     for _, text, *_ in sample():
         want = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(words.ids(text or ""), words.type).tolist() == want
@@ -30,7 +31,7 @@ def test_words_give_the_ids_of_whole_texts():
 
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark):
     rows = sample()
-    plain = Tokenizer.from_file(FILE)
+    plain = Tokenizer.from_file(PLAIN)
     got = pack(spark.createDataFrame(rows, SCHEMA), FILE, length=256).collect()
     by_doc, by_sequence = {}, {}
     for r in got:
