@@ -108,7 +108,7 @@ dist AS (
 per_channel AS (
     SELECT merchant_id, max(CASE WHEN idx > 60 THEN 1 ELSE 0 END) AS hc,
            max(CASE WHEN avg_share > 10 THEN 1 ELSE 0 END) AS mc,
-           max(CASE WHEN sd > 15 THEN 1 ELSE 0 END) AS hv, count(*) AS channels
+           max(CASE WHEN sd > 15 THEN 1 ELSE 0 END) AS hv
     FROM dist GROUP BY merchant_id
 ),
 moves AS (
@@ -122,20 +122,20 @@ flags AS (
 ),
 scored AS (
     SELECT f.merchant_rank, f.merchant_id, f.max_daily_share, t.total_volume_usd, p.hc, p.mc, p.hv,
-           CAST(f.flagged * p.channels AS BIGINT) AS anomaly_count,
-           CAST(p.hc * 3 + p.mc * 2 + p.hv * 2 + f.flagged * p.channels AS BIGINT) AS risk_score
+           CAST(f.flagged AS BIGINT) AS anomaly_count,
+           CAST(p.hc * 3 + p.mc * 2 + p.hv * 2 + f.flagged AS BIGINT) AS risk_score
     FROM flags f JOIN per_channel p USING (merchant_id) JOIN totals t USING (merchant_id)
 )
 SELECT s.merchant_rank, s.merchant_id, n.merchant_name,
        CASE WHEN risk_score >= 6 THEN 'HIGH_RISK' WHEN risk_score >= 4 THEN 'MEDIUM_RISK'
             WHEN risk_score >= 2 THEN 'LOW_RISK' ELSE 'NORMAL' END AS risk_level,
        risk_score, anomaly_count, max_daily_share,
-       concat_ws(', ', CASE WHEN hc = 1 THEN 'high concentration' END,
-                       CASE WHEN mc = 1 THEN 'single channel dependence' END,
-                       CASE WHEN hv = 1 THEN 'volatile channel shares' END) AS risk_factors,
-       CASE WHEN risk_score >= 6 THEN 'Review the channel strategy and risk controls now'
-            WHEN risk_score >= 4 THEN 'Monitor more closely and review regularly'
-            WHEN risk_score >= 2 THEN 'Keep normal monitoring' ELSE 'No special risk, normal monitoring' END AS action,
+       concat_ws(', ', CASE WHEN hc = 1 THEN 'a channel with an index above 60' END,
+                       CASE WHEN mc = 1 THEN 'a major channel' END,
+                       CASE WHEN hv = 1 THEN 'a channel share that varies by over 15 points' END) AS risk_factors,
+       CASE WHEN risk_score >= 6 THEN '6 points or more for channel dependence'
+            WHEN risk_score >= 4 THEN '4 or 5 points for channel dependence'
+            WHEN risk_score >= 2 THEN 'Below the limits for a review' ELSE 'No special risk, normal monitoring' END AS action,
        total_volume_usd
 FROM scored s LEFT JOIN names n ON n.merchant_id = s.merchant_id
 """
@@ -199,18 +199,18 @@ SELECT merchant_id, merchant_name, age_months, count_30d, volume_30d,
        CASE WHEN volume_180d IS NULL THEN 0 ELSE volume_180d / (count_180d / 6.0) END AS baseline_volume_usd,
        count_180d / 6.0 AS baseline_count, g AS growth_pct, CAST(risk_score AS BIGINT) AS risk_score, watch_level,
        concat_ws('; ',
-           CASE WHEN top10_user_share > 80 THEN 'users highly concentrated' END,
-           CASE WHEN abs(g) > 50 THEN 'abnormal volume swing' END,
-           CASE WHEN large_count > 10 THEN 'frequent large payments' END,
-           CASE WHEN off_hours_count > count_30d * 0.3 THEN 'off-hours activity' END,
-           CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 'new merchant with large volume' END) AS risk_factors,
+           CASE WHEN top10_user_share > 80 THEN 'top users above 80% of volume' END,
+           CASE WHEN abs(g) > 50 THEN 'volume change above 50%' END,
+           CASE WHEN large_count > 10 THEN 'large payments over the allowed count' END,
+           CASE WHEN off_hours_count > count_30d * 0.3 THEN 'off-hours payments over the allowed share' END,
+           CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 'first seen recently, over 50,000 USD in 30 days' END) AS risk_factors,
        CASE watch_level WHEN 'CRITICAL_RISK' THEN 'CRITICAL' WHEN 'HIGH_RISK' THEN 'HIGH'
             WHEN 'MEDIUM_RISK' THEN 'MEDIUM' WHEN 'LOW_MEDIUM_RISK' THEN 'LOW-MEDIUM' ELSE 'LOW' END AS badge,
-       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'Freeze the account and open an urgent investigation'
-            WHEN 'HIGH_RISK' THEN 'Tighten monitoring, ask for a business explanation and consider limits'
-            WHEN 'MEDIUM_RISK' THEN 'Monitor more often and reassess regularly'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring and watch the indicators'
-            ELSE 'Standard monitoring' END AS action,
+       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'Top score band: review by hand before the next payout'
+            WHEN 'HIGH_RISK' THEN 'Second score band: review this week'
+            WHEN 'MEDIUM_RISK' THEN 'Middle score band: look again next month'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Few points: no action'
+            ELSE 'Lowest score band: no action' END AS action,
        TIMESTAMPTZ '2025-12-01 00:00:00+00' AS generated_at
 FROM levelled
 """

@@ -471,10 +471,10 @@ def channel_anomalies(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top
 
 
 def channel_risk_summary(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20, dedupe_anomalies: bool = False
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, top: int = 20
 ) -> DataFrame:
     base, names = _channel_base(spark, folder, as_of, top)
-    return flat_export.channel_risk_summary(base, names, dedupe_anomalies)
+    return flat_export.channel_risk_summary(base, names)
 
 
 def daily_hash_sample(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, size: int = 10) -> DataFrame:

@@ -215,9 +215,9 @@ def _review_sql(high_cut: int, drop_null_users: bool, with_action: bool) -> str:
     action = (
         """,
        CASE overall_risk
-            WHEN 'HIGH' THEN 'Investigate now: hold suspicious payments, verify the business with the merchant, run on-site due diligence and consider risk controls'
-            WHEN 'MEDIUM' THEN 'Monitor more closely: ask the merchant to explain its business, review its users and reassess regularly'
-            ELSE 'Keep regular monitoring and periodic review' END AS action"""
+            WHEN 'HIGH' THEN 'At least one review axis is high: open a case'
+            WHEN 'MEDIUM' THEN 'A review axis is raised: check it with the next report'
+            ELSE 'All review axes are low' END AS action"""
         if with_action
         else ""
     )

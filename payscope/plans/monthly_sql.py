@@ -117,10 +117,10 @@ MONTHLY_TOP_MERCHANTS_SQL = (
 SELECT volume_rank, count_rank, merchant_id, merchant_name, industry, risk_level, current_volume_usd,
        current_count, avg_volume_usd, avg_count, g AS growth_pct, volume_cv, age_months, stability,
        growth_pattern, monthly_risk_level,
-       CASE monthly_risk_level WHEN 'CRITICAL_RISK' THEN 'Needs immediate attention and a deep investigation'
-            WHEN 'HIGH_RISK' THEN 'Needs closer monitoring and an investigation'
-            WHEN 'MEDIUM_RISK' THEN 'Watch closely and review regularly'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring' ELSE 'Normal business performance' END AS note
+       CASE monthly_risk_level WHEN 'CRITICAL_RISK' THEN 'Growth and stability both in the worst class'
+            WHEN 'HIGH_RISK' THEN 'Growth or stability far outside the usual range'
+            WHEN 'MEDIUM_RISK' THEN 'Growth or stability outside the usual range'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Below the limits for a review' ELSE 'Growth and stability in the usual range' END AS note
 FROM labelled
 """
 )
@@ -130,14 +130,14 @@ VOLATILE_MERCHANTS_SQL = (
     + """
 SELECT merchant_id, merchant_name, industry, risk_level, volume_cv, count_cv, growth_volatility, stability,
        avg_volume_usd, age_months, growth_months, decline_months,
-       CASE WHEN volume_cv > 100 THEN 'Extreme volatility, very unstable business'
-            WHEN volume_cv > 80 THEN 'High volatility, unstable business'
-            WHEN volume_cv > 60 THEN 'Elevated volatility, needs attention'
-            WHEN volume_cv > 40 THEN 'Moderate volatility, worth noting'
-            WHEN volume_cv > 20 THEN 'Low volatility, fairly stable' ELSE 'Very low volatility, very stable' END AS stability_note,
-       CASE WHEN volume_cv > 80 THEN 'Analyse the causes, check seasonality, assess risk management, consider limits and monitor more often'
-            WHEN volume_cv > 60 THEN 'Review performance regularly, understand the swings and keep close watch'
-            ELSE 'Keep normal monitoring and periodic review' END AS action
+       CASE WHEN volume_cv > 100 THEN 'Monthly volume varies by more than its mean'
+            WHEN volume_cv > 80 THEN 'Monthly volume varies by over 80% of its mean'
+            WHEN volume_cv > 60 THEN 'Monthly volume varies by over 60% of its mean'
+            WHEN volume_cv > 40 THEN 'Monthly volume varies by over 40% of its mean'
+            WHEN volume_cv > 20 THEN 'Monthly volume varies by over 20% of its mean' ELSE 'Monthly volume varies by 20% of its mean at most' END AS stability_note,
+       CASE WHEN volume_cv > 80 THEN 'Compare with the same months of last year'
+            WHEN volume_cv > 60 THEN 'Compare with the next two months'
+            ELSE 'No follow-up for this variation' END AS action
 FROM labelled WHERE volume_cv > 60
 """
 )
@@ -147,16 +147,16 @@ ABNORMAL_MERCHANT_GROWTH_SQL = (
     + """
 SELECT merchant_id, merchant_name, industry, risk_level, current_volume_usd, avg_volume_usd, g AS growth_pct,
        volume_cv, age_months, growth_months, decline_months, growth_pattern, monthly_risk_level,
-       CASE growth_pattern WHEN 'EXPLOSIVE_GROWTH_HIGH_RISK' THEN 'Explosive growth, highly suspicious'
-            WHEN 'RAPID_GROWTH_MEDIUM_RISK' THEN 'Rapid growth, needs attention'
-            WHEN 'SHARP_DECLINE' THEN 'Sharp decline, abnormal business'
-            WHEN 'STEADY_GROWTH_LOW_RISK' THEN 'Steady growth, normal business'
+       CASE growth_pattern WHEN 'EXPLOSIVE_GROWTH_HIGH_RISK' THEN 'Growth in the highest class'
+            WHEN 'RAPID_GROWTH_MEDIUM_RISK' THEN 'Growth in the second class'
+            WHEN 'SHARP_DECLINE' THEN 'Volume fell below the decline limit'
+            WHEN 'STEADY_GROWTH_LOW_RISK' THEN 'Growth within the steady range'
             ELSE 'Normal variation, no special attention' END AS pattern_note,
        CASE WHEN growth_pattern IN ('EXPLOSIVE_GROWTH_HIGH_RISK', 'RAPID_GROWTH_MEDIUM_RISK')
-            THEN 'Contact the merchant about the growth, request supporting evidence, check that user growth matches and look for unusual patterns'
+            THEN 'Compare volume growth with the growth of paying users'
             WHEN growth_pattern = 'SHARP_DECLINE'
-            THEN 'Find the cause of the decline, check for compliance issues, assess going concern and consider risk controls'
-            ELSE 'Keep normal monitoring and review performance periodically' END AS action
+            THEN 'Compare failure reasons and channels with the months before'
+            ELSE 'No follow-up for this growth pattern' END AS action
 FROM labelled
 WHERE growth_pattern NOT IN ('STABLE_BUSINESS', 'NORMAL_VARIATION') OR monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
 """
@@ -177,9 +177,9 @@ SELECT x.merchant_id, d.merchant_name, d.industry, d.risk_level, x.previous_rank
        x.rank_change, x.current_volume_usd, x.current_count,
        CASE WHEN rank_change < -10 THEN 'SHARP_RISE' WHEN rank_change < -5 THEN 'RISE'
             WHEN rank_change > 10 THEN 'SHARP_FALL' WHEN rank_change > 5 THEN 'FALL' ELSE 'LITTLE_CHANGE' END AS change_label,
-       CASE WHEN rank_change < -10 THEN 'Contact the merchant about the change, look for unusual patterns and check user growth'
-            WHEN rank_change > 10 THEN 'Find the cause of the decline, check compliance and assess going concern'
-            ELSE 'Keep normal monitoring and follow the next months' END AS action
+       CASE WHEN rank_change < -10 THEN 'Rose by more than 10 places: compare users with the month before'
+            WHEN rank_change > 10 THEN 'Fell by more than 10 places: compare failures with the month before'
+            ELSE 'Moved by 10 places or less' END AS action
 FROM changes x LEFT JOIN dim d USING (merchant_id)
 WHERE x.rank_change IS NOT NULL AND abs(x.rank_change) >= 5
 """
@@ -244,9 +244,9 @@ SELECT r.merchant_id, d.merchant_name, d.industry, d.risk_level, r.volume_rank A
        CASE WHEN g > 100 THEN 'EXPLOSIVE_GROWTH' WHEN g > 50 THEN 'FAST_GROWTH' WHEN g > 20 THEN 'STEADY_GROWTH'
             WHEN g >= -20 THEN 'FLAT' WHEN g > -50 THEN 'FALLING' ELSE 'PLUNGING' END AS growth_label,
        g AS growth_pct, d AS share_change, ma3_volume_usd, ma3_share, anomaly_flag, channel_risk_level,
-       CASE channel_risk_level WHEN 'CRITICAL_RISK' THEN 'Needs immediate attention'
+       CASE channel_risk_level WHEN 'CRITICAL_RISK' THEN 'Flags in the worst class'
             WHEN 'HIGH_RISK' THEN 'Needs closer monitoring' WHEN 'MEDIUM_RISK' THEN 'Watch closely'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring' ELSE 'Within normal range' END AS note
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Below the limits for a review' ELSE 'Within normal range' END AS note
 FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
 """
 )
@@ -268,7 +268,7 @@ SELECT r.merchant_id, d.merchant_name, d.industry, r.channel, strftime(r.m, '%Y-
             WHEN anomaly_flag IN ('SHARE_SHIFT_ANOMALY', 'HIGH_CONCENTRATION')
             THEN 'Review the merchant''s channel mix and its dependence on one channel'
             WHEN anomaly_flag = 'SHARP_DECLINE' THEN 'Find out why the channel stopped and whether payments moved elsewhere'
-            ELSE 'Keep normal monitoring' END AS action
+            ELSE 'Below the limits for a review' END AS action
 FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
 WHERE anomaly_flag <> 'NORMAL' OR channel_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
 """

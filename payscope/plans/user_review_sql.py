@@ -185,18 +185,18 @@ SELECT user_id, risk_score, 'UNKNOWN_RISK' AS risk_class, CAST(large AS BIGINT)
        CASE WHEN risk_score >= 12 THEN 'CRITICAL_RISK' WHEN risk_score >= 8 THEN 'HIGH_RISK'
             WHEN risk_score >= 4 THEN 'MEDIUM_RISK' WHEN risk_score >= 2 THEN 'LOW_RISK' ELSE 'MINIMAL_RISK' END AS risk_level,
        CASE WHEN risk_score >= 8 THEN concat_ws('; ',
-                CASE WHEN large > 5 THEN 'frequent large payments' END,
-                CASE WHEN sens > 3 THEN 'sensitive amount pattern' END,
-                CASE WHEN top3 > 80 THEN 'high merchant concentration' END,
-                CASE WHEN hr > 2 THEN 'payments with high-risk merchants' END,
-                CASE WHEN off_hours_count > success_count * 0.3 THEN 'unusual off-hours activity' END,
-                CASE WHEN i > o * 3 THEN 'funds accumulating' END)
+                CASE WHEN large > 5 THEN 'large payments over the allowed count' END,
+                CASE WHEN sens > 3 THEN 'more than 3 payments of a sensitive amount' END,
+                CASE WHEN top3 > 80 THEN 'top 3 merchants above 80%' END,
+                CASE WHEN hr > 2 THEN 'more than 2 payments to high-risk merchants' END,
+                CASE WHEN off_hours_count > success_count * 0.3 THEN 'off-hours payments over the usual share' END,
+                CASE WHEN i > o * 3 THEN 'more paid in than out' END)
             ELSE 'within acceptable range' END AS risk_factors,
-       CASE WHEN risk_score >= 12 THEN 'Freeze the account, open an investigation, verify identity and purpose, report the suspicious activity and preserve evidence'
-            WHEN risk_score >= 8 THEN 'Tighten monitoring now, ask for proof of funds, limit large payments and run enhanced due diligence'
-            WHEN risk_score >= 4 THEN 'Monitor more often, refresh customer information and watch for pattern changes'
-            WHEN risk_score >= 2 THEN 'Keep normal monitoring and watch the risk indicators'
-            ELSE 'Standard monitoring with routine reviews' END AS action
+       CASE WHEN risk_score >= 12 THEN '12 points or more: open a case today'
+            WHEN risk_score >= 8 THEN '8 to 11 points: open a case this week'
+            WHEN risk_score >= 4 THEN '4 to 7 points: check with the next report'
+            WHEN risk_score >= 2 THEN '2 or 3 points: no case'
+            ELSE 'Fewer than 2 points: no case' END AS action
 FROM scored
 """
 

@@ -32,11 +32,11 @@ BADGES = {
     "LOW_RISK": "LOW",
 }
 ACTIONS = {
-    "CRITICAL_RISK": "Freeze the account and open an urgent investigation",
-    "HIGH_RISK": "Tighten monitoring, ask for a business explanation and consider limits",
-    "MEDIUM_RISK": "Monitor more often and reassess regularly",
-    "LOW_MEDIUM_RISK": "Keep normal monitoring and watch the indicators",
-    "LOW_RISK": "Standard monitoring",
+    "CRITICAL_RISK": "Top score band: review by hand before the next payout",
+    "HIGH_RISK": "Second score band: review this week",
+    "MEDIUM_RISK": "Middle score band: look again next month",
+    "LOW_MEDIUM_RISK": "Few points: no action",
+    "LOW_RISK": "Lowest score band: no action",
 }
 
 
@@ -142,8 +142,8 @@ def score_merchants(features: DataFrame, full: bool, generated_at: dt.datetime)
         ladder([(young & (v30 > 100000), 3), (young & (v30 > 50000), 2), (young, 1)], 0),
     ]
     factors = [
-        F.when(share > 80, F.lit("users highly concentrated")),
-        F.when(growth > 50, F.lit("abnormal volume swing")),
+        F.when(share > 80, F.lit("top users above 80% of volume")),
+        F.when(growth > 50, F.lit("volume change above 50%")),
     ]
     if full:
         risk = F.col("risk_level")
@@ -151,11 +151,11 @@ def score_merchants(features: DataFrame, full: bool, generated_at: dt.datetime)
             points(F.col("imbalance_pct"), ((80, 3), (60, 2), (40, 1))),
             ladder([(risk == "high", 2), (risk == "medium", 1)], 0),
         ]
-        factors.append(F.when(F.col("imbalance_pct") > 80, F.lit("severe pay-in/payout imbalance")))
+        factors.append(F.when(F.col("imbalance_pct") > 80, F.lit("pay-ins and payouts more than 80% apart")))
     factors += [
-        F.when(F.col("large_count") > 10, F.lit("frequent large payments")),
-        F.when(F.col("off_hours_count") > n30 * 0.3, F.lit("off-hours activity")),
-        F.when(young & (v30 > 50000), F.lit("new merchant with large volume")),
+        F.when(F.col("large_count") > 10, F.lit("large payments over the allowed count")),
+        F.when(F.col("off_hours_count") > n30 * 0.3, F.lit("off-hours payments over the allowed share")),
+        F.when(young & (v30 > 50000), F.lit("first seen recently, over 50,000 USD in 30 days")),
     ]
     if full:
         factors.append(
@@ -323,13 +323,13 @@ def score_users(features: DataFrame, generated_at: dt.datetime) -> DataFrame:
         ladder([(young & (v30 > 10000), 3), (young, 1)], 0),
     ]
     factors = [
-        F.when(share > 80, F.lit("merchants highly concentrated")),
-        F.when(growth > 50, F.lit("abnormal volume swing")),
-        F.when(F.col("large_count") > 5, F.lit("frequent large payments")),
-        F.when(F.col("sensitive_count") > 3, F.lit("sensitive amounts")),
-        F.when(off > n30 * 0.2, F.lit("off-hours activity")),
-        F.when(F.col("high_frequency_days") > 3, F.lit("high-frequency days")),
-        F.when(young & (v30 > 5000), F.lit("new user with large volume")),
+        F.when(share > 80, F.lit("top merchants above 80% of volume")),
+        F.when(growth > 50, F.lit("volume change above 50%")),
+        F.when(F.col("large_count") > 5, F.lit("large payments over the allowed count")),
+        F.when(F.col("sensitive_count") > 3, F.lit("more than 3 sensitive amounts")),
+        F.when(off > n30 * 0.2, F.lit("off-hours payments over the allowed share")),
+        F.when(F.col("high_frequency_days") > 3, F.lit("more than 3 high-frequency days")),
+        F.when(young & (v30 > 5000), F.lit("first seen recently, over 5,000 USD in 30 days")),
     ]
     score = parts[0]
     for p in parts[1:]:

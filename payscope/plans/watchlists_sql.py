@@ -7,11 +7,11 @@ _RECENT = "transaction_date >= DATE '2025-10-31'"
 _LEVEL_TEXT = """
        CASE watch_level WHEN 'CRITICAL_RISK' THEN 'CRITICAL' WHEN 'HIGH_RISK' THEN 'HIGH'
             WHEN 'MEDIUM_RISK' THEN 'MEDIUM' WHEN 'LOW_MEDIUM_RISK' THEN 'LOW-MEDIUM' ELSE 'LOW' END AS badge,
-       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'Freeze the account and open an urgent investigation'
-            WHEN 'HIGH_RISK' THEN 'Tighten monitoring, ask for a business explanation and consider limits'
-            WHEN 'MEDIUM_RISK' THEN 'Monitor more often and reassess regularly'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Keep normal monitoring and watch the indicators'
-            ELSE 'Standard monitoring' END AS action,
+       CASE watch_level WHEN 'CRITICAL_RISK' THEN 'Top score band: review by hand before the next payout'
+            WHEN 'HIGH_RISK' THEN 'Second score band: review this week'
+            WHEN 'MEDIUM_RISK' THEN 'Middle score band: look again next month'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Few points: no action'
+            ELSE 'Lowest score band: no action' END AS action,
        TIMESTAMPTZ '2025-12-01 00:00:00+00' AS generated_at"""
 
 
@@ -109,12 +109,12 @@ SELECT merchant_id, merchant_name, industry, risk_level, business_type, register
        CASE WHEN volume_180d IS NULL THEN 0 ELSE volume_180d / (count_180d / 6.0) END AS baseline_volume_usd,
        count_180d / 6.0 AS baseline_count, g AS growth_pct, CAST(risk_score AS BIGINT) AS risk_score, watch_level,
        concat_ws('; ',
-           CASE WHEN top10_user_share > 80 THEN 'users highly concentrated' END,
-           CASE WHEN abs(g) > 50 THEN 'abnormal volume swing' END,
-           CASE WHEN imbalance_pct > 80 THEN 'severe pay-in/payout imbalance' END,
-           CASE WHEN large_count > 10 THEN 'frequent large payments' END,
-           CASE WHEN off_hours_count > count_30d * 0.3 THEN 'off-hours activity' END,
-           CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 'new merchant with large volume' END,
+           CASE WHEN top10_user_share > 80 THEN 'top users above 80% of volume' END,
+           CASE WHEN abs(g) > 50 THEN 'volume change above 50%' END,
+           CASE WHEN imbalance_pct > 80 THEN 'pay-ins and payouts more than 80% apart' END,
+           CASE WHEN large_count > 10 THEN 'large payments over the allowed count' END,
+           CASE WHEN off_hours_count > count_30d * 0.3 THEN 'off-hours payments over the allowed share' END,
+           CASE WHEN age_months < 3 AND coalesce(volume_30d, 0) > 50000 THEN 'first seen recently, over 50,000 USD in 30 days' END,
            CASE WHEN risk_level IN ('high', 'medium') THEN 'prior risk level: ' || risk_level END) AS risk_factors,
        {_LEVEL_TEXT}
 FROM levelled
@@ -176,13 +176,13 @@ SELECT user_id, user_name, email, phone, age_months, count_30d, volume_30d,
        CASE WHEN count_30d <> 0 THEN 100.0 * off_hours_count / count_30d END AS off_hours_ratio,
        high_frequency_days, g AS growth_pct, CAST(risk_score AS BIGINT) AS risk_score, watch_level,
        concat_ws('; ',
-           CASE WHEN top5_merchant_share > 80 THEN 'merchants highly concentrated' END,
-           CASE WHEN abs(g) > 50 THEN 'abnormal volume swing' END,
-           CASE WHEN large_count > 5 THEN 'frequent large payments' END,
-           CASE WHEN sensitive_count > 3 THEN 'sensitive amounts' END,
-           CASE WHEN off_hours_count > count_30d * 0.2 THEN 'off-hours activity' END,
-           CASE WHEN high_frequency_days > 3 THEN 'high-frequency days' END,
-           CASE WHEN age_months < 1 AND coalesce(volume_30d, 0) > 5000 THEN 'new user with large volume' END) AS risk_factors,
+           CASE WHEN top5_merchant_share > 80 THEN 'top merchants above 80% of volume' END,
+           CASE WHEN abs(g) > 50 THEN 'volume change above 50%' END,
+           CASE WHEN large_count > 5 THEN 'large payments over the allowed count' END,
+           CASE WHEN sensitive_count > 3 THEN 'more than 3 sensitive amounts' END,
+           CASE WHEN off_hours_count > count_30d * 0.2 THEN 'off-hours payments over the allowed share' END,
+           CASE WHEN high_frequency_days > 3 THEN 'more than 3 high-frequency days' END,
+           CASE WHEN age_months < 1 AND coalesce(volume_30d, 0) > 5000 THEN 'first seen recently, over 5,000 USD in 30 days' END) AS risk_factors,
        {_LEVEL_TEXT}
 FROM levelled
 """

@@ -37,6 +37,14 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish manifest {path}")
 
 
+def _published(spark: SparkSession, root: str) -> list[str]:
+    """File names of the published versions, oldest first."""
+    fs, folder, _ = _fs(spark, f"{root}/_published")
+    if not fs.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
+
+
 def publish_datasets(
     spark: SparkSession,
     datasets: dict[str, Callable[[], DataFrame]],
@@ -48,8 +56,11 @@ def publish_datasets(
     publish the version; returns one row per dataset written. With
     ``register_views`` each published table is also a temporary view of the
     session under its dataset name, for SQL clients of the same session."""
-    version = generated_at.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = target.rstrip("/")
+    names = _published(spark, root)
+    number = int(names[-1].split("-")[0]) + 1 if names else 1
+    # the rising number, not the time, decides which version is the newest
+    version = f"{number:012d}-{generated_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     written = []
     for name, build in datasets.items():
         path = f"{root}/{name}/v={version}"
@@ -68,8 +79,7 @@ def publish_datasets(
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The newest published version of dataset ``name``."""
-    fs, folder, jvm = _fs(spark, f"{target.rstrip('/')}/_published")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
+    names = _published(spark, target.rstrip("/"))
     if not names:
         raise FileNotFoundError(f"nothing published under {target}")
     newest = f"{target.rstrip('/')}/_published/{names[-1]}"

@@ -54,12 +54,12 @@ def test_audit_summary_scores(spark, sf001):
         assert r.risk_score == want
 
 
-def test_channel_risk_counts_flagged_days(spark, sf001):
-    plain = {r.merchant_id: r for r in jobs.channel_risk_summary(spark, sf001, dedupe_anomalies=True).collect()}
-    paired = {r.merchant_id: r for r in jobs.channel_risk_summary(spark, sf001).collect()}
-    assert plain.keys() == paired.keys() and plain
-    for m, r in plain.items():
-        assert paired[m].anomaly_count >= r.anomaly_count
+def test_channel_risk_counts_each_flagged_day_once(spark, sf001):
+    rows = jobs.channel_anomalies(spark, sf001)
+    column = next(c for c in rows.columns if c.startswith("alert") or c.startswith("anomaly"))
+    flagged = {r.merchant_id: r["count"] for r in rows.where(F.col(column) != "NORMAL").groupBy("merchant_id").count().collect()}
+    for r in jobs.channel_risk_summary(spark, sf001).collect():
+        assert r.anomaly_count == flagged.get(r.merchant_id, 0)
 
 
 def test_channel_risk_and_flat_watchlist_match_reference_sql(spark, sf001, duck):

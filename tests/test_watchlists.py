@@ -1,5 +1,7 @@
+import datetime as dt
+
 from payscope.plans import jobs
-from payscope.sources.publish import read_published
+from payscope.sources.publish import publish_datasets, read_published
 
 
 def _steps(v, steps):
@@ -55,6 +57,13 @@ def test_publish_round_trip(spark, sf001, tmp_path):
     assert spark.table("daily_overview").count() == 1
 
 
+def test_the_last_published_version_wins(spark, tmp_path):
+    target, at = str(tmp_path / "dash"), dt.datetime(2025, 11, 30)
+    for n in range(1, 7):  # all at the same time
+        publish_datasets(spark, {"numbers": lambda: spark.range(n)}, target, at)
+        assert read_published(spark, target, "numbers").count() == n
+
+
 def test_merchant_watchlist_matches_reference_sql(spark, sf001, duck):
     from payscope.plans.watchlists_sql import MERCHANT_WATCHLIST_SQL
     from tests.oracle import assert_same
