@@ -35,11 +35,6 @@ def share_of_total(partition, metric: str | Column, scale: float = 100.0) -> Col
     return ratio(m, total, scale)
 
 
-def top_n(df: DataFrame, partition, metric: str | Column, top: int = 20, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked ``<= top`` by ``metric`` within ``partition``; ties stay."""
-    return df.withColumn(rank_col, rank_within(partition, metric)).where(F.col(rank_col) <= top)
-
-
 def epoch_seconds(day) -> Column:
     """Seconds from 1970-01-01 00:00 UTC to midnight of ``day``."""
     return F.unix_date(F.lit(day)).cast("long") * F.lit(86400)
@@ -52,50 +47,33 @@ def hash_sort_key(key: str | Column, day) -> Column:
     return F.pmod(F.crc32(k.cast("binary")) + epoch_seconds(day), F.lit(1_000_000)).cast("long")
 
 
-def global_ranks(df: DataFrame, metrics: dict[str, str], buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
-    """Descending ranks with ties and gaps over the whole DataFrame (one per
-    ``metric -> output`` pair), without a single-partition window.
+def value_range(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises: a step of its
+    logarithm, about 1.6% wide. It depends on the value alone, so a recomputed
+    row always lands in the same range. NULL for NULL."""
+    v = value.cast("double")
+    step = F.floor(F.log1p(F.abs(v)) * 64).cast("long")
+    return F.when(v < 0, -step).otherwise(step)
+
+
+def value_ranks(df: DataFrame, partition: Sequence[str] | str | None, metric: str, out: str) -> DataFrame:
+    """Descending rank (ties share it, gaps follow, NULLs last) of every
+    distinct value of ``metric`` within ``partition``: one row per value.
 
-    For each metric, rows are cut into value ranges at approximate
-    quantiles, so each range holds about 1/buckets of the rows and equal
-    values share a range. The rank of a row is the number of rows in higher
-    ranges plus its rank inside its own range; both parts are exact, only
-    the balance of the ranges is approximate. NULL metrics rank last, as in
-    a descending sort. The cut points of every metric (at most ``buckets``
-    numbers each) come from one ``approxQuantile`` pass over ``df``, so
-    callers should pass an aggregated (or stored) DataFrame.
+    Rows are first counted per value, so ties cost nothing. The rank is one
+    more than the rows in higher ranges of values plus those above the value
+    in its own range, so no task sorts a whole partition.
     """
-    names = list(metrics)
-    values = {m: F.col(m).cast("double") for m in names}
-    probs = [i / buckets for i in range(1, buckets)]
-    probe = df.select(*[values[m].alias(f"_q{i}") for i, m in enumerate(names)])
-    all_cuts = probe.approxQuantile([f"_q{i}" for i in range(len(names))], probs, accuracy)
-    out = df
-    for metric, cuts in zip(names, all_cuts):
-        value = values[metric]
-        bucket = F.lit(0)
-        for c in sorted(set(cuts)):
-            bucket = bucket + F.when(value > F.lit(c), 1).otherwise(0)
-        # Higher values sit in higher buckets; NULLs go below every bucket.
-        keyed = out.withColumn("_bucket", F.when(value.isNull(), F.lit(-1)).otherwise(bucket))
-        sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-        above = sizes.withColumn(
-            "_above",
-            F.coalesce(
-                F.sum("_size").over(
-                    Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        ).select("_bucket", "_above")
-        local = F.rank().over(Window.partitionBy("_bucket").orderBy(value.desc()))
-        ranked = keyed.withColumn("_local", local).join(F.broadcast(above), "_bucket")
-        out = ranked.withColumn(metrics[metric], (F.col("_above") + F.col("_local")).cast("long")).drop(
-            "_bucket", "_local", "_above"
-        )
-    return out
-
-
-def global_rank(df: DataFrame, metric: str, out: str, buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
-    """:func:`global_ranks` for one metric."""
-    return global_ranks(df, {metric: out}, buckets, accuracy)
+    keys = _cols(partition)
+    lowest = F.lit(-(1 << 40))
+    values = df.groupBy(*keys, metric).agg(F.count(F.lit(1)).alias("_n"))
+    values = values.withColumn("_range", F.coalesce(value_range(F.col(metric)), lowest))
+    higher = Window.partitionBy(*keys).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy(*keys, "_range").agg(F.sum("_n").alias("_all"))
+    ranges = ranges.select(*keys, "_range", F.coalesce(F.sum("_all").over(higher), F.lit(0)).alias("_above"))
+    inside = (
+        Window.partitionBy(*keys, "_range").orderBy(F.col(metric).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = values.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    rank = (F.col("_above") + F.col("_local") + 1).cast("long")
+    return local.join(ranges, [*keys, "_range"]).select(*keys, metric, rank.alias(out))

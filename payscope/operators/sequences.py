@@ -1,8 +1,8 @@
 """Per-entity sequences of payments: sliding counts, gaps and exact medians.
 
-These operators avoid one window partition per (possibly hot) entity: work
-is split by hour bucket or pre-aggregated to distinct values first, so a
-window partition never has to hold all of one entity's payments.
+These operators avoid one window partition per (possibly hot) entity: rows are
+counted per distinct time or value and then split by time bucket or value
+range, so a window partition never has to hold all of one entity's payments.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.rules import ntz_literal
-
+from payscope.operators.ranking import value_range
 
 
 def ntz_micros(ts: str | Column) -> Column:
@@ -43,22 +43,21 @@ def trailing_count(
 ) -> DataFrame:
     """Count of rows with the same keys whose time lies in [t - seconds, t].
 
-    The row itself and rows at the same instant are included. Each row is
-    placed in its time bucket (bucket width = the window) and copied once, as
-    context only, into the next bucket; a range window per (keys, bucket)
-    then sees every row it needs. Work per window partition is bounded by two
-    buckets of one key, and the copy costs one extra row per row.
+    The row itself and rows at the same instant are included. Rows are first
+    counted per distinct time, so a very frequent user costs at most one point
+    per time unit. Each point is placed in its time bucket (bucket width = the
+    window) and copied once, as context only, into the next bucket; a range
+    window per (keys, bucket) then sees every point it needs.
     """
     width = seconds * 1_000_000
-    t = _micros(ts)
-    # One scan: each row is emitted twice, as itself (copy 0) and as context
-    # for the next bucket (copy 1).
-    both = df.withColumns({"_t": t, "_copy": F.explode(F.array(F.lit(0), F.lit(1)))}).withColumns(
-        {"_bucket": F.floor(F.col("_t") / F.lit(width)) + F.col("_copy"), "_target": F.col("_copy") == 0}
+    timed = df.withColumn("_t", _micros(ts))
+    points = timed.groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_n"))
+    both = points.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_bucket", F.floor(F.col("_t") / F.lit(width)) + F.col("_copy")
     )
     w = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(-width, 0)
-    counted = both.withColumn(out, F.count(F.lit(1)).over(w))
-    return counted.where("_target").drop("_t", "_bucket", "_target", "_copy")
+    counted = both.withColumn(out, F.sum("_n").over(w)).where("_copy = 0").select(*keys, "_t", out)
+    return null_safe_join(timed, counted, [*keys, "_t"]).drop("_t")
 
 
 def gap_to_previous(
@@ -97,140 +96,32 @@ def gap_to_previous(
     return joined.withColumn(out, minutes).drop("_t", "_bucket", "_prev", "_carry")
 
 
-def exact_median(
-    df: DataFrame, key: str, value: str, out: str = "median", rows_col: str = "rows", buckets: int = 256
-) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median", rows_col: str = "rows") -> DataFrame:
     """Exact median of ``value`` per ``key`` with NULLs as the lowest positions.
 
     With n rows ordered ascending (NULLs first): n odd gives the value at
     position (n+1)/2; n even the mean of the non-NULL values at n/2 and n/2+1.
 
-    A key's values are cut into ``buckets`` value ranges at its approximate
-    quantiles (a mergeable per-key sketch), and exact counts per range locate
-    the ranges that hold the middle positions. Only those ranges are sorted,
-    so even a key with a third of all rows sorts about 1/buckets of them in
-    one task; the result does not depend on the quality of the cut points.
+    Rows are counted per distinct value, and these per range of values
+    (:func:`payscope.operators.ranking.value_range`). The counts tell which
+    one or two ranges hold the middle; only their values are put in order.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias(rows_col),
-        F.count_if(F.col(value).isNull()).alias("_nulls"),
-        F.percentile_approx(value, probs, 1000).alias("_cuts"),
+    values = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    values = values.withColumn("_range", F.coalesce(value_range(F.col(value)), F.lit(-(1 << 40))))
+    upto = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = values.groupBy(key, "_range").agg(F.sum("_n").alias("_in"))
+    ranges = ranges.withColumns(
+        {"_upto": F.sum("_in").over(upto), rows_col: F.sum("_in").over(Window.partitionBy(key))}
     )
     n = F.col(rows_col)
-    odd = n % 2 == 1
-    stats = stats.withColumns(
-        {
-            "_lo": F.when(odd, (n + 1) / 2).otherwise(n / 2).cast("long") - F.col("_nulls"),
-            "_hi": F.when(odd, (n + 1) / 2).otherwise(n / 2 + 1).cast("long") - F.col("_nulls"),
-        }
-    )
-    v = F.col(value)
-    rows = df.where(v.isNotNull()).select(key, value).join(stats.select(key, "_cuts"), key)
-    rows = rows.withColumn(
-        "_bucket", F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c < v))
-    ).drop("_cuts")
-    sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    sizes = sizes.withColumn("_cum", F.sum("_c").over(upto))
-    located = sizes.join(stats.select(key, "_lo", "_hi"), key)
-
-    def target(pos: str, tag: str) -> DataFrame:
-        inside = (F.col("_cum") - F.col("_c") < F.col(pos)) & (F.col(pos) <= F.col("_cum"))
-        return located.where(inside).select(
-            key, "_bucket", (F.col(pos) - (F.col("_cum") - F.col("_c"))).alias("_local"), F.lit(tag).alias("_which")
-        )
-
-    targets = target("_lo", "lo").unionByName(target("_hi", "hi"))
-    wanted = targets.select(key, "_bucket").distinct()
-    in_range = rows.join(wanted, [key, "_bucket"], "left_semi")
-    ordered = in_range.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(value))
-    )
-    hits = ordered.join(targets, [key, "_bucket", "_local"])
-    picked = hits.groupBy(key).agg(
-        F.max(F.when(F.col("_which") == "lo", v.cast("double"))).alias("_vlo"),
-        F.max(F.when(F.col("_which") == "hi", v.cast("double"))).alias("_vhi"),
-    )
-    res = stats.join(picked, key, "left")
-    a, b = F.col("_vlo"), F.col("_vhi")
-    med = F.when(odd, a).otherwise(
-        F.when(a.isNotNull() & b.isNotNull(), (a + b) / F.lit(2.0)).otherwise(F.coalesce(a, b))
-    )
-    return res.select(key, rows_col, med.alias(out))
-
-
-def trailing_count_blocked(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str = "transaction_time",
-    seconds: int = 3600,
-    out: str = "tx_last_hour",
-    block_seconds: int = 300,
-) -> DataFrame:
-    """Same result as :func:`trailing_count`, with smaller units of work.
-
-    The count for a row at time t is C(t) - C'(t - seconds), where C(x)
-    counts the key's rows at or before x and C'(x) those strictly before x.
-    Both come from one running count over the key's distinct times (with
-    their multiplicities) and one probe per time, shifted back by
-    ``seconds``. The running count is split into fixed blocks of
-    ``block_seconds`` per key: each (key, block) is counted on its own and a
-    per-key running total over blocks supplies what earlier blocks hold. A
-    key that holds a third of all rows is therefore spread over all its
-    blocks, and no row is copied. Every split is computed from the data
-    itself (no sampling), so recomputing a lost part gives the same answer.
-    """
-    t = _micros(ts)
-    width = block_seconds * 1_000_000
-    points = df.withColumn("_t", t).groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_c"))
-    # At equal times a probe sorts before the rows it must not count.
-    rows = points.select(*keys, "_t", F.col("_t").alias("_origin"), "_c", F.lit(1).alias("_flag"))
-    probes = points.select(
-        *keys,
-        (F.col("_t") - F.lit(seconds * 1_000_000)).alias("_t"),
-        F.col("_t").alias("_origin"),
-        F.lit(0).cast("long").alias("_c"),
-        F.lit(0).alias("_flag"),
-    )
-    both = rows.unionByName(probes).withColumn("_block", F.floor(F.col("_t") / F.lit(width)))
-    within = Window.partitionBy(*keys, "_block").orderBy("_t", "_flag").rowsBetween(Window.unboundedPreceding, 0)
-    local = both.withColumn("_local", F.sum("_c").over(within))
-    totals = both.groupBy(*keys, "_block").agg(F.sum("_c").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
-    cum = null_safe_join(local, offsets, [*keys, "_block"]).withColumn("_cum", F.col("_local") + F.col("_offset"))
-    upto = cum.where(F.col("_flag") == 1).select(*keys, "_origin", F.col("_cum").alias("_upto"))
-    below = cum.where(F.col("_flag") == 0).select(*keys, "_origin", F.col("_cum").alias("_below"))
-    counts = null_safe_join(upto, below, [*keys, "_origin"]).select(
-        *keys, F.col("_origin").alias("_t"), (F.col("_upto") - F.col("_below")).alias(out)
-    )
-    return null_safe_join(df.withColumn("_t", t), counts, [*keys, "_t"]).drop("_t")
-
-
-# Largest (key, hour) group the hour-bucket count may hold in one task;
-# above it, the block-split count is used.
-SLIDING_GROUP_MAX_ROWS = 5_000_000
-
-
-def sliding_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str = "transaction_time",
-    seconds: int = 3600,
-    out: str = "tx_last_hour",
-    max_group_rows: int = SLIDING_GROUP_MAX_ROWS,
-) -> DataFrame:
-    """Rows of the same keys in [t - seconds, t], choosing the method by data.
-
-    One grouped count (partially aggregated, a single number returned)
-    finds the largest (key, window-sized bucket) group. Up to
-    ``max_group_rows`` the cheaper :func:`trailing_count` is used; beyond
-    it, :func:`trailing_count_blocked`, which splits hot keys into small
-    time blocks without copying rows.
-    """
-    bucket = F.floor(_micros(ts) / F.lit(seconds * 1_000_000))
-    biggest = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if biggest is not None and biggest > max_group_rows:
-        return trailing_count_blocked(df, keys, ts, seconds, out)
-    return trailing_count(df, keys, ts, seconds, out)
+    ranges = ranges.withColumns(
+        {"_before": F.col("_upto") - F.col("_in"), "_lo": F.floor((n + 1) / 2), "_hi": F.floor(n / 2) + 1}
+    ).where("_before < _hi and _lo <= _upto")
+    middle = null_safe_join(values, ranges.drop("_in", "_upto"), [key, "_range"])
+    inside = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("_n").over(inside)
+    placed = middle.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_n") + 1)
+    at = lambda pos: F.max(F.when(F.col(pos).between(F.col("_first"), F.col("_last")), F.col(value).cast("double")))
+    picked = placed.groupBy(key).agg(F.max(rows_col).alias(rows_col), at("_lo").alias("_a"), at("_hi").alias("_b"))
+    a, b = F.col("_a"), F.col("_b")
+    return picked.select(key, rows_col, F.coalesce((a + b) / F.lit(2.0), a, b).alias(out))

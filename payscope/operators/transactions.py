@@ -15,10 +15,8 @@ currency and the rate day; a row that matches two rate rows appears twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,30 +100,6 @@ def _time_bounds(col: str, days: DayRange | None) -> Column | None:
     return cond
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, keep: bool = False) -> DataFrame:
-    """Broadcast ``df`` only if it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the bound does not hold; in that case the plain DataFrame is returned and
-    the planner chooses the join strategy. With ``keep`` (for sides that are
-    costly to compute, such as cohorts aggregated from payments) a DataFrame
-    that passes is kept (memory, spilling to disk) so the join reuses it
-    instead of computing it a second time; it holds at most ``max_rows``
-    rows. Each kept copy carries a tag of its own, so a later call over
-    changed input never matches it.
-    """
-    if not keep:
-        n = df.limit(max_rows + 1).count()
-        return F.broadcast(df) if n <= max_rows else df
-    tagged = df.withColumn("_copy_tag", F.lit(uuid.uuid4().hex))
-    kept = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept.drop("_copy_tag"))
-    kept.unpersist()
-    return df
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size estimate of ``df``; for a scan of stored files it
     is the size of the files (scaled to the columns read), with no job run."""

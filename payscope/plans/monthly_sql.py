@@ -92,19 +92,22 @@ base AS (
     SELECT c.*, s.*, d.merchant_name, d.industry, d.risk_level,
            (DATE '2025-11-30' - d.join_date) / 30.0 AS age_months,
            CASE WHEN s.avg_volume_usd > 0 THEN (c.current_volume_usd - s.avg_volume_usd) * 100 / s.avg_volume_usd END AS g
-    FROM cohort c JOIN summary s USING (merchant_id) LEFT JOIN dim d USING (merchant_id)
+    FROM cohort c LEFT JOIN summary s USING (merchant_id) LEFT JOIN dim d USING (merchant_id)
 ),
 labelled AS (
     SELECT *,
-           CASE WHEN volume_cv < 20 THEN 'VERY_STABLE' WHEN volume_cv < 40 THEN 'STABLE'
+           CASE WHEN avg_count IS NULL THEN 'NO_HISTORY'
+                WHEN volume_cv < 20 THEN 'VERY_STABLE' WHEN volume_cv < 40 THEN 'STABLE'
                 WHEN volume_cv < 60 THEN 'MODERATE_VOLATILITY' WHEN volume_cv < 80 THEN 'HIGH_VOLATILITY'
                 ELSE 'EXTREME_VOLATILITY' END AS stability,
-           CASE WHEN g > 200 AND volume_cv > 80 THEN 'EXPLOSIVE_GROWTH_HIGH_RISK'
+           CASE WHEN avg_count IS NULL THEN 'NO_HISTORY'
+                WHEN g > 200 AND volume_cv > 80 THEN 'EXPLOSIVE_GROWTH_HIGH_RISK'
                 WHEN g > 100 AND volume_cv > 60 THEN 'RAPID_GROWTH_MEDIUM_RISK'
                 WHEN g > 50 AND volume_cv < 40 THEN 'STEADY_GROWTH_LOW_RISK'
                 WHEN g BETWEEN -20 AND 20 AND volume_cv < 30 THEN 'STABLE_BUSINESS'
                 WHEN g < -50 THEN 'SHARP_DECLINE' ELSE 'NORMAL_VARIATION' END AS growth_pattern,
-           CASE WHEN (g > 200 OR volume_cv > 100) AND age_months < 6 THEN 'CRITICAL_RISK'
+           CASE WHEN avg_count IS NULL THEN 'NO_HISTORY'
+                WHEN (g > 200 OR volume_cv > 100) AND age_months < 6 THEN 'CRITICAL_RISK'
                 WHEN (g > 100 OR volume_cv > 80) AND risk_level = 'high' THEN 'HIGH_RISK'
                 WHEN g > 50 OR volume_cv > 60 THEN 'MEDIUM_RISK'
                 WHEN g < -30 OR volume_cv > 40 THEN 'LOW_MEDIUM_RISK' ELSE 'LOW_RISK' END AS monthly_risk_level
@@ -117,7 +120,8 @@ MONTHLY_TOP_MERCHANTS_SQL = (
 SELECT volume_rank, count_rank, merchant_id, merchant_name, industry, risk_level, current_volume_usd,
        current_count, avg_volume_usd, avg_count, g AS growth_pct, volume_cv, age_months, stability,
        growth_pattern, monthly_risk_level,
-       CASE monthly_risk_level WHEN 'CRITICAL_RISK' THEN 'Growth and stability both in the worst class'
+       CASE monthly_risk_level WHEN 'NO_HISTORY' THEN 'No successful payments in the months before'
+            WHEN 'CRITICAL_RISK' THEN 'Growth and stability both in the worst class'
             WHEN 'HIGH_RISK' THEN 'Growth or stability far outside the usual range'
             WHEN 'MEDIUM_RISK' THEN 'Growth or stability outside the usual range'
             WHEN 'LOW_MEDIUM_RISK' THEN 'Below the limits for a review' ELSE 'Growth and stability in the usual range' END AS note
@@ -158,7 +162,7 @@ SELECT merchant_id, merchant_name, industry, risk_level, current_volume_usd, avg
             THEN 'Compare failure reasons and channels with the months before'
             ELSE 'No follow-up for this growth pattern' END AS action
 FROM labelled
-WHERE growth_pattern NOT IN ('STABLE_BUSINESS', 'NORMAL_VARIATION') OR monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
+WHERE growth_pattern NOT IN ('STABLE_BUSINESS', 'NORMAL_VARIATION', 'NO_HISTORY') OR monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
 """
 )
 

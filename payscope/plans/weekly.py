@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 from payscope.functions.rules import is_success, ladder, pct_change, ratio, to_double
 from payscope.operators.calendar import in_business_days
 from payscope.operators.metrics import success_count, success_volume
-from payscope.operators.ranking import rank_within, share_of_total
+from payscope.operators.ranking import value_ranks
+from payscope.operators.sequences import null_safe_join
 
 
-def merchant_days(tx: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+def merchant_days(
+    tx: DataFrame, as_of: dt.date, top: int, days: int = 7, metric: str = "_volume", rank_col: str = "volume_rank"
+) -> DataFrame:
     """Merchant x business day over [as_of-days, as_of] with strict-success
-    volume, success count, row count, daily volume rank and market share."""
+    volume, success count, row count, market share and the day's rank by
+    ``metric``, for all days of merchants that are in a day's top N.
+
+    A day's ranks up to ``top`` belong to at most ``top`` distinct values, so
+    these are broadcast to find the merchants; no task ranks a whole day.
+    """
     ok = is_success("strict")
     start = as_of - dt.timedelta(days=days)
     daily = (
@@ -33,13 +41,13 @@ def merchant_days(tx: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
         )
         .withColumn("volume_usd", to_double("_volume"))
     )
-    return daily.withColumns(
-        {
-            "volume_rank": rank_within("transaction_date", "_volume"),
-            "count_rank": rank_within("transaction_date", "success_count"),
-            "market_share": share_of_total("transaction_date", "_volume"),
-        }
-    )
+    ranks = value_ranks(daily, "transaction_date", metric, rank_col)
+    best = F.broadcast(ranks.where(F.col(rank_col) <= top).drop(rank_col))
+    leaders = null_safe_join(daily, best, ["transaction_date", metric]).select("merchant_id").distinct()
+    kept = null_safe_join(null_safe_join(daily, leaders, ["merchant_id"]), ranks, ["transaction_date", metric])
+    totals = daily.groupBy("transaction_date").agg(F.sum("_volume").alias("_day_volume"))
+    kept = kept.join(F.broadcast(totals), "transaction_date")
+    return kept.withColumn("market_share", ratio(F.col("_volume"), F.col("_day_volume"), 100.0)).drop("_day_volume")
 
 
 def with_merchant_context(daily: DataFrame, as_of: dt.date, top: int, rank_col: str, recent_days: int = 3) -> DataFrame:
@@ -77,7 +85,7 @@ def with_merchant_context(daily: DataFrame, as_of: dt.date, top: int, rank_col:
 
 def top_merchants_by_volume(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20) -> DataFrame:
     """Each day's top merchants by success volume with share, trend and rank trend."""
-    daily = with_merchant_context(merchant_days(tx, as_of), as_of, top, "volume_rank")
+    daily = with_merchant_context(merchant_days(tx, as_of, top), as_of, top, "volume_rank")
     kept = daily.where(F.col("volume_rank") <= top)
     rank_trend = ladder(
         [
@@ -105,7 +113,8 @@ def top_merchants_by_volume(tx: DataFrame, names: DataFrame, as_of: dt.date, top
 
 def top_merchants_by_count(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20) -> DataFrame:
     """Each day's top merchants by success count, with ticket and volume trend."""
-    daily = with_merchant_context(merchant_days(tx, as_of), as_of, top, "count_rank")
+    daily = merchant_days(tx, as_of, top, metric="success_count", rank_col="count_rank")
+    daily = with_merchant_context(daily, as_of, top, "count_rank")
     kept = daily.where(F.col("count_rank") <= top)
     return kept.join(names, "merchant_id", "left").select(
         F.col("transaction_date").alias("report_date"),
@@ -127,7 +136,7 @@ def new_top_merchants(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int
     One pass: per merchant, the rank on each of the two days is picked from
     the ranked daily table by a grouped aggregation.
     """
-    daily = merchant_days(tx, as_of, days=1)
+    daily = merchant_days(tx, as_of, top, days=1)
     today = F.col("transaction_date") == F.lit(as_of)
     per = daily.groupBy("merchant_id").agg(
         F.max(F.when(today, F.col("volume_rank"))).alias("rank"),
@@ -142,6 +151,8 @@ def new_top_merchants(tx: DataFrame, names: DataFrame, as_of: dt.date, top: int
         "volume_usd",
         F.lit("NEW_IN_TOP20").alias("status"),
     )
+
+
 def consistent_top_merchants(
     tx: DataFrame, names: DataFrame, as_of: dt.date, top: int = 20, min_days: int = 5
 ) -> DataFrame:
@@ -150,7 +161,7 @@ def consistent_top_merchants(
     Exactly 7 days is DOMINANT; every other qualifying count (8 included) is
     CONSISTENT.
     """
-    kept = merchant_days(tx, as_of).where(F.col("volume_rank") <= top)
+    kept = merchant_days(tx, as_of, top).where(F.col("volume_rank") <= top)
     per = kept.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("days_in_top"),
         F.avg("volume_usd").alias("avg_volume_usd"),

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from payscope.plans import jobs, monthly_sql
@@ -63,14 +65,17 @@ def test_monthly_channel_reports_match_reference_sql(spark, sf001, duck):
     assert_same(jobs.monthly_channel_anomalies(spark, sf001), duck, monthly_sql.MONTHLY_CHANNEL_ANOMALIES_SQL)
 
 
-def test_month_cohort_fallback_gives_the_same_cohort(spark, sf001, monkeypatch):
-    import datetime as dt
-
+def test_top_merchant_without_history_stays(spark):
     from payscope.plans import monthly
-    from payscope.plans.jobs import _tables, _tx
 
-    tx = _tx(_tables(spark, sf001), dt.date(2025, 5, 1), dt.date(2025, 11, 30))
-    want = sorted(map(tuple, monthly.month_cohort(tx, dt.date(2025, 11, 1)).collect()))
-    monkeypatch.setattr(monthly, "COHORT_BROADCAST_MAX_ROWS", 1)
-    got = sorted(map(tuple, monthly.month_cohort(tx, dt.date(2025, 11, 1)).collect()))
-    assert got == want and len(want) >= 20
+    # Made-up payments: merchant b has none before November.
+    day = dt.date
+    rows = [("a", day(2025, 10, 3), 50.0), ("a", day(2025, 11, 3), 60.0), ("b", day(2025, 11, 4), 70.0), ("b", day(2025, 11, 5), None)]
+    tx = spark.createDataFrame(rows, "merchant_id string, transaction_date date, amount double").selectExpr(
+        "merchant_id", "transaction_date", "cast(amount as decimal(37,16)) amount_usd", "'SUCCESS' status"
+    )
+    dims = spark.createDataFrame([], "merchant_id string, merchant_name string, industry string, risk_level string, join_date date")
+    base = monthly.merchant_growth_base(tx, dims, day(2025, 11, 1))
+    got = {r.merchant_id: r for r in monthly.monthly_top_merchants(base).collect()}
+    assert (got["b"].volume_rank, got["b"].count_rank, got["b"].growth_pattern, got["b"].avg_volume_usd) == (1, 1, "NO_HISTORY", None)
+    assert (got["a"].volume_rank, got["a"].count_rank, got["a"].avg_volume_usd) == (2, 2, 50.0)

@@ -5,35 +5,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from payscope.functions.flags import amount_pattern
-from payscope.operators.ranking import global_ranks
+from payscope.operators.ranking import value_ranks
 from payscope.operators.sequences import exact_median, gap_to_previous, trailing_count
-from payscope.plans import monthly
-from payscope.plans.jobs import _tables, _tx
 
 
-def test_global_ranks_equal_window_ranks_with_ties_and_nulls(spark):
+def test_value_ranks_equal_window_ranks_with_ties_and_nulls(spark):
     random.seed(7)
     rows = [
-        (i, random.choice([None, 1.0, 2.0, 2.0] + [random.random() * 100 for _ in range(4)]), random.choice([None, 1, 5, 5, 9]))
-        for i in range(2000)
+        (i, random.choice([None, 1.0, 2.0, 2.0] + [random.random() * 100 - 20 for _ in range(4)]), random.choice([None, 1, 5, 5, 9]))
+        for i in range(5000)
     ]
     df = spark.createDataFrame(rows, "id long, v double, n long")
-    got = global_ranks(df, {"v": "rv", "n": "rn"}, buckets=16)
-    want = df.withColumns(
-        {
-            "wv": F.rank().over(Window.orderBy(F.col("v").desc())),
-            "wn": F.rank().over(Window.orderBy(F.col("n").desc())),
-        }
-    )
-    assert got.join(want, "id").where("rv <> wv or rn <> wn").count() == 0
-
-
-def test_bucketed_month_ranks_equal_window_ranks(spark, sf001):
-    tx = _tx(_tables(spark, sf001), dt.date(2025, 11, 1), dt.date(2025, 11, 30), with_names=False)
-    a = monthly.month_totals(tx, dt.date(2025, 11, 1))
-    b = monthly.month_totals(tx, dt.date(2025, 11, 1), rank_buckets=8)
-    cols = ["merchant_id", "volume_rank", "count_rank"]
-    assert a.select(cols).exceptAll(b.select(cols)).count() == 0 and a.count() == b.count()
+    for metric in ("v", "n"):
+        want = df.select(metric, F.rank().over(Window.orderBy(F.col(metric).desc())).cast("long").alias("r")).distinct()
+        assert sorted(map(str, value_ranks(df, None, metric, "r").collect())) == sorted(map(str, want.collect()))
 
 
 def test_trailing_count_examples(spark):
@@ -89,7 +74,7 @@ def test_exact_median_equals_brute_force(spark):
         for _ in range(size):
             rows.append((f"k{k}", random.choice([None, 5.0, 5.0] + [round(random.random() * 100, 2)] * 3)))
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=8).collect()}
+    got = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
     groups = {}
     for k, v in rows:
         groups.setdefault(k, []).append(v)
@@ -141,17 +126,28 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                 assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (n, a, b)
 
 
-def test_block_split_sliding_count_equals_hour_buckets(spark):
-    from payscope.operators.sequences import sliding_count, trailing_count, trailing_count_blocked
-
+def test_trailing_count_equals_brute_force(spark):
     random.seed(5)
     base = dt.datetime(2025, 1, 1)
     users = ["hot"] * 10 + [None] * 3 + [f"u{k}" for k in range(30)]
-    rows = [(i, random.choice(users), base + dt.timedelta(seconds=random.randint(0, 86400 * 2))) for i in range(6000)]
-    rows += [(6000 + i, "hot", base) for i in range(5)]  # repeated instants
+    rows = [(i, random.choice(users), base + dt.timedelta(seconds=random.randint(0, 86400))) for i in range(3000)]
+    rows += [(3000 + i, "hot", base) for i in range(5)]  # repeated instants
     df = spark.createDataFrame(rows, "id long, user_id string, transaction_time timestamp_ntz")
-    want = {r.id: r.tx_last_hour for r in trailing_count(df, ["user_id"]).collect()}
-    got = {r.id: r.tx_last_hour for r in trailing_count_blocked(df, ["user_id"], block_seconds=600).collect()}
-    assert got == want
-    forced = {r.id: r.tx_last_hour for r in sliding_count(df, ["user_id"], max_group_rows=0).collect()}
-    assert forced == want
+    got = {r.id: r.tx_last_hour for r in trailing_count(df, ["user_id"]).collect()}
+    hour = dt.timedelta(hours=1)
+    assert got == {i: sum(v == u and t - hour <= s <= t for _, v, s in rows) for i, u, t in rows}
+
+
+def test_one_hot_entity_with_broadcasts_off(spark):
+    rows = [("hot", float(i % 7000)) for i in range(20000)] + [("b", 1.0), ("b", -3.0)] + [(f"m{i}", 1.0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        medians = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
+        counts = df.groupBy("k").count()
+        ranks = {r["count"]: r.r for r in value_ranks(counts, None, "count", "r").collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ordered = sorted(v for k, v in rows if k == "hot")
+    assert medians["hot"] == (ordered[9999] + ordered[10000]) / 2 and medians["b"] == -1.0 and medians["m7"] == 1.0
+    assert ranks == {20000: 1, 2: 2, 1: 3}
