@@ -239,7 +239,7 @@ def build_transactions(payins: DataFrame, payouts: DataFrame, rates: DataFrame)
 
 
 def write_transactions(
-    tx: DataFrame, target: str, mode: str = "overwrite", files_per_day: int = 8, max_records_per_file: int = 5_000_000
+    tx: DataFrame, target: str, mode: str = "errorifexists", files_per_day: int = 8, max_records_per_file: int = 5_000_000
 ) -> None:
     """Store the fact table partitioned by business date.
 
@@ -247,13 +247,12 @@ def write_transactions(
     to the days it reads. Rows of one day are spread over ``files_per_day``
     writer tasks by a hash of the row (deterministic, so a retried task
     writes the same rows), so a busy day is not written by one task.
-    Overwrite replaces only the days present in ``tx``.
+    A rebuild goes to a new folder, so no day of an older build can remain.
     """
     salt = F.pmod(F.xxhash64("transaction_id", "transaction_type", "transaction_time", "amount_usd"), F.lit(files_per_day))
     (
         tx.repartition("transaction_date", salt)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("transaction_date")
         .parquet(target)

@@ -45,51 +45,49 @@ from payscope.streaming.transactions import run_transaction_stream
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
 
 
-def _tables(spark: SparkSession, folder: str) -> PaymentTables:
-    return PaymentTables(spark, folder)
+def _tables(spark: SparkSession, folder: str | PaymentTables) -> PaymentTables:
+    return folder if isinstance(folder, PaymentTables) else PaymentTables(spark, folder)
 
 
-# Name of the stored fact table inside a folder. When present (written by
-# build_transactions or stream_transactions), reports read it instead of
-# converting the raw feeds again.
+# Name of the stored fact table (written by build_transactions or
+# stream_transactions), which reports read if PaymentTables.stored names it.
 FACT_TABLE = "transactions"
 
 
 def _tx(t: PaymentTables, start=None, end=None, by="business", with_names=False) -> DataFrame:
     days = None if start is None and end is None else DayRange.of(start, end, by)
-    if not with_names and t.has_table(FACT_TABLE):
+    if not with_names and FACT_TABLE in t.stored:
         return scope_stored(read_stored_transactions(t.spark, table_path(t.folder, FACT_TABLE)), days)
     return transactions(t.payins, t.payouts, t.rates, days, with_names)
 
 
-# Names of stored dimension tables inside a folder (written by
-# derive_merchants / derive_users with a target). When present, reports read
-# them instead of aggregating the whole raw history again.
+# Names of stored dimension tables (written by derive_merchants / derive_users
+# with a target), read if PaymentTables.stored names them.
 MERCHANT_TABLE = "merchants"
 USER_TABLE = "users"
 
 
 def _merchants(t: PaymentTables) -> DataFrame:
-    if t.has_table(MERCHANT_TABLE):
+    if MERCHANT_TABLE in t.stored:
         return read_table(t.spark, t.folder, MERCHANT_TABLE)
     return dimensions.derive_merchants(t.payins, t.payouts, t.attributes)
 
 
 def _users(t: PaymentTables) -> DataFrame:
-    if t.has_table(USER_TABLE):
+    if USER_TABLE in t.stored:
         return read_table(t.spark, t.folder, USER_TABLE)
     return dimensions.derive_users(t.payins, t.payouts)
 
 
 def _first_seen(t: PaymentTables) -> DataFrame:
     """merchant_id -> first_day, from the stored dimension when there is one."""
-    if t.has_table(MERCHANT_TABLE):
+    if MERCHANT_TABLE in t.stored:
         return _merchants(t).select("merchant_id", F.col("join_date").alias("first_day"))
     return dimensions.merchant_first_seen(t.payins, t.payouts)
 
 
 def _names(t: PaymentTables) -> DataFrame:
-    if t.has_table(MERCHANT_TABLE):
+    if MERCHANT_TABLE in t.stored:
         return _merchants(t).select("merchant_id", "merchant_name")
     return dimensions.merchant_names(t.payins, t.payouts)
 
@@ -102,12 +100,11 @@ def _days_before(as_of, n: int) -> dt.date:
 
 
 def build_transactions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """All pay-ins and payouts as USD transactions; written to ``target`` if given."""
+    """Write all pay-ins and payouts as USD transactions to ``target``, by
+    default a new folder under the session's shared folder, and return them."""
     t = _tables(spark, folder)
-    tx = _build(t.payins, t.payouts, t.rates)
-    if target is None:
-        return tx
-    write_transactions(tx, target)
+    target = target or feeds.fresh_folder(shared_folder(spark), "transactions")
+    write_transactions(_build(t.payins, t.payouts, t.rates), target)
     return read_stored_transactions(spark, target)
 
 
@@ -502,11 +499,11 @@ def audit_sample_top_users(
 
 
 def payin_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.payin_detail(_tables(spark, folder).payins)
+    return feeds.payin_detail(read_table(spark, _tables(spark, folder).folder, "payin_orders", all_columns=True))
 
 
 def payout_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.payout_detail(_tables(spark, folder).payouts)
+    return feeds.payout_detail(read_table(spark, _tables(spark, folder).folder, "payout_orders", all_columns=True))
 
 
 def check_raw_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,8 +518,10 @@ def feed_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_payin_feed_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Accepted feed rows; appended to ``target`` when one is given. Rejected
-    files are available from :func:`payscope.sources.feeds.rejected_feed_files`."""
+    """Load accepted files into the raw pay-in table under ``target`` (by default
+    a new folder under the session's shared folder) and return that table. The
+    rejected files are listed in a table beside it."""
+    target = target or feeds.fresh_folder(shared_folder(spark), "payin_feeds")
     accepted, _ = feeds.load_payin_feed_files(_tables(spark, folder).feed_lines, target)
     return accepted
 

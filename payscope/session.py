@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every report relies on: UTC session time so that dates and epoch
@@ -44,31 +46,15 @@ def build_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Lineage cuts and streaming state must live on storage every executor can
-    reach, so this never falls back to a machine-local folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, for tables a job writes on
+    its own (streaming output, loaded raw tables). A local session without one
+    gets a temporary folder; a cluster without one is an error, because its
+    executors would not see each other's files."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        folder = tempfile.mkdtemp(prefix="payscope-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A folder on storage every executor can reach, for tables a job writes
-    on its own (streaming output and its checkpoint, loaded raw tables).
-
-    The cluster's checkpoint folder is preferred, then the streaming
-    checkpoint location, then the SQL warehouse.
-    """
-    for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value
-    return spark.conf.get("spark.sql.warehouse.dir")

@@ -259,14 +259,30 @@ def accepted_feed_rows(parsed: DataFrame) -> DataFrame:
 def load_payin_feed_files(lines: DataFrame, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse feed lines into the typed raw pay-in table.
 
-    Returns (accepted rows, rejected files). With ``target`` the accepted
-    rows are appended there as Parquet, partitioned by business date.
+    Returns (accepted rows, rejected files). With ``target`` both are appended
+    to tables in that folder, and these tables are returned. Files that a table
+    already has are skipped, so loading them again adds nothing.
     """
     parsed = parse_feed_lines(lines)
-    accepted = accepted_feed_rows(parsed)
-    if target is not None:
-        accepted.write.mode("append").partitionBy("busi_date").parquet(target)
-    return accepted, rejected_feed_files(parsed)
+    accepted, rejected = accepted_feed_rows(parsed), rejected_feed_files(parsed)
+    if target is None:
+        return accepted, rejected
+    # the partition column is a date of its own: busi_date keeps its type
+    day = F.to_date("busi_date")
+    return (
+        _append_files(accepted.withColumn("busi_day", day), f"{target}/{RAW_PAYIN_TARGET}", "busi_day").drop("busi_day"),
+        _append_files(rejected, f"{target}/rejected_feed_files"),
+    )
+
+
+def _append_files(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Append the rows of files that the table at ``path`` lacks; the whole table."""
+    spark, columns, schema = rows.sparkSession, rows.columns, rows.schema
+    if _exists(spark, path):
+        loaded = spark.read.schema(schema).parquet(path).select("file_name").distinct()
+        rows = rows.join(loaded, "file_name", "left_anti").select(*columns)
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # --------------------------------------------------------------- raw table loads
@@ -305,7 +321,7 @@ def load_raw_feeds(
         source = table_path(folder, feed)
         if not _exists(spark, source):
             continue
-        df = read_table(spark, folder, feed)
+        df = read_table(spark, folder, feed, all_columns=True)
         name = f"{prefix}{feed}"
         df.write.mode(WRITE_MODES[mode]).parquet(f"{target.rstrip('/')}/{name}")
         written.append((feed, name, mode, df.count()))

@@ -143,21 +143,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Typed scan of one stored table; columns and filters prune at the scan."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool = False) -> DataFrame:
+    """Typed scan of one stored table; columns and filters prune at the scan.
+    With ``all_columns``, columns that the table has beyond the known ones
+    follow these."""
+    path, schema = table_path(folder, name), SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    if all_columns:
+        more = [f for f in spark.read.parquet(path).schema if f.name not in schema.names]
+        schema = T.StructType([*schema, *more])
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
 class PaymentTables:
-    """The stored inputs of one environment, read lazily by name."""
+    """The stored inputs of one environment, read lazily by name.
+
+    ``stored`` names derived tables of the folder (``transactions``,
+    ``merchants``, ``users``) that reports shall read instead of deriving them
+    from the raw feeds. They are only as fresh as their last build."""
 
     spark: SparkSession
     folder: str
+    stored: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -192,10 +201,3 @@ class PaymentTables:
     @property
     def feed_lines(self) -> DataFrame:
         return self.table("feed_lines")
-
-    def has_table(self, name: str) -> bool:
-        """Whether ``<folder>/<name>.parquet`` exists (file or folder)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)

@@ -9,7 +9,7 @@ import pytest
 from payscope.plans import jobs
 from payscope.sources import feeds, feeds_sql
 from payscope.operators.transactions import read_stored_transactions
-from payscope.sources.tables import read_table
+from payscope.sources.tables import PaymentTables, read_table
 from tests.oracle import assert_same, normalized
 
 CASES = [
@@ -120,6 +120,27 @@ def test_load_raw_feeds_modes(spark, sf001, tmp_path):
         jobs.load_raw_feeds(spark, str(tmp_path / "nothing"), target=target)
 
 
+def test_loading_feed_files_again_adds_nothing(spark, sf001, tmp_path):
+    target = str(tmp_path / "feeds")
+    first = jobs.load_payin_feed_files(spark, sf001, target)
+    n = first.count()
+    again = jobs.load_payin_feed_files(spark, sf001, target)
+    assert again.count() == n > 0 and dict(again.dtypes)["busi_date"] == "timestamp_ntz"
+    rejected = spark.read.parquet(f"{target}/rejected_feed_files")
+    assert rejected.count() == jobs.rejected_feed_files(spark, sf001).count() > 0
+
+
+def test_new_feed_columns_are_loaded(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    source, target = str(tmp_path / "in"), str(tmp_path / "raw")
+    rows = read_table(spark, sf001, "payin_orders").limit(5).withColumn("app_name", F.lit("shop"))
+    rows.write.parquet(f"{source}/payin_orders.parquet")
+    jobs.load_raw_feeds(spark, source, target=target)
+    assert {r.app_name for r in spark.read.parquet(f"{target}/ods_payin_orders").collect()} == {"shop"}
+    assert {r.app_name for r in jobs.payin_detail(spark, source).collect()} == {"shop"}
+
+
 def test_stream_resumes_without_loss_or_duplicates(spark, sf001, tmp_path):
     from payscope.streaming.transactions import run_transaction_stream
 
@@ -158,8 +179,9 @@ def test_reports_read_a_stored_fact_table_the_same_way(spark, sf001, tmp_path):
     jobs.build_transactions(spark, str(folder), target=str(folder / "transactions.parquet"))
     jobs.derive_merchants(spark, str(folder), target=str(folder / "merchants.parquet"))
     jobs.derive_users(spark, str(folder), target=str(folder / "users.parquet"))
+    stored = PaymentTables(spark, str(folder), stored=("transactions", "merchants", "users"))
     for name, want in raw.items():
-        got = normalized([tuple(r) for r in getattr(jobs, name)(spark, str(folder)).collect()])
+        got = normalized([tuple(r) for r in getattr(jobs, name)(spark, stored).collect()])
         expected = normalized([tuple(r) for r in want.collect()])
         assert len(got) == len(expected) > 0, name
         for a, b in zip(got, expected):
