@@ -306,7 +306,7 @@ def portfolio_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 def merchant_top_users(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, merchants=None, top: int = 20, collation=None) -> DataFrame:
     t, tx, day = _investigation(spark, folder, as_of, merchants, collation=collation)
-    pairs = merchant_review.merchant_user_pairs(tx, day)
+    pairs = merchant_review.merchant_user_pairs(tx, day, paid_only=False)
     users = _users(t)
     return merchant_review.top_users(pairs, users, day, top, with_tier=True)
 

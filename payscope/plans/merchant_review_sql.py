@@ -81,7 +81,7 @@ dim AS (
 )"""
 
 
-def _profile_sql(rollup: str) -> str:
+def _profile_sql(rollup: str, idle_volume: str = "NULL") -> str:
     return (
         _BASE
         + _DIM
@@ -89,7 +89,7 @@ def _profile_sql(rollup: str) -> str:
 per AS (SELECT merchant_id, {rollup} FROM labelled GROUP BY merchant_id)
 SELECT d.merchant_id, d.merchant_name, d.industry, d.risk_level, d.business_type,
        d.registered_country, d.join_date, CAST(DATE '2025-11-30' - d.join_date AS BIGINT) AS age_days,
-       coalesce(p.count_30d, 0) AS count_30d, CAST(p.v30 AS DOUBLE) AS volume_30d,
+       coalesce(p.count_30d, 0) AS count_30d, CAST(CASE WHEN p.merchant_id IS NULL THEN {idle_volume} ELSE p.v30 END AS DOUBLE) AS volume_30d,
        coalesce(p.active_days, 0) AS active_days, coalesce(p.success_count, 0) AS success_count,
        CAST(p.vol AS DOUBLE) AS volume_usd, p.avg_daily_amount_usd,
        coalesce(p.anomaly_days, 0) AS anomaly_days, coalesce(p.high_risk_days, 0) AS high_risk_days
@@ -105,7 +105,8 @@ MERCHANT_PROFILE_SQL = _profile_sql(
     count(*) AS active_days, CAST(sum(success_count) AS BIGINT) AS success_count, sum(vol) AS vol,
     avg(avg_amount_usd) AS avg_daily_amount_usd,
     count(*) FILTER (WHERE anomaly <> 'NORMAL') AS anomaly_days,
-    count(*) FILTER (WHERE risk_level = 'HIGH_RISK') AS high_risk_days"""
+    count(*) FILTER (WHERE risk_level = 'HIGH_RISK') AS high_risk_days""",
+    idle_volume="0",
 )
 
 PORTFOLIO_PROFILES_SQL = _profile_sql(
@@ -120,7 +121,7 @@ PORTFOLIO_PROFILES_SQL = _profile_sql(
 )
 
 
-def _top_users_sql(tier: bool) -> str:
+def _top_users_sql(tier: bool, rows: str) -> str:
     tier_col = (
         ", CASE WHEN user_rank <= 5 THEN 'TOP5' WHEN user_rank <= 10 THEN 'TOP10' ELSE 'TOP20' END AS tier"
         if tier
@@ -136,11 +137,11 @@ users AS (
 ),
 pairs AS (
     SELECT merchant_id, user_id, {_METRICS},
-           count(*) FILTER (WHERE transaction_date >= DATE '2025-10-31') AS count_30d,
-           sum(CASE WHEN transaction_date >= DATE '2025-10-31' THEN amount_usd ELSE 0 END) AS v30,
-           CAST(max(amount_usd) AS DOUBLE) AS max_amount_usd
+           count(*) FILTER (WHERE {_OK} AND transaction_date >= DATE '2025-10-31') AS count_30d,
+           sum(CASE WHEN {_OK} AND transaction_date >= DATE '2025-10-31' THEN amount_usd ELSE 0 END) AS v30,
+           CAST(max(CASE WHEN {_OK} THEN amount_usd END) AS DOUBLE) AS max_amount_usd
     FROM transactions
-    WHERE {_OK} AND {_WINDOW} AND user_id IS NOT NULL
+    WHERE {rows} AND {_WINDOW} AND user_id IS NOT NULL
     GROUP BY merchant_id, user_id
 ),
 ranked AS (
@@ -164,8 +165,8 @@ FROM kept k LEFT JOIN users u ON u.user_id = k.user_id
 """
 
 
-MERCHANT_TOP_USERS_SQL = _top_users_sql(True)
-PORTFOLIO_TOP_USERS_SQL = _top_users_sql(False)
+MERCHANT_TOP_USERS_SQL = _top_users_sql(True, "TRUE")
+PORTFOLIO_TOP_USERS_SQL = _top_users_sql(False, _OK)
 
 _MONTHLY = f"""
 WITH {TRANSACTIONS_CTE},
