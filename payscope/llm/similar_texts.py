@@ -163,21 +163,17 @@ def similar_groups(
     sets = stored(
         texts.mapInArrow(describe, "id long, n_shingles long, digest binary, profile binary, keys array<long>"), "shingle-sets"
     )
-    nodes = sets.filter("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("node"))
+    # equal digests stand for equal sets, so any row of a digest has its keys and profile
+    equal = [F.first(c).alias(c) for c in ("n_shingles", "profile", "keys")]
+    nodes = sets.filter("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("node"), *equal)
     nodes = stored(nodes, "distinct-sets")
-    # rows that repeat an id can differ in text: the digest tells which is meant
-    first = sets.join(nodes, "digest").filter("id = node")
-    index = stored(
-        first
-        .select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("n")).distinct(),
-        "index",
-    )
+    index = nodes.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("n"))
     fits = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
     heads = index.groupBy("key").agg(F.min_by("n", "node").alias("m"), F.min("node").alias("head"), F.max("node").alias("last"))
     heads = heads.filter("head < last").drop("last")
     stars = index.join(heads, "key").filter(F.col("head") < F.col("node")).filter(fits)
     tried = stored(stars.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    profiles = first.select("node", "profile").distinct()
+    profiles = nodes.select("node", "profile")
     links = stored(verified(tried, profiles, texts, size, percent), "links")
     groups = connected_components(links)
 
@@ -235,7 +231,7 @@ def verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int,
     one = profiles.select(F.col("node").alias("a"), F.col("profile").alias("profile_a"))
     two = profiles.select(F.col("node").alias("b"), F.col("profile").alias("profile_b"))
     pairs = pairs.join(one, "a").join(two, "b").select("a", "b", "profile_a", "profile_b")
-    pairs = stored(pairs.mapInArrow(possible, "a long, b long").distinct(), "possible-pairs")
+    pairs = stored(pairs.mapInArrow(possible, "a long, b long"), "possible-pairs")
     ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
     texts = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
