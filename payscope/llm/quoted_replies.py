@@ -1,11 +1,13 @@
 """Turn quoted replies into conversations without quotes.
 
 Mail and forum messages repeat what they answer behind ``>`` marks. Quote levels
-are parsed line by line; the passage of the first level is what the message
-answers, and the second level is what that one had answered. Both are normalised
-and hashed. The original is the latest earlier message whose own text and whose
-own quote have these hashes. Links are then followed to the first message, which
-names the conversation, and the path of message ids from there gives the order.
+are parsed line by line and cut into passages: paragraphs of one level, and the
+whole level, for quotes that lost their blank lines. A passage of the first level
+was the own text of the message that is answered, a passage of the second level
+was quoted there, and so on. The original is the earlier message with most of the
+first-level passages; of equal ones, that with most of the deeper ones, and then
+the latest. Links are then followed to the first message, which names the
+conversation, and the path of message ids from there gives the order.
 """
 
 from __future__ import annotations
@@ -16,23 +18,30 @@ from pyspark.sql import Window
 
 from payscope.llm.storage import stored
 
-RANGE_BITS = 16
+RANGE_BITS = 12
+# Messages that share a passage with a reply are compared with it one by one, up
+# to this number per passage. Those of more common passages are compared in groups.
+COMMON = 20
 
 
-def _passage(lines: Column, level: int) -> Column:
-    """The lines of one quote level, joined."""
-    own = F.filter(lines, lambda line: line["level"] == level)
-    return F.array_join(F.transform(own, lambda line: line["text"]), "\n")
+def _passages(lines: Column) -> Column:
+    """Level and hash of each passage. Passages that differ only in case and
+    white space are equal."""
 
+    def of_level(level: Column) -> Column:
+        whole = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise("")), "\n")
+        plain = F.transform(
+            F.concat(F.split(whole, r"\n\s*\n"), F.array(whole)),
+            lambda text: F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")),
+        )
+        filled = F.array_distinct(F.filter(plain, lambda text: text != ""))
+        return F.transform(filled, lambda text: F.struct(level.alias("level"), F.md5(text).alias("hash")))
 
-def _hash(text: Column) -> Column:
-    """Equal for passages that differ only in case and white space; null if empty."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda line: line["level"])), of_level))
 
 
 def parsed(messages: DataFrame, id_col: str, role_col: str, body_col: str) -> DataFrame:
-    """Own text of each message, with hashes of it and of two quote levels."""
+    """Own text of each message, and the passages of all its levels."""
     marks = lambda line: F.regexp_extract(line, r"^(?:[ \t]*>)*", 0)
     lines = F.transform(
         F.split(F.coalesce(F.col(body_col), F.lit("")), "\n"),
@@ -42,19 +51,18 @@ def parsed(messages: DataFrame, id_col: str, role_col: str, body_col: str) -> Da
         ),
     )
     rows = messages.select(F.col(id_col).cast("long").alias("id"), F.col(role_col).alias("role"), lines.alias("lines"))
+    own = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"])
     return rows.select(
         "id",
         "role",
-        F.regexp_replace(_passage(F.col("lines"), 0), r"^\s+|\s+$", "").alias("text"),
-        _hash(_passage(F.col("lines"), 0)).alias("own"),
-        _hash(_passage(F.col("lines"), 1)).alias("quoted"),
-        _hash(_passage(F.col("lines"), 2)).alias("quoted_before"),
+        F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("text"),
+        _passages(F.col("lines")).alias("passages"),
     )
 
 
 def latest_before(rows: DataFrame) -> DataFrame:
     """For rows ``key``, ``id``, ``original``: the greatest original id below the
-    row's id with the same key, as ``parent``. Ids are cut into ranges, so that a
+    row's id with the same key, as ``parent``, or null. Ids are cut into ranges, so that a
     passage that everyone quotes is spread over many tasks."""
     rows = rows.withColumn("range", F.shiftright("id", RANGE_BITS))
     source = F.when(F.col("original"), F.col("id"))
@@ -66,10 +74,70 @@ def latest_before(rows: DataFrame) -> DataFrame:
         rows.withColumn("near", F.max(source).over(inside))
         .filter(~F.col("original"))
         .join(ranges, ["key", "range"])
-        .select("id", F.coalesce("near", "carried").alias("parent"))
+        .select("key", "id", F.coalesce("near", "carried").alias("parent"))
     )
 
 
+def _matches(passages: Column) -> list[Column]:
+    """How many passages are own text of the original, and how many are deeper."""
+    own = F.size(F.filter(passages, lambda p: p["level"] == 0))
+    return [own.cast("long").alias("own"), (F.size(passages) - own).cast("long").alias("deeper")]
+
+
+def by_common_passages(has: DataFrame, seeks: DataFrame) -> DataFrame:
+    """Per reply the best earlier message, compared by common passages alone.
+
+    ``has`` and ``seeks`` hold ``id`` and the sorted set ``passages``. Few sets
+    are distinct, so sets are compared, and a reply then looks up the latest
+    earlier message among all whose sets match its own equally well."""
+    groups = has.groupBy(F.col("passages").alias("had")).agg(F.min("id").alias("begins"))
+    sought = seeks.groupBy(F.col("passages").alias("sought")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    own = lambda passages: F.explode(F.filter(passages, lambda p: p["level"] == 0)).alias("passage")
+    pairs = (
+        sought.select("*", own("sought"))
+        .join(groups.select("*", own("had")), "passage")
+        .filter("begins < last")
+        .drop("passage")
+        .distinct()
+        .select("*", *_matches(F.array_intersect("sought", "had")))
+        .withColumn("score", F.struct("own", "deeper"))
+    )
+    # what every reply of a set can have rules out all that matches less
+    sure = F.max(F.when(F.col("begins") < F.col("first"), F.col("score"))).over(Window.partitionBy("sought"))
+    pairs = stored(pairs.withColumn("sure", sure).filter("sure is null or score >= sure").select("sought", "had", "score"), "pairs")
+    key = F.struct("sought", "score").alias("key")
+    originals = has.withColumnRenamed("passages", "had").join(pairs, "had").select(key, "id", F.lit(True).alias("original"))
+    replies = seeks.withColumnRenamed("passages", "sought").join(pairs.select("sought", "score").distinct(), "sought")
+    found = latest_before(originals.unionAll(replies.select(key, "id", F.lit(False).alias("original"))))
+    return found.filter("parent is not null").select("id", "key.score.own", "key.score.deeper", "parent")
+
+
+def answered(rows: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` of each message that answers a known one, from rows
+    ``id``, ``passages``."""
+    has = stored(rows.select("id", F.explode("passages").alias("passage")), "passages")
+    seeks = has.filter("passage.level > 0").select(
+        "id", F.struct((F.col("passage.level") - 1).alias("level"), F.col("passage.hash").alias("hash")).alias("passage")
+    )
+    common = stored(has.groupBy("passage").count().filter(F.col("count") > COMMON).select("passage"), "common")
+    sets = lambda side: side.join(common, "passage").groupBy("id").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    common_has, common_seeks = stored(sets(has), "common_has"), stored(sets(seeks), "common_seeks")
+
+    rare = has.join(common, "passage", "left_anti").withColumnRenamed("id", "parent")
+    near = (
+        seeks.join(rare, "passage")
+        .filter("parent < id")
+        .groupBy("id", "parent")
+        .agg(F.count_if(F.col("passage.level") == 0).alias("own"), F.count_if(F.col("passage.level") > 0).alias("deeper"))
+        .join(common_seeks.withColumnRenamed("passages", "sought"), "id", "left")
+        .join(common_has.select(F.col("id").alias("parent"), F.col("passages").alias("had")), "parent", "left")
+    )
+    own, deeper = (F.coalesce(F.when(F.col("had").isNotNull() & F.col("sought").isNotNull(), c), F.lit(0)) for c in _matches(F.array_intersect("sought", "had")))
+    near = near.select("id", (F.col("own") + own).alias("own"), (F.col("deeper") + deeper).alias("deeper"), "parent")
+    found = near.filter("own > 0").unionAll(by_common_passages(common_has, common_seeks))
+    return found.groupBy("id").agg(F.max(F.struct("own", "deeper", "parent"))["parent"].alias("parent"))
+
+
 def conversations(
     messages: DataFrame, id_col: str = "message_id", role_col: str = "role", body_col: str = "body"
 ) -> DataFrame:
@@ -84,15 +152,9 @@ def conversations(
     in time.
     """
     rows = parsed(messages, id_col, role_col, body_col).filter("id is not null")
-    best = F.struct("text", "role", "own", "quoted", "quoted_before")
+    best = F.struct("text", "role", "passages")
     rows = stored(rows.groupBy("id").agg(F.max(best).alias("m")).select("id", "m.*"), "messages")
-    key = lambda a, b: F.concat_ws("|", a, F.coalesce(F.col(b), F.lit("")))
-    originals = rows.filter("own is not null").select(key("own", "quoted").alias("key"), "id", F.lit(True).alias("original"))
-    replies = rows.filter("quoted is not null").select(
-        key("quoted", "quoted_before").alias("key"), "id", F.lit(False).alias("original")
-    )
-    links = latest_before(originals.unionAll(replies)).filter("parent is not null")
-    links = stored(rows.select("id").join(links, "id", "left"), "links")
+    links = stored(rows.select("id").join(answered(rows), "id", "left"), "links")
 
     # each round doubles the stretch of the path that is known
     paths = links.select("id", F.col("parent").alias("above"), F.array("id").alias("path"))

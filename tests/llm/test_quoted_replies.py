@@ -1,5 +1,7 @@
 """Conversations from quoted replies. The messages are made up for the test."""
 
+import random
+
 from payscope.llm.quoted_replies import conversations
 
 SCHEMA = "message_id long, role string, body string, depth string"
@@ -20,7 +22,8 @@ def test_replies_are_linked_ordered_and_without_quotes(spark):
     ]
     got = {r.message_id: r for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {i: list(r.reply_path) for i, r in got.items()} == {
-        1: [1], 2: [2], 3: [2, 3], 4: [2, 3, 4], 5: [2, 3, 5], 6: [2, 3, 4, 6], 7: [7], 8: [8], 9: [9],
+        1: [1], 2: [2], 3: [2, 3], 4: [2, 3, 4], 5: [2, 3, 5], 6: [2, 3, 4, 6], 7: [7], 8: [8],
+        9: [2, 3, 4, 6, 9],
     }
     assert got[6].text == "Fine" and got[6].turn == "<|assistant|>\nFine" and got[6].depth == 3
     assert got[3].parent_id == 2 and got[3].conversation_id == 2
@@ -34,3 +37,35 @@ def test_a_passage_that_all_quote(spark):
 
 def test_empty_table(spark):
     assert conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_replies_that_quote_parts(spark):
+    rows = [
+        (1, "user", "First point\n\nSecond point\n\nThird point", "x"),
+        (2, "user", "Second point", "x"),
+        (3, "user", "> Second point\nOnly this one", "x"),
+        (4, "user", "> First point\nYes\n\n> Third point\nNo", "x"),
+        (5, "user", "> > Third point\n> No\nWhy not?", "x"),
+        (6, "user", "> First point\n> Second point\n> Third point\nBlank lines lost", "x"),
+        (7, "user", "> > First point\nNo\n> No", "x"),
+        (8, "user", "> > Third point\n> No\nAgain", "x"),
+        (9, "user", "> Third point\n> \n> never said\nPartly known", "x"),
+    ]
+    got = {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: 1, 5: 4, 6: 1, 7: 4, 8: 4, 9: 1}
+
+
+def test_common_passages_decide_like_rare_ones(spark):
+    # every reply is compared with all earlier messages, by the rule itself
+    pick = random.Random(5)
+    rows, seen, expected = [], [], {}
+    for i in range(400):
+        own, quote, deep = ({f"w{int(pick.random() ** 3 * 60)}" for _ in range(pick.randint(0, 3))} for _ in range(3))
+        level = lambda texts, mark: "\n\n".join(f"{mark}{t}" for t in sorted(texts))
+        rows.append((i, "user", "\n\n".join([level(deep, "> > "), level(quote, "> "), level(own, "")]), "x"))
+        own, quote, deep = (t | ({" ".join(sorted(t))} if t else set()) for t in (own, quote, deep))
+        best = max(((len(quote & o), len(deep & q), j) for j, (o, q) in enumerate(seen) if quote & o), default=None)
+        expected[i] = best and best[2]
+        seen.append((own, quote))
+    got = {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected
