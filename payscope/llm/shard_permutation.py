@@ -44,7 +44,7 @@ def permuted(number: Column, n: int, seed: int = 0) -> Column:
     return F.aggregate(steps, network(number), lambda x, _: F.when(x < n, x).otherwise(network(x)))
 
 
-def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+def numbered(rows: DataFrame, order: list[str] | list[Column]) -> DataFrame:
     """``rows`` with ``row_number`` from 0 in the given order, without bringing
     them together: sorted ranges are stored, and their sizes give each range its
     first number."""
