@@ -7,7 +7,7 @@ was the own text of the message that is answered, a passage of the second level
 was quoted there, and so on. The original is the earlier message with most of the
 first-level passages; of equal ones, that with most of the deeper ones, and then
 the latest. Links are then followed to the first message, which names the
-conversation, and the path of message ids from there gives the order.
+conversation. Message ids give the order in it.
 """
 
 from __future__ import annotations
@@ -142,11 +142,11 @@ def conversations(
     messages: DataFrame, id_col: str = "message_id", role_col: str = "role", body_col: str = "body"
 ) -> DataFrame:
     """Per message ``conversation_id`` (its first message), ``message_id``,
-    ``parent_id``, ``depth``, ``reply_path`` (ids from the first message to this
-    one: its order in the conversation), ``role``, ``text`` and ``turn``, the text
-    in chat format.
+    ``parent_id``, ``depth`` (replies from the first message to this one), ``role``,
+    ``text`` and ``turn``, the text in chat format.
 
-    Ids rise with time. A message that quotes nothing, or nothing known, begins a
+    Ids rise with time, so a conversation in the order of its ids has each reply
+    after its parent. A message that quotes nothing, or nothing known, begins a
     conversation. Null bodies count as empty. Of rows that share an id, one with
     the greatest text stays. Rows without an id are left out: they have no place
     in time.
@@ -156,25 +156,22 @@ def conversations(
     rows = stored(rows.groupBy("id").agg(F.max(best).alias("m")).select("id", "m.*"), "messages")
     links = stored(rows.select("id").join(answered(rows), "id", "left"), "links")
 
-    # each round doubles the stretch of the path that is known
-    paths = links.select("id", F.col("parent").alias("above"), F.array("id").alias("path"))
+    # each round doubles the stretch to the ancestor that is known; rows that
+    # have reached their first message leave the rounds
+    start = F.coalesce("parent", "id").alias("root")
+    paths = links.select("id", "parent", F.col("parent").alias("above"), start, F.col("parent").isNotNull().cast("long").alias("depth"))
     while paths.filter("above is not null").limit(1).count():
-        upper = paths.select(F.col("id").alias("above"), F.col("above").alias("next"), F.col("path").alias("start"))
-        paths = stored(
-            paths.join(upper, "above", "left").select(
-                "id", F.col("next").alias("above"), F.concat(F.coalesce("start", F.array().cast("array<long>")), "path").alias("path")
-            ),
-            "paths",
-        )
+        upper = paths.select(F.col("id").alias("above"), F.col("above").alias("next"), F.col("root").alias("top"), F.col("depth").alias("more"))
+        further = paths.filter("above is not null").join(upper, "above")
+        further = further.select("id", "parent", F.col("next").alias("above"), F.col("top").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+        paths = stored(further.unionAll(paths.filter("above is null")), "paths")
     return (
-        rows.join(links, "id")
-        .join(paths, "id")
+        rows.join(paths, "id")
         .select(
-            F.element_at("path", 1).alias("conversation_id"),
+            F.col("root").alias("conversation_id"),
             F.col("id").alias("message_id"),
             F.col("parent").alias("parent_id"),
-            (F.size("path") - 1).alias("depth"),
-            F.col("path").alias("reply_path"),
+            "depth",
             "role",
             "text",
             F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), "text").alias("turn"),

@@ -7,6 +7,11 @@ from payscope.llm.quoted_replies import conversations
 SCHEMA = "message_id long, role string, body string, depth string"
 
 
+def path(got, i):
+    """Ids from the first message of the conversation to message ``i``."""
+    return [*(path(got, got[i].parent_id) if got[i].parent_id else []), i]
+
+
 def test_replies_are_linked_ordered_and_without_quotes(spark):
     rows = [
         (1, "user", "Hello  there\nfriend", "x"),
@@ -21,7 +26,8 @@ def test_replies_are_linked_ordered_and_without_quotes(spark):
         (9, "user", "> Fine", None),
     ]
     got = {r.message_id: r for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert {i: list(r.reply_path) for i, r in got.items()} == {
+    assert all((r.conversation_id, r.depth) == (path(got, i)[0], len(path(got, i)) - 1) for i, r in got.items())
+    assert {i: path(got, i) for i in got} == {
         1: [1], 2: [2], 3: [2, 3], 4: [2, 3, 4], 5: [2, 3, 5], 6: [2, 3, 4, 6], 7: [7], 8: [8],
         9: [2, 3, 4, 6, 9],
     }
@@ -69,3 +75,10 @@ def test_common_passages_decide_like_rare_ones(spark):
         seen.append((own, quote))
     got = {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == expected
+
+
+def test_rows_of_a_long_chain_stay_small(spark):
+    rows = [(i, "user", f"> word{i - 1}\nword{i}", "x") for i in range(1, 301)]
+    got = conversations(spark.createDataFrame(rows, SCHEMA))
+    assert not [f.name for f in got.schema if f.dataType.typeName() == "array"]
+    assert sorted((r.message_id, r.conversation_id, r.depth) for r in got.collect()) == [(i, 1, i - 1) for i in range(1, 301)]
