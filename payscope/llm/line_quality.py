@@ -6,7 +6,12 @@ Rules look at one line at a time:
   stop), and marks and symbols make up a small share of their characters;
 * *navigation*: menus and link lists are held together by separators or by
   arrows, or consist of very short items;
-* *boilerplate*: rights, licence, cookie and sign-up notices.
+* *boilerplate*: rights, licence, cookie and sign-up notices. A phrase of these
+  condemns a short line, or one that it makes up a large part of, not an article
+  that mentions it.
+
+Lines of text that was wrapped at a fixed width count as one for their end and for
+boilerplate.
 
 Failing lines are removed. A document is rejected when more than
 ``MAX_LOST`` of its characters went with them, or when it is too short or
@@ -27,6 +32,11 @@ MAX_LOST = 0.5
 MAX_MARKS = 0.15
 MAX_SEPARATORS = 0.25
 MIN_WORDS = 50
+# Bytes up to which one boilerplate phrase is enough, and the share of longer lines.
+SHORT_LINE = 100
+MAX_PHRASES = 0.2
+# Characters of a line that can have been wrapped.
+MIN_WRAPPED = 40
 
 BOILERPLATE = (
     "all rights reserved", "licensed under", "released under the", "cookie policy", "we use cookies",
@@ -89,6 +99,25 @@ def text_counts(block: Block) -> dict[str, np.ndarray]:
     }
 
 
+def wrapped_runs(
+    block: Block, begin: np.ndarray, end: np.ndarray, first: np.ndarray, last: np.ndarray, closed: np.ndarray
+) -> np.ndarray:
+    """Where each run of lines begins that wrapping has made of one. A line goes on
+    in the next if it has no closing mark and the next word would have made it
+    wider than all lines around it, up to the next blank ones."""
+    chars = np.concatenate(([0], np.cumsum(_CHARACTER[block.data], dtype=np.int64)))
+    width = chars[last] - chars[first]
+    apart = np.ones(len(begin), dtype=bool)
+    apart[1:] = (begin[1:] != end[:-1]) | np.isin(begin[1:], block.offsets)
+    around = np.flatnonzero(apart)
+    widest = np.maximum.reduceat(width, around)[np.cumsum(apart) - 1]
+    starts, ends, _ = words(block)
+    word = chars[ends[np.searchsorted(starts, first)]] - chars[first]
+    goes_on = ~closed[:-1] & (width[:-1] >= MIN_WRAPPED) & (width[:-1] + 1 + word[1:] > widest[:-1])
+    apart[1:] |= ~goes_on
+    return np.flatnonzero(apart)
+
+
 def failing_lines(block: Block, begin: np.ndarray, end: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Which lines break a rule. ``first`` and ``last`` delimit each line
     without its outer white space; lines are not blank."""
@@ -105,17 +134,22 @@ def failing_lines(block: Block, begin: np.ndarray, end: np.ndarray, first: np.nd
     starts, _, _ = words(block)
     n_words = np.searchsorted(starts, end) - np.searchsorted(starts, begin)
     menu = separators[last] - separators[first] > MAX_SEPARATORS * n_words
+    runs = wrapped_runs(block, begin, end, first, last, closed)
+    run = np.searchsorted(runs, np.arange(len(begin)), side="right") - 1
+    final = np.append(runs[1:], len(begin)) - 1
     # a long line with a full stop inside is prose that was cut
     stops = total(data == 46)
-    cut_prose = (n_words >= 10) & (stops[last] > stops[first])
-    fails = ~(closed | cut_prose) | dense | menu
+    cut_prose = (np.add.reduceat(n_words, runs) >= 10) & (stops[last[final]] > stops[first[runs]])
+    phrases = np.zeros(len(runs), dtype=np.int64)
     text = data.tobytes().lower()
     for phrase in BOILERPLATE:
         at = text.find(phrase.encode())
         while at >= 0:
-            fails[np.searchsorted(begin, at, side="right") - 1] = True
+            phrases[run[np.searchsorted(begin, at, side="right") - 1]] += len(phrase)
             at = text.find(phrase.encode(), at + 1)
-    return fails
+    length = last[final] - first[runs]
+    notice = (phrases > 0) & ((length <= SHORT_LINE) | (phrases > MAX_PHRASES * length))
+    return dense | menu | (~(closed[final] | cut_prose) | notice)[run]
 
 
 def clean_block(block: Block) -> dict[str, np.ndarray | list]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from payscope.llm.line_quality import keep_clean_texts, line_quality_report
@@ -47,3 +48,18 @@ def test_failing_lines_go_and_documents_that_lose_too_much(spark):
 
 def test_empty_table(spark):
     assert line_quality_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_articles_that_mention_notices_stay(spark):
+    article = f"{PROSE} They read the terms of service. {PROSE.upper()} All rights reserved."
+    notice = "All rights reserved. See our privacy policy, our cookie policy, the terms of use and the terms of service, or go back to top."
+    rows = [(1, article, "x", 0), (2, f"{PROSE}\n{notice}\nBack to top.", "x", 0)]
+    got = {r.doc_id: r.text for r in keep_clean_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: article, 2: f"{PROSE}\n"}
+
+
+def test_wrapped_prose_stays_whole(spark):
+    wrapped = textwrap.fill(f"{PROSE[:-1]} and so they agreed to the terms of service of the new shop in the end.", 72)
+    rows = [(1, f"A headline\n\n{wrapped}\n\nHome\nAbout us\nNews", "x", 0), (2, f"{wrapped}\n\n{wrapped.upper()}", "x", 0)]
+    got = {r.doc_id: r.text for r in keep_clean_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: f"\n{wrapped}\n\n", 2: rows[1][1]}
