@@ -10,6 +10,7 @@ from payscope.llm import (
     language,
     line_quality,
     main_text,
+    odd_sketches,
     repeated_passages,
     sequence_packing,
     shard_permutation,
@@ -65,3 +66,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_text_report(_table(spark, folder, "pages"))
+
+
+def sketched_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 5-word shingles."""
+    return odd_sketches.near_copy_report(_table(spark, folder, "documents"))

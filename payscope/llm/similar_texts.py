@@ -16,14 +16,9 @@ combinations of tokens as index keys where single tokens are too common:
   are the keys. ``c`` grows with the size class of the set, which keeps the
   number of pairs in proportion to the set.
 
-Sets that are equal are one node. Among the nodes of an index key, each is first
-verified against the smallest one. Profiles (how many shingles of a set fall into
-each of 256 ranges) bound the overlap of a pair from above, so the texts of most
-unlike pairs are never compared. Members of large groups of near copies
-are thereby connected without looking at all their pairs. Then only keys
-whose nodes are not all connected yet are left; of these, every pair from
-different groups is verified too, so no link that would join two groups is
-missed.
+Profiles (how many shingles of a set fall into each of 256 ranges) bound the
+overlap of a pair from above, so the texts of most unlike pairs are never
+compared. ``set_links`` makes groups of the candidates.
 """
 
 from __future__ import annotations
@@ -37,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.components import connected_components
+from payscope.llm.set_links import lower_ascii, similar_components
 from payscope.llm.storage import stored
 from payscope.llm.text_blocks import blocks, mix, shingles
 
@@ -46,11 +41,6 @@ _CHUNK = 1 << 14
 _FULL = np.iinfo(np.uint16).max
 
 
-def lower_ascii(column: pa.Array) -> pa.Array:
-    """A to Z in lower case, every other character as it is."""
-    return pa.array([None if t is None else t.lower() for t in column.cast(pa.large_binary()).to_pylist()], pa.large_binary())
-
-
 def bucket_counts(texts: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all texts fall into each of 2**20 buckets."""
 
@@ -113,10 +103,10 @@ def profile(tokens: np.ndarray) -> bytes:
     return np.minimum(counts, _FULL).astype(np.uint16).tobytes()
 
 
-def overlap_bound(a: bytes, b: bytes) -> int:
-    """At most so many shingles are in both sets."""
-    least = np.minimum(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16))
-    return int(least.sum()) if least.max() < _FULL else 1 << 62
+def overlap_possible(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these profiles can have enough shingles in common."""
+    least = np.minimum(a.view(np.uint16), b.view(np.uint16))
+    return ((100 + percent) * least.sum(axis=1, dtype=np.int64) >= percent * (n + m)) | (least.max(axis=1) == _FULL)
 
 
 def similar_groups(
@@ -152,7 +142,7 @@ def similar_groups(
                         "id": ids.slice(block.first, len(block)),
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                        "profile": pa.array([profile(s) for s in sets], pa.binary()),
+                        "sketch": pa.array([profile(s) for s in sets], pa.binary()),
                         "keys": pa.array(
                             [index_keys(s, shared.value, limit, threshold).view(np.int64) if len(s) else None for s in sets],
                             pa.list_(pa.int64()),
@@ -161,99 +151,9 @@ def similar_groups(
                 )
 
     sets = stored(
-        texts.mapInArrow(describe, "id long, n_shingles long, digest binary, profile binary, keys array<long>"), "shingle-sets"
-    )
-    # equal digests stand for equal sets, so any row of a digest has its keys and profile
-    equal = [F.first(c).alias(c) for c in ("n_shingles", "profile", "keys")]
-    nodes = sets.filter("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("node"), *equal)
-    nodes = stored(nodes, "distinct-sets")
-    index = nodes.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("n"))
-    fits = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    heads = index.groupBy("key").agg(F.min_by("n", "node").alias("m"), F.min("node").alias("head"), F.max("node").alias("last"))
-    heads = heads.filter("head < last").drop("last")
-    stars = index.join(heads, "key").filter(F.col("head") < F.col("node")).filter(fits)
-    tried = stored(stars.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    profiles = nodes.select("node", "profile")
-    links = stored(verified(tried, profiles, texts, size, percent), "links")
-    groups = connected_components(links)
-
-    # keys whose nodes are still in different groups
-    grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    grouped = stored(grouped.join(split.select("key"), "key", "left_semi"), "split-keys")
-    other = grouped.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = (
-        grouped.join(other, "key")
-        .filter((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")))
-        .filter(fits)
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        texts.mapInArrow(describe, "id long, n_shingles long, digest binary, sketch binary, keys array<long>"), "shingle-sets"
     )
-    more = verified(rest, profiles, texts, size, percent)
-    # only groups are joined now, so their names stand for their members
-    name = lambda side: F.coalesce(F.col(f"{side}.component"), F.col(f"more.{'a' if side == 'x' else 'b'}"))
-    joined = (
-        more.alias("more")
-        .join(groups.alias("x"), F.col("more.a") == F.col("x.node"), "left")
-        .join(groups.alias("y"), F.col("more.b") == F.col("y.node"), "left")
-        .select(name("x").alias("a"), name("y").alias("b"))
-    )
-    joined = stored(joined, "joined-groups")
-    if joined.limit(1).count():
-        merged = connected_components(joined).withColumnRenamed("component", "merged")
-        alone = merged.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
-        groups = (
-            groups.unionAll(alone)
-            .join(merged.select(F.col("node").alias("component"), "merged"), "component", "left")
-            .select("node", F.coalesce("merged", "component").alias("component"))
-        )
-
-    by_set = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    whole = sets.select("id", "n_shingles", "digest").join(by_set, "digest", "left")
-    return whole.select(
-        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")
-    )
-
-
-def verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are as similar as asked."""
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["profile_a"].to_pylist(), batch["profile_b"].to_pylist()):
-                both = overlap_bound(x, y)
-                total = int(np.frombuffer(x, np.uint16).sum(dtype=np.int64) + np.frombuffer(y, np.uint16).sum(dtype=np.int64))
-                keep.append((100 + percent) * both >= percent * total)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one = profiles.select(F.col("node").alias("a"), F.col("profile").alias("profile_a"))
-    two = profiles.select(F.col("node").alias("b"), F.col("profile").alias("profile_b"))
-    pairs = pairs.join(one, "a").join(two, "b").select("a", "b", "profile_a", "profile_b")
-    pairs = stored(pairs.mapInArrow(possible, "a long, b long"), "possible-pairs")
-    ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    texts = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            done = 0
-            sides = []
-            for name in ("text_a", "text_b"):
-                own = []
-                for block in blocks(lower_ascii(batch[name])):
-                    runs, before = shingles(block, size)
-                    own += [np.unique(runs[a:b]) for a, b in zip(before[:-1], before[1:])]
-                sides.append(own)
-            for done, (x, y) in enumerate(zip(*sides)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep[done] = both and 100 * both >= percent * (len(x) + len(y) - both)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return similar_components(sets, texts, size, percent, lambda *pair: overlap_possible(*pair, percent))
 
 
 def similar_text_report(docs: DataFrame) -> DataFrame:
