@@ -8,9 +8,10 @@ least one, and by a small sketch that tells most unlike pairs apart. From there:
   its keys, which connects most members of a group of near copies: the pairs
   are at most as many as the index entries.
 * Where the other nodes of a head are still in different groups, they are
-  compared with each other inside tasks. A task counts the common shingles
-  of up to 4,096 nodes at once and returns only links that join two groups,
-  so that what it returns grows with the nodes and not with their pairs. Larger
+  compared with each other inside tasks, first by their sketches and then, where
+  a node has a possible partner, by counting the common shingles of up to
+  4,096 nodes at once. Tasks return nodes and links that join two groups,
+  so that what they return grows with the nodes and not with their pairs. Larger
   sets of nodes are dealt to several tasks, so that every two nodes meet in one.
 
 Links are decided on the full sets of shingles.
@@ -75,7 +76,8 @@ def similar_components(sets: DataFrame, texts: DataFrame, size: int, percent: in
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     rest = grouped.join(split.select("key"), "key", "left_semi").select("head", "node", "component", "n").distinct()
-    joined = stored(_links_within(stored(rest, "split-groups"), texts, size, percent), "joined-groups")
+    rest = stored(_with_partner(stored(rest, "split-groups"), nodes, possible), "split-groups")
+    joined = stored(_links_within(rest, texts, size, percent), "joined-groups")
     if joined.limit(1).count():
         merged = connected_components(joined).withColumnRenamed("component", "merged")
         alone = merged.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
@@ -154,18 +156,50 @@ def joining_links(sets: list[np.ndarray], groups: np.ndarray, sides: np.ndarray,
     return links
 
 
-def _links_within(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between components of nodes that have the same head."""
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` (``head``, ``node``, ``component``, ``n``) dealt to tasks
+    ``head``, ``x``, ``y``, so that every two nodes of a head meet."""
     parts = F.greatest(F.ceil(F.count("*") / PART_NODES), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int")
     totals = members.groupBy("head").agg(parts.alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (
+    return (
         members.join(totals, "head")
-        .withColumn("part", part)
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("head", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "node", "component")
+        .select("head", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "node", "component", "n")
     )
-    dealt = dealt.join(texts.withColumnRenamed("id", "node"), "node").repartition("head", "x", "y").sortWithinPartitions("head", "x", "y")
+
+
+def _together(dealt: DataFrame) -> DataFrame:
+    return dealt.repartition("head", "x", "y").sortWithinPartitions("head", "x", "y")
+
+
+def _with_partner(members: DataFrame, nodes: DataFrame, possible: Possible) -> DataFrame:
+    """The members whose sketch allows a link to another component of their head."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ("head", "x", "y", "node", "component", "n", "sketch")
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
+        for (head, _, _), own in groupby(rows, lambda r: r[:3]):
+            own = list(own)
+            node, component, n = (np.array(c) for c in list(zip(*own))[3:6])
+            sketches = np.frombuffer(b"".join(r[6] for r in own), np.uint8).reshape(len(own), -1)
+            found = np.zeros(len(own), dtype=bool)
+            for i in range(len(own)):
+                others = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+                if len(others):
+                    near = possible(np.repeat(sketches[i : i + 1], len(others), axis=0), sketches[others], np.full(len(others), n[i]), n[others])
+                    found[others[near]] = True
+                    found[i] |= near.any()
+            if found.any():
+                yield pa.RecordBatch.from_pydict({"head": pa.array([head] * int(found.sum()), pa.int64()), "node": pa.array(node[found], pa.int64())})
+
+    dealt = _together(_dealt(members).join(nodes.select("node", "sketch"), "node"))
+    found = dealt.select("head", "x", "y", "node", "component", "n", "sketch").mapInArrow(look, "head long, node long")
+    return members.join(found.distinct(), ["head", "node"])
+
+
+def _links_within(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between components of nodes that have the same head."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -180,4 +214,5 @@ def _links_within(members: DataFrame, texts: DataFrame, size: int, percent: int)
             if links:
                 yield pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in links], pa.int64()), "b": pa.array([p[1] for p in links], pa.int64())})
 
+    dealt = _together(_dealt(members).join(texts.withColumnRenamed("id", "node"), "node"))
     return dealt.select("head", "x", "y", "part", "component", "text").mapInArrow(compare, "a long, b long").distinct()
