@@ -15,6 +15,7 @@ currency and the rate day; a row that matches two rate rows appears twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,7 +82,7 @@ class DayRange:
         )
 
 
-def _time_bounds(col: str, days: DayRange | None) -> Column | None:
+def time_bounds(col: str, days: DayRange | None) -> Column | None:
     """Predicate on a raw timestamp column that Parquet can push down.
 
     ``date(ts) between a and b`` is rewritten as ``ts >= a and ts < b + 1``
@@ -142,14 +143,14 @@ def convert_to_usd(
     return joined.withColumn(out, usd).drop("_rate_currency", "_rate_day", "_rate")
 
 
-def normalize_payins(raw: DataFrame, rates: DataFrame, days: DayRange | None = None) -> DataFrame:
+def normalize_payins(raw: DataFrame, rates: DataFrame, days: DayRange | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """Pay-in rows as facts: status from the main status, else the response code.
 
     Amounts count under the broad success policy and convert at the rate of
-    the business day.
+    the business day. ``also`` adds columns made from the raw row.
     """
     by_col = "busi_date" if days is None or days.by == "business" else "create_time"
-    cond = _time_bounds(by_col, days)
+    cond = time_bounds(by_col, days)
     src = raw if cond is None else raw.where(cond)
     status = F.upper(F.coalesce("channel_order_status", "payrespinfo_code"))
     base = src.select(
@@ -164,6 +165,7 @@ def normalize_payins(raw: DataFrame, rates: DataFrame, days: DayRange | None = N
         status.alias("status"),
         "pay_currency",
         "pay_amount",
+        *also,
     )
     out = convert_to_usd(
         base,
@@ -176,11 +178,11 @@ def normalize_payins(raw: DataFrame, rates: DataFrame, days: DayRange | None = N
     return out.drop("pay_currency", "pay_amount")
 
 
-def normalize_payouts(raw: DataFrame, rates: DataFrame, days: DayRange | None = None) -> DataFrame:
+def normalize_payouts(raw: DataFrame, rates: DataFrame, days: DayRange | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """Payout rows as facts: amounts count only when SUCCESS or PAID and
     convert at the rate of the creation day."""
     by_col = "busi_date" if days is None or days.by == "business" else "create_time"
-    cond = _time_bounds(by_col, days)
+    cond = time_bounds(by_col, days)
     src = raw if cond is None else raw.where(cond)
     base = src.select(
         "transaction_id",
@@ -194,6 +196,7 @@ def normalize_payouts(raw: DataFrame, rates: DataFrame, days: DayRange | None =
         F.upper("transaction_status").alias("status"),
         "payout_currency",
         "amount",
+        *also,
     )
     out = convert_to_usd(
         base,
@@ -238,20 +241,16 @@ def build_transactions(payins: DataFrame, payouts: DataFrame, rates: DataFrame)
     return transactions(payins, payouts, rates, with_names=False)
 
 
-def write_transactions(
-    tx: DataFrame, target: str, mode: str = "errorifexists", files_per_day: int = 8, max_records_per_file: int = 5_000_000
-) -> None:
+def write_transactions(tx: DataFrame, target: str, mode: str = "errorifexists", max_records_per_file: int = 5_000_000) -> None:
     """Store the fact table partitioned by business date.
 
     Partitioning by ``transaction_date`` lets every date-scoped report prune
-    to the days it reads. Rows of one day are spread over ``files_per_day``
-    writer tasks by a hash of the row (deterministic, so a retried task
-    writes the same rows), so a busy day is not written by one task.
+    to the days it reads. Rows are rebalanced by date at run time: small days
+    share a task and get one file each, a busy day is split over several.
     A rebuild goes to a new folder, so no day of an older build can remain.
     """
-    salt = F.pmod(F.xxhash64("transaction_id", "transaction_type", "transaction_time", "amount_usd"), F.lit(files_per_day))
     (
-        tx.repartition("transaction_date", salt)
+        tx.hint("rebalance", F.col("transaction_date"))
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("transaction_date")
@@ -276,7 +275,7 @@ def scope_stored(tx: DataFrame, days: DayRange | None) -> DataFrame:
         if days.end is not None:
             cond = cond & (F.col("transaction_date") <= F.lit(days.end))
         return tx.where(cond)
-    return tx.where(_time_bounds("transaction_time", days))
+    return tx.where(time_bounds("transaction_time", days))
 
 
 def normalize_flat_export(export: DataFrame, rates: DataFrame, days: DayRange | None = None) -> DataFrame:
@@ -285,7 +284,7 @@ def normalize_flat_export(export: DataFrame, rates: DataFrame, days: DayRange |
     The export has no key and no direction; its rows are treated as pay-ins,
     gated by the broad policy and converted at the rate of the payment day.
     """
-    cond = _time_bounds("pay_time", days)
+    cond = time_bounds("pay_time", days)
     src = export if cond is None else export.where(cond)
     base = src.select(
         F.lit("payin").alias("transaction_type"),

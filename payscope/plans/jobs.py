@@ -26,12 +26,18 @@ from payscope.operators.transactions import (
     transactions,
     write_transactions,
 )
+from payscope.operators.upkeep import upsert
 from payscope.plans import (
+    checkouts,
     flat_export,
     merchant_features,
     merchant_review,
     monthly,
     overview,
+    reconciliation,
+    rollups,
+    screening,
+    series,
     signals,
     user_review,
     watchlists,
@@ -39,7 +45,10 @@ from payscope.plans import (
 )
 from payscope.session import shared_folder
 from payscope.sources import feeds, publish
+from payscope.sources.parted import PartedTable
 from payscope.sources.tables import SCHEMAS, PaymentTables, read_table, table_path
+from payscope.streaming.daily_kpis import daily_kpis, run_daily_kpi_stream
+from payscope.streaming.rollups import refresh_from_feeds
 from payscope.streaming.transactions import run_transaction_stream
 
 GENERATED_AT = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -559,6 +568,103 @@ def stream_transactions(
     return read_stored_transactions(spark, target)
 
 
+def upsert_payin_orders(
+    spark: SparkSession, folder: str, target: str | None = None, as_of=DEFAULT_AS_OF, recent_days: int | None = None
+) -> DataFrame:
+    """Merge the delivered pay-ins into a stored table with one current row per
+    order, and return that table.
+
+    A new table first takes in the history and then the last week. Later runs
+    on the same ``target`` can merge the latest days alone (``recent_days``)."""
+    t = _tables(spark, folder)
+    table = PartedTable(spark, target or feeds.fresh_folder(shared_folder(spark), "payin_orders"), SCHEMAS["payin_orders"])
+    recent = F.col("busi_date") >= F.lit(_days_before(as_of, recent_days or 7))
+    for days in [recent] if recent_days else [~recent, recent]:
+        upsert(table, t.payins.where(days), "trade_no", "update_time")
+    return table.read()
+
+
+def refresh_payment_rollup(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Add newly delivered payments to a stored table of activity per day,
+    merchant and user, and return it. Pass the same ``target`` and
+    ``checkpoint`` to go on from the last run."""
+    if target is None:
+        run = feeds.fresh_folder(shared_folder(spark), "payment_rollup")
+        target, checkpoint = f"{run}/table", f"{run}/checkpoint"
+    checkpoint = checkpoint or f"{target.rstrip('/')}_checkpoint"
+    table, rates = PartedTable(spark, target, rollups.ROLLUP_SCHEMA), _tables(spark, folder).rates
+    payins, payouts = table_path(folder, "payin_orders"), table_path(folder, "payout_orders")
+    refresh_from_feeds(spark, payins, payouts, rates, rollups.payment_rollup(), table, checkpoint)
+    return rollups.with_plain_amounts(table.read())
+
+
+def stream_daily_kpis(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Bring the live figures per day and direction up to date and return them.
+    Pass the same ``target`` and ``checkpoint`` to resume."""
+    if target is None:
+        run = feeds.fresh_folder(shared_folder(spark), "daily_kpis")
+        target, checkpoint = f"{run}/table", f"{run}/checkpoint"
+    checkpoint = checkpoint or f"{target.rstrip('/')}_checkpoint"
+    rates = _tables(spark, folder).rates
+    payins, payouts = table_path(folder, "payin_orders"), table_path(folder, "payout_orders")
+    return daily_kpis(run_daily_kpi_stream(spark, payins, payouts, rates, target, checkpoint))
+
+
+# ---------------------------------------------------------------- checkouts and gaps
+
+
+def merchant_failure_reasons(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 180) -> DataFrame:
+    t = _tables(spark, folder)
+    return checkouts.merchant_failure_reasons(t.payins, t.rates, DayRange.of(_days_before(as_of, days), as_of))
+
+
+def merchant_checkout_funnel(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 180, pause_minutes: int = 30) -> DataFrame:
+    payins = _tables(spark, folder).payins
+    return checkouts.merchant_checkout_funnel(payins, DayRange.of(_days_before(as_of, days), as_of), dt.timedelta(minutes=pause_minutes))
+
+
+def unconverted_volume(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return reconciliation.unconverted_volume(t.payins, t.payouts, t.rates)
+
+
+def reconcile_flat_export(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 60) -> DataFrame:
+    t = _tables(spark, folder)
+    return reconciliation.reconcile_flat_export(t.export, t.payins, DayRange.of(_days_before(as_of, days - 1), as_of))
+
+
+# ---------------------------------------------------------------- series
+
+
+def merchant_seasonality(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.merchant_seasonality(_tx(_tables(spark, folder), None, as_of), as_date(as_of))
+
+
+def merchant_volume_forecast(spark: SparkSession, folder: str, month=DEFAULT_MONTH, months: int = 12) -> DataFrame:
+    """Volume expected in the month after ``month``."""
+    first, last = month_bounds(month)
+    return series.merchant_volume_forecast(_tx(_tables(spark, folder), add_months(first, 1 - months), last), first, months)
+
+
+# ---------------------------------------------------------------- cases for review
+
+
+def payment_anomaly_sample(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, size: int = 10) -> DataFrame:
+    t = _tables(spark, folder)
+    return screening.payment_anomaly_sample(t.payins, t.payouts, t.rates, as_date(as_of), size)
+
+
+def blacklist_hits(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 180) -> DataFrame:
+    t = _tables(spark, folder)
+    tx = _tx(t, _days_before(as_of, days), as_of)
+    return screening.blacklist_hits(t.payins, t.payouts, t.table("user_attributes"), t.table("blacklist"), tx, as_date(as_of))
+
+
+def linked_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return screening.linked_users(t.payouts, t.table("user_attributes"))
+
+
 # ---------------------------------------------------------------- dashboard watchlists
 
 

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 PUBLISH_SCHEMA = "dataset string, version string, path string, rows bigint, generated_at timestamp"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    fs, final, jvm = _fs(spark, path)
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    fs, final, jvm = file_system(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
@@ -37,9 +37,9 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish manifest {path}")
 
 
-def _published(spark: SparkSession, root: str) -> list[str]:
+def published_versions(spark: SparkSession, root: str) -> list[str]:
     """File names of the published versions, oldest first."""
-    fs, folder, _ = _fs(spark, f"{root}/_published")
+    fs, folder, _ = file_system(spark, f"{root}/_published")
     if not fs.exists(folder):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
@@ -57,7 +57,7 @@ def publish_datasets(
     ``register_views`` each published table is also a temporary view of the
     session under its dataset name, for SQL clients of the same session."""
     root = target.rstrip("/")
-    names = _published(spark, root)
+    names = published_versions(spark, root)
     number = int(names[-1].split("-")[0]) + 1 if names else 1
     # the rising number, not the time, decides which version is the newest
     version = f"{number:012d}-{generated_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -70,7 +70,7 @@ def publish_datasets(
         rows = spark.read.parquet(path).count()
         written.append((name, version, path, rows, generated_at))
     manifest = {"version": version, "generated_at": generated_at.isoformat(), "datasets": {n: p for n, _, p, _, _ in written}}
-    _write_text_atomically(spark, f"{root}/_published/{version}.json", json.dumps(manifest))
+    write_text_atomically(spark, f"{root}/_published/{version}.json", json.dumps(manifest))
     if register_views:
         for name, _, path, _, _ in written:
             spark.read.parquet(path).createOrReplaceTempView(name)
@@ -79,7 +79,7 @@ def publish_datasets(
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The newest published version of dataset ``name``."""
-    names = _published(spark, target.rstrip("/"))
+    names = published_versions(spark, target.rstrip("/"))
     if not names:
         raise FileNotFoundError(f"nothing published under {target}")
     newest = f"{target.rstrip('/')}/_published/{names[-1]}"

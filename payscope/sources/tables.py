@@ -89,6 +89,24 @@ ATTRIBUTES_SCHEMA = _schema(
     ("onboarded_on", T.DateType()),
 )
 
+USER_ATTRIBUTES_SCHEMA = _schema(
+    ("user_id", T.StringType()),
+    ("user_name", T.StringType()),
+    ("email", T.StringType()),
+    ("phone", T.StringType()),
+    ("risk_status", T.StringType()),
+    ("country", T.StringType()),
+)
+
+BLACKLIST_SCHEMA = _schema(
+    ("entry_id", T.LongType()),
+    ("kind", T.StringType()),
+    ("value", T.StringType()),
+    ("reason", T.StringType()),
+    ("listed_from", T.DateType()),
+    ("listed_to", T.DateType()),
+)
+
 EXPORT_SCHEMA = _schema(
     ("merchant_id", T.StringType()),
     ("merchant_name", T.StringType()),
@@ -132,6 +150,8 @@ SCHEMAS = {
     "fx_rates": RATES_SCHEMA,
     "report_periods": PERIODS_SCHEMA,
     "merchant_attributes": ATTRIBUTES_SCHEMA,
+    "user_attributes": USER_ATTRIBUTES_SCHEMA,
+    "blacklist": BLACKLIST_SCHEMA,
     "payin_export": EXPORT_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
     "merchants": MERCHANTS_SCHEMA,

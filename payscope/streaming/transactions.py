@@ -25,7 +25,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
-def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     """A Parquet file stream of ``path``: a folder of files (new files are new
     rows) or a single file, streamed from its folder with a name filter."""
     reader = spark.readStream.schema(schema)
@@ -39,8 +39,8 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None)
 
 def transaction_stream(spark: SparkSession, payins_path: str, payouts_path: str, rates: DataFrame, max_files: int | None = None) -> DataFrame:
     """Streaming DataFrame of converted transactions from both raw feeds."""
-    payins = _file_stream(spark, payins_path, PAYIN_SCHEMA, max_files)
-    payouts = _file_stream(spark, payouts_path, PAYOUT_SCHEMA, max_files)
+    payins = file_stream(spark, payins_path, PAYIN_SCHEMA, max_files)
+    payouts = file_stream(spark, payouts_path, PAYOUT_SCHEMA, max_files)
     lookup = rate_lookup(rates)
     both = normalize_payins(payins, lookup).unionByName(normalize_payouts(payouts, lookup))
     return both.select(*FACT_COLUMNS)

@@ -17,6 +17,8 @@ TABLES = (
     "merchant_attributes",
     "payin_export",
     "feed_lines",
+    "user_attributes",
+    "blacklist",
 )
 
 
