@@ -10,15 +10,19 @@ small table of owners is then joined to the documents by digest.
 from __future__ import annotations
 
 import hashlib
+import os
 import pickle
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRIE_BYTES = 96 << 20
+TRIE_BYTES = 256 << 20
+NODE_BYTES = 500
+SPILL_BUFFER = 64 << 10
 _NO_ID = -(1 << 63)
 
 
@@ -37,78 +41,130 @@ def _common(a: bytes, b: bytes) -> int:
 
 
 class Node:
-    __slots__ = ("label", "children", "entry")
+    __slots__ = ("label", "children", "entry", "spill")
 
-    def __init__(self, label: bytes, entry: tuple | None):
-        self.label, self.children, self.entry = label, {}, entry
+    def __init__(self, label: bytes):
+        self.label, self.children, self.entry, self.spill = label, {}, None, None
+
+
+class Spill:
+    """The texts below one node, in a temporary file that is open only while it
+    is written or read."""
+
+    def __init__(self, folder: str):
+        self.path, self.waiting, self.size = os.path.join(folder, uuid.uuid4().hex), [], 0
+
+    def add(self, text: bytes, owner: int, rows: int, digest: bytes) -> None:
+        self.waiting.append((text, owner, rows, digest))
+        self.size += len(text) + NODE_BYTES
+        if self.size > SPILL_BUFFER:
+            with open(self.path, "ab") as file:
+                pickle.dump(self.waiting, file)
+            self.waiting, self.size = [], 0
+
+    def read(self) -> Iterator[tuple]:
+        if os.path.exists(self.path):
+            with open(self.path, "rb") as file:
+                end = os.fstat(file.fileno()).st_size
+                while file.tell() < end:
+                    yield from pickle.load(file)
+        yield from self.waiting
 
 
 class OwnerTrie:
-    """Byte strings with their owners. Beyond ``limit`` bytes of labels, whole
-    subtrees below the first branch move to temporary files; texts that belong
-    there follow them, and each file becomes a trie of its own at the end."""
+    """Byte strings with their owners. Beyond ``limit`` bytes of labels and
+    nodes, subtrees move to temporary files. Texts that belong there follow
+    them without the bytes that lead there, and each file becomes a trie of its own
+    at the end."""
 
-    def __init__(self, limit: int = TRIE_BYTES):
-        self.root, self.limit, self.held = Node(b"", None), limit, 0
-        self.spilled: dict[int, object] = {}
+    def __init__(self, limit: int = TRIE_BYTES, folder: tempfile.TemporaryDirectory | None = None):
+        self.root, self.limit, self.held, self.folder, self.spills = Node(b""), limit, 0, folder, []
 
     def insert(self, text: bytes, owner: int, rows: int, digest: bytes) -> None:
-        if text and text[0] in self.spilled:
-            pickle.dump((text[1:], owner, rows, digest), self.spilled[text[0]])
-            return
         node, at = self.root, 0
-        while at < len(text):
+        while node.spill is None and at < len(text):
             child = node.children.get(text[at])
             if child is None:
-                child = node.children[text[at]] = Node(text[at:], None)
-                self.held += len(child.label)
+                child = node.children[text[at]] = Node(text[at:])
+                self.held += len(child.label) + NODE_BYTES
                 node, at = child, len(text)
                 break
             same = _common(child.label, text[at : at + len(child.label)])
             if same < len(child.label):
-                upper = Node(child.label[:same], None)
+                upper = Node(child.label[:same])
                 child.label = child.label[same:]
                 upper.children[child.label[0]] = child
                 node.children[text[at]] = child = upper
+                self.held += NODE_BYTES
             node, at = child, at + same
+        if node.spill:
+            node.spill.add(text[at:], owner, rows, digest)
+            return
         owned, count, _ = node.entry or (owner, 0, digest)
         node.entry = (max(owned, owner), count + rows, digest)
         if self.held > self.limit:
             self._spill()
 
+    def _sizes(self) -> dict[int, int]:
+        """Bytes of the subtree of every node."""
+        order, sizes = [self.root], {}
+        for node in order:
+            order += node.children.values()
+        for node in reversed(order):
+            sizes[id(node)] = len(node.label) + NODE_BYTES + sum(sizes[id(c)] for c in node.children.values())
+        return sizes
+
     def _spill(self) -> None:
-        """Move the subtree with the most bytes to a file."""
-        sizes = {first: sum(len(n.label) for n, _ in _walk(child)) for first, child in self.root.children.items()}
-        first = max(sizes, key=sizes.get)
-        if sizes[first] == len(self.root.children[first].label):
-            return  # a single text
-        self.spilled[first] = file = tempfile.TemporaryFile()
-        for node, text in _walk(self.root.children.pop(first)):
-            if node.entry:
-                owner, rows, digest = node.entry
-                pickle.dump((text[1:], owner, rows, digest), file)
-        self.held -= sizes[first]
+        """Move subtrees of at most half the bytes to files, until half is left.
+        They hang below the last node that has more than half, so a beginning
+        that all texts share is neither written nor met again."""
+        sizes, node = self._sizes(), self.root
+        while heavy := [c for c in node.children.values() if sizes[id(c)] > self.held // 2 and c.children]:
+            node = heavy[0]
+        if self.folder is None:
+            self.folder = tempfile.TemporaryDirectory()
+        for child in sorted(node.children.values(), key=lambda c: -sizes[id(c)]):
+            if self.held <= self.limit // 2:
+                break
+            if child.spill is None:
+                # a long label of few texts goes along, all but its first byte
+                keep = len(child.label) if 2 * len(child.label) < sizes[id(child)] else 1
+                self._move(child, child.label[keep:])
+                child.label = child.label[:keep]
+                self.held -= sizes[id(child)] - keep - NODE_BYTES
+
+    def _move(self, top: Node, begin: bytes) -> None:
+        """Write all texts below ``top`` to a new file, ``begin`` before each."""
+        spill = Spill(self.folder.name)
+        for node, text in _walk(top):
+            if node.spill:
+                for rest, *entry in node.spill.read():
+                    spill.add(begin + text + rest, *entry)
+                self.spills.remove(node.spill)
+            elif node.entry:
+                spill.add(begin + text, *node.entry)
+        top.children, top.entry, top.spill = {}, None, spill
+        self.spills.append(spill)
 
     def entries(self) -> Iterator[tuple[int, int, bytes]]:
         """Owner, number of rows and digest of every text."""
-        for node, _ in _walk(self.root, paths=False):
-            if node.entry:
-                yield node.entry
-        self.root = Node(b"", None)
-        for file in self.spilled.values():
-            file.seek(0)
-            below = OwnerTrie(self.limit)
-            while True:
-                try:
-                    below.insert(*pickle.load(file))
-                except EOFError:
-                    break
-            file.close()
-            yield from below.entries()
+        trie, spills = self, []
+        while True:
+            for node, _ in _walk(trie.root, paths=False):
+                if node.entry:
+                    yield node.entry
+            trie.root = Node(b"")
+            spills += trie.spills
+            if not spills:
+                return
+            trie = OwnerTrie(self.limit, self.folder)
+            for text, *entry in spills.pop().read():
+                trie.insert(text, *entry)
 
 
 def _walk(top: Node, paths: bool = True) -> Iterator[tuple[Node, bytes]]:
-    stack = [(top, top.label)]
+    """All nodes with the bytes that lead from ``top`` to them."""
+    stack = [(top, b"")]
     while stack:
         node, text = stack.pop()
         yield node, text

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from payscope.llm.exact_copies import OwnerTrie, drop_exact_copies, exact_copy_report
 
 SCHEMA = "doc_id long, text string, keep_id string, id string"
@@ -34,14 +36,26 @@ def test_matches_a_dictionary(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted((w[0] for w in want if w[3]), key=str)
 
 
-def test_spilled_subtrees_keep_every_text():
+def odd_shapes():
+    """Texts that make tries wide, deep or lopsided."""
     rng = random.Random(8)
-    trie, want = OwnerTrie(limit=500), {}
-    for i in range(4000):
-        text = bytes(rng.choice(b"abc") for _ in range(rng.randint(0, 8)))
+    short = [bytes(rng.choice(b"abc") for _ in range(rng.randint(0, 8))) for _ in range(4000)]
+    shared = b"x" * 5000
+    return {
+        "short": short,
+        "common beginning": [shared[: rng.choice([10, 5000])] + t for t in short],
+        "each one byte longer": [b"y" * n for n in range(1500)] + [b"y" * n + b"z" for n in range(1500)],
+        "few and long": [bytes([n]) * 40_000 + bytes([m]) for n in range(60) for m in range(3)],
+    }
+
+
+@pytest.mark.parametrize("shape", odd_shapes())
+def test_spilled_subtrees_keep_every_text(shape):
+    trie, want = OwnerTrie(limit=60_000), {}
+    for i, text in enumerate(odd_shapes()[shape]):
         trie.insert(text, i, 1, text)
         want[text] = (i, want.get(text, (0, 0))[1] + 1, text)
-    assert trie.spilled
+    assert trie.spills
     assert sorted(trie.entries()) == sorted(want.values())
 
 
