@@ -2,10 +2,11 @@
 
 Rules look at one line at a time:
 
-* *punctuation*: prose lines end with a closing mark (or are long and hold a full
-  stop), and marks and symbols make up a small share of their characters;
-* *navigation*: menus and link lists are held together by separators or by
-  arrows, or consist of very short items;
+* *punctuation*: prose lines end with a closing mark of any script (or are long and
+  hold a full stop, or are written in a script without one), and marks and symbols
+  make up a small share of their characters;
+* *navigation*: menus and link lists are held together by separators, dots or
+  arrows, or are three or more capitalised words without the end of a sentence;
 * *boilerplate*: rights, licence, cookie and sign-up notices. A phrase of these
   condemns a short line, or one that it makes up a large part of, not an article
   that mentions it.
@@ -20,6 +21,9 @@ repeats itself (see ``text_counts``).
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,8 +51,15 @@ _SYMBOLS = np.isin(np.arange(256), list(b"[#*$%&|<>]"[1:-1]))
 _MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _SEPARATORS = np.isin(np.arange(256), list(b"|<>~"))
 _CLOSING = np.isin(np.arange(256), list(b".!?\"')]:;"))
-# last two bytes of an ellipsis, closing quotes and full stops of other scripts
-_CLOSING_WIDE = (b"\x80\xa6", b"\x80\x9d", b"\x80\x99", b"\xc2\xbb", b"\x80\x82", b"\xbc\x81", b"\xbc\x9f", b"\xa5\xa4")
+_SENTENCE_END = np.isin(np.arange(256), list(b".!?\"')"))
+_CAPITAL = np.isin(np.arange(256), list(range(65, 91)))
+_SMALL = np.isin(np.arange(256), list(range(97, 123)))
+# arrows and dots that stand between the items of a menu; a pair of quotes is none
+_ITEM_MARKS = "\u00b7\u00bb\u203a\u2022\u2192\u25b8"
+_OPENING = "\u00ab\u2039"
+_ITEM_BYTES = re.compile("|".join([f"{mark}(?=\\s|$)" for mark in _ITEM_MARKS] + list(_OPENING)).encode())
+# Thai and Lao mark no end of a sentence
+_UNMARKED = range(0x0E00, 0x0F00)
 _CHARACTER = np.ones(256, dtype=bool)
 _CHARACTER[128:192] = False
 
@@ -118,6 +129,25 @@ def wrapped_runs(
     return np.flatnonzero(apart)
 
 
+def _closes(line: bytes) -> tuple[bool, bool]:
+    """Whether a line that ends outside ASCII ends as prose does, and whether it
+    does so with the end of a sentence."""
+    last = line[-4:].decode(errors="ignore")[-1:]
+    if last and ord(last) in _UNMARKED:
+        return (len(line.decode(errors="ignore")) >= MIN_WRAPPED,) * 2
+    kind = unicodedata.category(last) if last and last not in _ITEM_MARKS else ""
+    # a closing quote can follow any word
+    return kind in ("Po", "Pe", "Pf") or last == "\u00bb", kind == "Po"
+
+
+def _menu_marks(data: np.ndarray) -> np.ndarray:
+    """1 where an arrow or dot stands between items, -1 at opening quotes."""
+    found = np.zeros(len(data), dtype=np.int64)
+    for mark in _ITEM_BYTES.finditer(data.tobytes()):
+        found[mark.start()] = -1 if mark[0].decode() in _OPENING else 1
+    return found
+
+
 def failing_lines(block: Block, begin: np.ndarray, end: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Which lines break a rule. ``first`` and ``last`` delimit each line
     without its outer white space; lines are not blank."""
@@ -128,12 +158,17 @@ def failing_lines(block: Block, begin: np.ndarray, end: np.ndarray, first: np.nd
     size = ink[last] - ink[first]
     tail = data[last - 1]
     closed = _CLOSING[tail]
-    for i in np.flatnonzero(~closed & (tail >= 128)):
-        closed[i] = data[last[i] - 2 : last[i]].tobytes() in _CLOSING_WIDE
+    sentence = _SENTENCE_END[tail]
+    for i in np.flatnonzero(tail >= 128):
+        closed[i], sentence[i] = _closes(data[first[i] : last[i]].tobytes())
     dense = marks[last] - marks[first] > MAX_MARKS * size
     starts, _, _ = words(block)
     n_words = np.searchsorted(starts, end) - np.searchsorted(starts, begin)
-    menu = separators[last] - separators[first] > MAX_SEPARATORS * n_words
+    arrows = total(_menu_marks(data))
+    menu = separators[last] - separators[first] + np.maximum(arrows[last] - arrows[first], 0) > MAX_SEPARATORS * n_words
+    capitals = total(_CAPITAL[data[starts]] & _SMALL[data[np.minimum(starts + 1, len(data) - 1)]])
+    capitals = capitals[np.searchsorted(starts, end)] - capitals[np.searchsorted(starts, begin)]
+    menu |= (capitals == n_words) & (n_words >= 3) & ~sentence
     runs = wrapped_runs(block, begin, end, first, last, closed)
     run = np.searchsorted(runs, np.arange(len(begin)), side="right") - 1
     final = np.append(runs[1:], len(begin)) - 1
@@ -212,7 +247,7 @@ def line_quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_clean_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass, without their failing lines. All columns stay;
-    a column ``n_chars`` is set to the new length."""
+    a column ``n_chars`` is set to the new length. Repeated rows are judged alike."""
     rated = docs.withColumn("_quality", line_quality(text_col)).filter("_quality.kept")
     rated = rated.withColumn(text_col, F.col("_quality.text"))
     if "n_chars" in docs.columns:

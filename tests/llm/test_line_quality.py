@@ -63,3 +63,31 @@ def test_wrapped_prose_stays_whole(spark):
     rows = [(1, f"A headline\n\n{wrapped}\n\nHome\nAbout us\nNews", "x", 0), (2, f"{wrapped}\n\n{wrapped.upper()}", "x", 0)]
     got = {r.doc_id: r.text for r in keep_clean_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: f"\n{wrapped}\n\n", 2: rows[1][1]}
+
+
+# Letters and the end of a sentence; Thai has none. Words are drawn for the test.
+SCRIPTS = {
+    "Urdu": ("ابپتجدرسشکلمنوی", "۔"),
+    "Amharic": ("ሀለመሰረቀበተነአከወደገ", "።"),
+    "Armenian": ("աբգդեզէըթիլխկհմն", "։"),
+    "Hindi": ("कखगचजटडतदनपबमरल", "।"),
+    "French": ("abdeéèilmnoprstu", " \u00bb"),
+    "Thai": ("กขคงจชดตทนบปมรลว", ""),
+}
+
+
+def test_prose_of_every_script_stays_and_menus_go(spark):
+    rng = random.Random(6)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(3, 8)))
+    line = lambda letters, end: " ".join(word(letters) for _ in range(12)).replace(" ", " \u00ab ", end == " \u00bb") + end
+    texts = ["\n".join(line(*script) for _ in range(12)) for script in SCRIPTS.values()]
+    menus = ["Home About News Contact:", "Home \u00bb About \u00bb News", "Start \u203a Shop \u203a Cart \u203a", "Home \u00b7 Login \u00b7 Help.", "One \u2192 Two \u2192 Three!"]
+    rows = [(i, f"{text}\n{menus[i % len(menus)]}", "x", 0) for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in keep_clean_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text + "\n" for i, text in enumerate(texts)}
+
+
+def test_very_long_and_repeated_texts(spark):
+    text = "\n".join(f"Sentence {i} of{i} a{i} long text says {i * 7} new{i} things." for i in range(60_000))
+    got = keep_clean_texts(spark.createDataFrame([(1, text, "x", 0), (1, text, "x", 0)], SCHEMA)).collect()
+    assert [r.text == text for r in got] == [True, True]
