@@ -22,6 +22,7 @@ from payscope.llm.storage import stored
 
 RANGE_BITS = 12
 MISSING = "(missing)"
+BULK_SHARE = 0.25
 
 
 def _weight(level: str, weights: dict[str, float]) -> Column:
@@ -68,7 +69,8 @@ def mix(
     ``weights`` holds weights by level and value (1 where none is set). ``tokens``
     is the budget in words, by default as many as ``docs`` has. Null values of a
     level are one value of their own. Texts without words cost nothing and
-    come with their leaf. Rows that share an id share their fate.
+    come with their leaf. Rows that share an id share their fate. A column
+    ``_epoch`` of ``docs`` is replaced.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     weights = {n: weights.get(level, {}) for n, level in zip(names, levels)}
@@ -109,14 +111,18 @@ def mix(
     more = F.when(F.col("_rest") > 0, F.coalesce(F.col("_order") <= F.col("_end"), F.lit(True))).otherwise(False)
     times = F.least(F.col("_whole") + more.cast("int"), F.lit(max_epochs))
     chosen = chosen.withColumn("_times", times).filter("_times > 0")
-    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_epoch"))
+    return chosen.select(*[c for c in docs.columns if c != "_epoch"], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_epoch"))
 
 
 def corpus_mix(docs: DataFrame) -> DataFrame:
-    """The standing mixture of the corpus: the crawl gets half of the budget and
-    curated sources the other half; English half of each, other languages equal
+    """The standing mixture of the corpus: sources that hold more than a quarter
+    of the documents each, such as a crawl, get half of the budget together and
+    all smaller ones the other half; English half of each, other languages equal
     parts of the rest. The budget is the size of the corpus."""
-    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    sizes = docs.filter("source is not null").groupBy("source").count()
+    # three sources at most
+    bulk = [r.source for r in sizes.filter(F.col("count") > BULK_SHARE * docs.count()).collect()]
+    domain = F.when(F.col("source").isin(bulk), "bulk").otherwise("curated")
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
     return mix(docs, levels, {"lang": {"en": 3.0}}, seed=11)
 

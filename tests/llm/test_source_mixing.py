@@ -22,7 +22,7 @@ def test_shortages_go_to_siblings_first(spark):
 def test_documents_follow_the_weights(spark):
     rows = [(i, "w " * (1 + i % 9), "big" if i % 10 else "small", "_") for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, _epoch string")
-    got = mix(df.drop("_epoch"), {"source": F.col("source")}, {}, max_epochs=3).collect()
+    got = mix(df, {"source": F.col("source")}, {}, max_epochs=3).collect()
     words = Counter()
     for r in got:
         words[r.source] += len(r.text.split())
@@ -35,6 +35,13 @@ def test_documents_follow_the_weights(spark):
     assert set(times.values()) == {3}
 
 
+def test_bulk_sources_get_half_whatever_their_name(spark):
+    sources = ["web"] * 8 + ["books", "news"]
+    df = spark.createDataFrame([(i, "a b c", "en", sources[i % 10]) for i in range(2000)], "doc_id long, text string, lang string, source string")
+    got = Counter(r.source for r in corpus_mix_report(df).collect())
+    assert got["web"] == got["books"] + got["news"] == 1000
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(1, None, None, None), (2, "", "en", "src0"), (None, "a b", "en", "src0"), (3, "a b", None, "src1"), (3, "a b", None, "src1")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
