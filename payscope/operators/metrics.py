@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.rules import ratio, to_double
+from payscope.operators.sequences import null_safe_join
 
 AMOUNT = "amount_usd"
 
@@ -112,3 +113,15 @@ def imbalance_columns(payin: str = "_payin", payout: str = "_payout") -> dict[st
         "imbalance_max": ratio(gap, F.greatest(pin, pout)),
         "imbalance_pct": F.when(total > 0, gap * F.lit(100.0) / total).otherwise(F.lit(0.0)),
     }
+
+
+def counts_against_own(rows: DataFrame, own: DataFrame, key: str, counts: dict[str, Column], salt: str = "amount_usd", parts: int = 64) -> DataFrame:
+    """Per ``key`` how many ``rows`` meet conditions that compare them with the
+    key's own figures in ``own`` (one row per key; a null key is a value).
+
+    Rows are first counted per key and a part that their ``salt`` decides, so the
+    rows of a key that holds most of them are joined and counted by many tasks.
+    """
+    part = F.pmod(F.xxhash64(salt), F.lit(parts))
+    found = null_safe_join(rows, own, [key]).groupBy(key, part.alias("_part")).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    return found.groupBy(key).agg(*[F.sum(n).alias(n) for n in counts])

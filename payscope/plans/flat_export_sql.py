@@ -135,7 +135,7 @@ SELECT s.merchant_rank, s.merchant_id, n.merchant_name,
                        CASE WHEN hv = 1 THEN 'a channel share that varies by over 15 points' END) AS risk_factors,
        CASE WHEN risk_score >= 6 THEN '6 points or more for channel dependence'
             WHEN risk_score >= 4 THEN '4 or 5 points for channel dependence'
-            WHEN risk_score >= 2 THEN 'Below the limits for a review' ELSE 'No special risk, normal monitoring' END AS action,
+            WHEN risk_score >= 2 THEN '2 or 3 points for channel dependence' ELSE 'Fewer than 2 points for channel dependence' END AS action,
        total_volume_usd
 FROM scored s LEFT JOIN names n ON n.merchant_id = s.merchant_id
 """
@@ -322,9 +322,9 @@ SELECT merchant_id, merchant_name, CAST(NULL AS VARCHAR) AS industry, CAST(NULL
        CAST(CASE WHEN off_hours_ratio > 30 THEN 2 WHEN off_hours_ratio > 15 THEN 1 ELSE 0 END AS BIGINT) AS off_hours_score,
        risk_score,
        CASE WHEN risk_score >= 8 THEN 'HIGH_RISK' WHEN risk_score >= 4 THEN 'MEDIUM_RISK' ELSE 'LOW_RISK' END AS assessed_risk_level,
-       CASE WHEN risk_score >= 8 THEN 'High risk: investigate in depth now'
-            WHEN risk_score >= 4 THEN 'Medium risk: monitor more closely'
-            ELSE 'Low risk: keep normal monitoring' END AS note
+       CASE WHEN risk_score >= 8 THEN 'Audit score of 8 or more'
+            WHEN risk_score >= 4 THEN 'Audit score from 4 to 7'
+            ELSE 'Audit score under 4' END AS note
 FROM scored
 """
 )

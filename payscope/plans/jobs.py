@@ -9,6 +9,7 @@ reporting day 2025-11-30 and month 2025-11 of the sample data.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -726,5 +727,6 @@ def publish_dashboard_datasets(
     folder) and return what was published."""
     target = target or feeds.fresh_folder(shared_folder(spark), "dashboard")
     module = globals()
-    builders = {name: (lambda n=name: module[n](spark, folder)) for name in datasets}
+    dated = lambda job: {"generated_at": generated_at} if "generated_at" in inspect.signature(job).parameters else {}
+    builders = {name: (lambda job=module[name]: job(spark, folder, **dated(job))) for name in datasets}
     return publish.publish_datasets(spark, builders, target, generated_at)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payscope.functions.rules import is_success, ratio, to_double
 from payscope.operators.calendar import add_months, in_business_days
 from payscope.operators.dimensions import entity_tenure
-from payscope.operators.metrics import imbalance_columns
+from payscope.operators.metrics import counts_against_own, imbalance_columns
 from payscope.operators.sequences import exact_median
 
 
@@ -25,13 +25,8 @@ def large_payment_counts(tx: DataFrame, as_of: dt.date, multiple: float = 3.0, d
     per = ok.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("success_count"), F.sum("amount_usd").alias("_volume")
     ).withColumn("ticket_usd", ratio(F.col("_volume"), F.col("success_count")))
-    large = (
-        ok.select("merchant_id", "amount_usd")
-        .join(per.select("merchant_id", "ticket_usd"), "merchant_id")
-        .where(to_double("amount_usd") > F.col("ticket_usd") * F.lit(float(multiple)))
-        .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("large_count"))
-    )
+    above = to_double("amount_usd") > F.col("ticket_usd") * F.lit(float(multiple))
+    large = counts_against_own(ok.select("merchant_id", "amount_usd"), per.select("merchant_id", "ticket_usd"), "merchant_id", {"large_count": above})
     out = per.join(large, "merchant_id", "left").withColumn(
         "large_count", F.coalesce("large_count", F.lit(0)).cast("long")
     )

@@ -215,10 +215,9 @@ def _review_sql(high_cut: int, drop_null_users: bool, with_action: bool) -> str:
     users = "AND user_id IS NOT NULL" if drop_null_users else ""
     action = (
         """,
-       CASE overall_risk
-            WHEN 'HIGH' THEN 'At least one review axis is high: open a case'
-            WHEN 'MEDIUM' THEN 'A review axis is raised: check it with the next report'
-            ELSE 'All review axes are low' END AS action"""
+       coalesce('Review: ' || nullif(concat_ws(', ', 'volatility ' || lower(nullif(volatility_risk, 'LOW')),
+           'concentration ' || lower(nullif(concentration_risk, 'LOW')), 'imbalance ' || lower(nullif(imbalance_risk, 'LOW'))), ''),
+           'Nothing to review') AS action"""
         if with_action
         else ""
     )

@@ -121,10 +121,10 @@ SELECT volume_rank, count_rank, merchant_id, merchant_name, industry, risk_level
        current_count, avg_volume_usd, avg_count, g AS growth_pct, volume_cv, age_months, stability,
        growth_pattern, monthly_risk_level,
        CASE monthly_risk_level WHEN 'NO_HISTORY' THEN 'No successful payments in the months before'
-            WHEN 'CRITICAL_RISK' THEN 'Growth and stability both in the worst class'
-            WHEN 'HIGH_RISK' THEN 'Growth or stability far outside the usual range'
-            WHEN 'MEDIUM_RISK' THEN 'Growth or stability outside the usual range'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Below the limits for a review' ELSE 'Growth and stability in the usual range' END AS note
+            WHEN 'CRITICAL_RISK' THEN 'Growth over 200% or variation over 100 at an age under 6 months'
+            WHEN 'HIGH_RISK' THEN 'Growth over 100% or variation over 80 with a high prior risk'
+            WHEN 'MEDIUM_RISK' THEN 'Growth over 50% or variation over 60'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Growth under -30% or variation over 40' ELSE 'Growth from -30% to 50% and variation up to 40' END AS note
 FROM labelled
 """
 )
@@ -151,15 +151,16 @@ ABNORMAL_MERCHANT_GROWTH_SQL = (
     + """
 SELECT merchant_id, merchant_name, industry, risk_level, current_volume_usd, avg_volume_usd, g AS growth_pct,
        volume_cv, age_months, growth_months, decline_months, growth_pattern, monthly_risk_level,
-       CASE growth_pattern WHEN 'EXPLOSIVE_GROWTH_HIGH_RISK' THEN 'Growth in the highest class'
-            WHEN 'RAPID_GROWTH_MEDIUM_RISK' THEN 'Growth in the second class'
-            WHEN 'SHARP_DECLINE' THEN 'Volume fell below the decline limit'
-            WHEN 'STEADY_GROWTH_LOW_RISK' THEN 'Growth within the steady range'
-            ELSE 'Normal variation, no special attention' END AS pattern_note,
+       CASE growth_pattern WHEN 'EXPLOSIVE_GROWTH_HIGH_RISK' THEN 'Growth over 200% with variation over 80'
+            WHEN 'RAPID_GROWTH_MEDIUM_RISK' THEN 'Growth over 100% with variation over 60'
+            WHEN 'SHARP_DECLINE' THEN 'Growth under -50%'
+            WHEN 'STEADY_GROWTH_LOW_RISK' THEN 'Growth over 50% with variation under 40'
+            ELSE 'Growth in none of the named patterns' END AS pattern_note,
        CASE WHEN growth_pattern IN ('EXPLOSIVE_GROWTH_HIGH_RISK', 'RAPID_GROWTH_MEDIUM_RISK')
             THEN 'Compare volume growth with the growth of paying users'
             WHEN growth_pattern = 'SHARP_DECLINE'
             THEN 'Compare failure reasons and channels with the months before'
+            WHEN monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK') THEN 'Compare each month''s volume with the mean of all'
             ELSE 'No follow-up for this growth pattern' END AS action
 FROM labelled
 WHERE growth_pattern NOT IN ('STABLE_BUSINESS', 'NORMAL_VARIATION', 'NO_HISTORY') OR monthly_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
@@ -248,9 +249,9 @@ SELECT r.merchant_id, d.merchant_name, d.industry, d.risk_level, r.volume_rank A
        CASE WHEN g > 100 THEN 'EXPLOSIVE_GROWTH' WHEN g > 50 THEN 'FAST_GROWTH' WHEN g > 20 THEN 'STEADY_GROWTH'
             WHEN g >= -20 THEN 'FLAT' WHEN g > -50 THEN 'FALLING' ELSE 'PLUNGING' END AS growth_label,
        g AS growth_pct, d AS share_change, ma3_volume_usd, ma3_share, anomaly_flag, channel_risk_level,
-       CASE channel_risk_level WHEN 'CRITICAL_RISK' THEN 'Flags in the worst class'
-            WHEN 'HIGH_RISK' THEN 'Needs closer monitoring' WHEN 'MEDIUM_RISK' THEN 'Watch closely'
-            WHEN 'LOW_MEDIUM_RISK' THEN 'Below the limits for a review' ELSE 'Within normal range' END AS note
+       CASE channel_risk_level WHEN 'CRITICAL_RISK' THEN 'Volume change over 200% or share over 90%'
+            WHEN 'HIGH_RISK' THEN 'Volume change over 100% or share change over 40 points' WHEN 'MEDIUM_RISK' THEN 'Volume change over 50% or share change over 20 points'
+            WHEN 'LOW_MEDIUM_RISK' THEN 'Share over 70% or under 10%' ELSE 'Within all limits for channels' END AS note
 FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
 """
 )
@@ -260,19 +261,19 @@ MONTHLY_CHANNEL_ANOMALIES_SQL = (
     + """
 SELECT r.merchant_id, d.merchant_name, d.industry, r.channel, strftime(r.m, '%Y-%m') AS month, r.v AS volume_usd,
        r.s AS share, g AS growth_pct, r.d AS share_change, anomaly_flag, channel_risk_level,
-       CASE anomaly_flag WHEN 'EXTREME_VOLATILITY' THEN 'Channel volume swung by more than 200%'
-            WHEN 'HIGH_VOLATILITY' THEN 'Channel volume swung by more than 100%'
-            WHEN 'MODERATE_VOLATILITY' THEN 'Channel volume swung by more than 50%'
-            WHEN 'SHARE_SHIFT_ANOMALY' THEN 'Channel share moved by more than 30 points'
-            WHEN 'HIGH_CONCENTRATION' THEN 'Channel carries over 80% of the merchant''s volume'
-            WHEN 'SHARP_DECLINE' THEN 'Formerly important channel has almost stopped'
+       CASE anomaly_flag WHEN 'EXTREME_VOLATILITY' THEN 'Volume change over 200%'
+            WHEN 'HIGH_VOLATILITY' THEN 'Volume change over 100%'
+            WHEN 'MODERATE_VOLATILITY' THEN 'Volume change over 50%'
+            WHEN 'SHARE_SHIFT_ANOMALY' THEN 'Share change over 30 points'
+            WHEN 'HIGH_CONCENTRATION' THEN 'Share over 80%'
+            WHEN 'SHARP_DECLINE' THEN 'Share under 5% after a three-month mean over 20%'
             ELSE 'No flag; high risk by level' END AS note,
        CASE WHEN anomaly_flag IN ('EXTREME_VOLATILITY', 'HIGH_VOLATILITY')
-            THEN 'Check the channel''s stability with the provider and look for unusual payments'
+            THEN 'List the failures of both months by reason'
             WHEN anomaly_flag IN ('SHARE_SHIFT_ANOMALY', 'HIGH_CONCENTRATION')
-            THEN 'Review the merchant''s channel mix and its dependence on one channel'
-            WHEN anomaly_flag = 'SHARP_DECLINE' THEN 'Find out why the channel stopped and whether payments moved elsewhere'
-            ELSE 'Below the limits for a review' END AS action
+            THEN 'List the other channels that the merchant could use'
+            WHEN anomaly_flag = 'SHARP_DECLINE' THEN 'Search the other channels for the missing volume'
+            ELSE 'Compare share and volume with the month before' END AS action
 FROM rated r LEFT JOIN dim d ON d.merchant_id = r.merchant_id
 WHERE anomaly_flag <> 'NORMAL' OR channel_risk_level IN ('CRITICAL_RISK', 'HIGH_RISK')
 """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from payscope.functions.flags import in_band, off_hours
 from payscope.functions.rules import is_success, ladder, ntz_literal, ratio, to_double
 from payscope.operators.calendar import in_business_days
+from payscope.operators.metrics import counts_against_own
 from payscope.operators.sequences import ntz_micros
 from payscope.plans.merchant_features import lookback_aggs, lookback_columns, top_k_share
 
@@ -64,12 +65,7 @@ def _finish(df: DataFrame, score: Column, levels, factors: list[Column], generat
 def _large_counts(ok30: DataFrame, key: str) -> DataFrame:
     """Successes above 3x the entity's own 30-day mean success amount."""
     mean = ok30.groupBy(key).agg(F.avg("amount_usd").alias("_mean"))
-    return (
-        ok30.select(key, "amount_usd")
-        .join(mean, key)
-        .groupBy(key)
-        .agg(F.count_if(F.col("amount_usd") > F.col("_mean") * 3).alias("large_count"))
-    )
+    return counts_against_own(ok30.select(key, "amount_usd"), mean, key, {"large_count": F.col("amount_usd") > F.col("_mean") * 3})
 
 
 def _windows(tx: DataFrame, as_of: dt.date, policy: str) -> tuple[DataFrame, DataFrame]:

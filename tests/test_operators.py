@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from payscope.functions.flags import amount_pattern
+from payscope.operators.metrics import counts_against_own
 from payscope.operators.ranking import value_ranks
 from payscope.operators.sequences import exact_median, gap_to_previous, trailing_count
 
@@ -151,3 +152,11 @@ def test_one_hot_entity_with_broadcasts_off(spark):
     ordered = sorted(v for k, v in rows if k == "hot")
     assert medians["hot"] == (ordered[9999] + ordered[10000]) / 2 and medians["b"] == -1.0 and medians["m7"] == 1.0
     assert ranks == {20000: 1, 2: 2, 1: 3}
+
+
+def test_counts_of_a_merchant_with_most_rows(spark):
+    rows = [("hot", float(i % 100)) for i in range(5000)] + [("rare", 1.0), ("rare", 9.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "m string, amount_usd double")
+    own = df.groupBy("m").agg(F.avg("amount_usd").alias("mean"))
+    got = counts_against_own(df, own, "m", {"n": F.col("amount_usd") > F.col("mean")})
+    assert {r.m: r.n for r in got.collect()} == {"hot": 2500, "rare": 1, None: 0}

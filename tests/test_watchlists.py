@@ -76,3 +76,10 @@ def test_user_watchlist_matches_reference_sql(spark, sf001, duck):
     from tests.oracle import assert_same
 
     assert_same(jobs.user_watchlist(spark, sf001), duck, USER_WATCHLIST_SQL)
+
+
+def test_published_datasets_have_one_refresh_time(spark, sf001, tmp_path):
+    refreshed = dt.datetime(2026, 5, 5)
+    jobs.publish_dashboard_datasets(spark, sf001, str(tmp_path / "out"), refreshed, datasets=("user_watchlist",))
+    rows = read_published(spark, str(tmp_path / "out"), "user_watchlist")
+    assert rows.select("generated_at", "refreshed_at").distinct().collect() == [(refreshed, refreshed)]
