@@ -338,19 +338,20 @@ def fresh_folder(base: str, name: str) -> str:
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV feed files under ``path`` as (file_name, line_no, line).
 
-    Each file is read whole by one task (daily feed files are small next to
-    the data they describe) so its lines can be numbered in order; files
-    are spread over tasks. Line ends may be LF or CRLF; a final empty line
-    is dropped. The result feeds :func:`load_payin_feed_files` and
+    Large files are read in splits by several tasks. A line's number is its
+    place in its split plus the lines of the file's earlier splits, which are
+    counted first, so it is the same however a file is split. Line ends may be
+    LF or CRLF. The result feeds :func:`load_payin_feed_files` and
     :func:`feed_load_summary`.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\\r?\\n")).alias("_pos", "line")
-    )
-    last = F.max("_pos").over(Window.partitionBy("file_name"))
-    numbered = lines.withColumn("_last", last)
-    keep = ~((F.col("_pos") == F.col("_last")) & (F.col("line") == ""))
-    return numbered.where(keep).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    block = F.col("_metadata.file_block_start")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), block.alias("_block"), F.col("value").alias("line"))
+    # ids rise by one from line to line of a task, which reads its splits one after the other
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    splits = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per split
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    numbered = lines.join(splits, ["file_name", "_block"])
+    number = (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("long")
+    return numbered.select("file_name", number.alias("line_no"), F.regexp_replace("line", "\\r$", "").alias("line"))

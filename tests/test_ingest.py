@@ -211,6 +211,20 @@ def test_feed_files_round_trip(spark, sf001, tmp_path):
     assert accepted.count() == jobs.load_payin_feed_files(spark, sf001).count()
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    files = {f"feed_{n}.csv": [f"line {i} of {n} {'x' * (i % 50)}" for i in range(n)] for n in (1, 900, 2500)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = feeds.read_feed_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 3
+        got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
 def _write_workbook(path, rows, shared=True):
     """A minimal made-up .xlsx with one sheet; strings shared or inline."""
     import zipfile as zf
