@@ -281,6 +281,8 @@ def _append_files(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     if _exists(spark, path):
         loaded = spark.read.schema(schema).parquet(path).select("file_name").distinct()
         rows = rows.join(loaded, "file_name", "left_anti").select(*columns)
+    if partitions:  # rows of one day to one file, unless they are many
+        rows = rows.hint("rebalance", *map(F.col, partitions))
     rows.write.mode("append").partitionBy(*partitions).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*columns)
 
