@@ -55,10 +55,14 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def odd_sketches(values: np.ndarray) -> np.ndarray:
     """Parity of the number of values on each bit, as bytes."""
-    bit = mix(values + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    flat = np.arange(len(values))[:, None] * SKETCH_BITS + bit.astype(np.int64)
-    counts = np.bincount(flat.ravel(), minlength=len(values) * SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    found = np.empty((len(values), SKETCH_BITS // 8), dtype=np.uint8)
+    for a in range(0, len(values), 256):  # the counts of all texts at once would be large
+        part = values[a : a + 256]
+        bit = mix(part + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+        flat = np.arange(len(part))[:, None] * SKETCH_BITS + bit.astype(np.int64)
+        counts = np.bincount(flat.ravel(), minlength=len(part) * SKETCH_BITS)
+        found[a : a + 256] = np.packbits((counts & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    return found
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
