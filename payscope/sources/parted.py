@@ -48,8 +48,16 @@ class PartedTable:
     def has_merged(self, source: str, number: int) -> bool:
         return self.version()["merged"].get(source, -1) >= number
 
-    def replace(self, rows: DataFrame, part: Column, merged: tuple[str, int] | None = None, settings: dict | None = None) -> None:
-        """Let ``rows`` take the place of the parts that they belong to."""
+    def replace(
+        self,
+        rows: DataFrame,
+        part: Column,
+        merged: tuple[str, int] | None = None,
+        settings: dict | None = None,
+        leave_out: set[str] | None = None,
+    ) -> None:
+        """Let ``rows`` take the place of the parts that they belong to, and of
+        those named in ``leave_out``."""
         old, written = self.version(), f"{self.path}/data/{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, F.coalesce(part.cast("string"), F.lit("None")).alias(PART))
         # small parts become one file, large ones several
@@ -58,7 +66,8 @@ class PartedTable:
         new = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(folder) if s.isDirectory()}
         version = {
             "number": old["number"] + 1,
-            "parts": old["parts"] | {name.removeprefix(f"{PART}="): path for name, path in new.items()},
+            "parts": {name: path for name, path in old["parts"].items() if name not in (leave_out or ())}
+            | {name.removeprefix(f"{PART}="): path for name, path in new.items()},
             "merged": old["merged"] | dict([merged] if merged else []),
             "settings": old["settings"] | (settings or {}),
         }

@@ -106,3 +106,12 @@ def test_kpi_stream_stops_and_resumes_with_late_rows(spark, sf001, tmp_path):
     )
     assert normalized(daily_kpis(table).collect()) == normalized(daily_kpis(whole).collect())
     assert daily_kpis(table).agg(F.sum("transaction_count")).first()[0] >= sum(f.count() for f in feeds.values())
+
+
+def test_parts_can_be_replaced_by_another(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path / "t"), _orders(spark, []).schema)
+    rows = _orders(spark, [(p, None, "a", 1) for p in "abc"])
+    table.replace(rows, F.col("order"))
+    table.replace(table.read({"a", "b"}), F.lit("ab"), leave_out={"a", "b"})
+    assert set(table.version()["parts"]) == {"ab", "c"}
+    assert sorted(r.order for r in table.read().collect()) == ["a", "b", "c"]
