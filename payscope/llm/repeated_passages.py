@@ -10,18 +10,23 @@ of documents, dealt by id) and *parts* (ranges of fingerprints) narrow them down
    Equal windows have equal anchors, so only runs whose anchor another document
    has too can hold repeats.
 2. The bytes of those runs are sent to the part of their anchor, each once per
-   slice, however many of its documents have it. The part builds suffix arrays:
-   all windows in the order of their bytes, each with its earliest document. The
-   answer says for every window whether an earlier document has it.
+   slice, however many of its documents have it. The part takes them in batches,
+   earlier documents first. The windows of a batch, in the order of their bytes,
+   are a suffix array. It is looked up in the arrays of the batches before; then
+   what is new in it joins them. Arrays of like size are merged, so that there
+   are only a few *levels*. The answer says for every window whether an earlier
+   document has it.
 
 Fingerprints only choose what is compared; bytes decide what is removed.
 
-``PassageIndex`` keeps the suffix arrays on shared storage, so that a new batch of
-documents is also cleaned of what all batches before it hold.
+``PassageIndex`` keeps such levels on shared storage, so that documents that come
+later are also cleaned of what all before them hold.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,8 @@ PART_BYTES = 8 << 20
 ANCHOR_BYTES = 20
 # A part is sorted in this many pieces, one after the other, to save memory.
 CELLS = 16
+# About as many windows of a piece are looked up, and then added, at a time.
+BATCH_WINDOWS = 1 << 16
 _NONE = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -75,6 +82,7 @@ class Suffixes:
     def __init__(self, data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
         self.data, self.starts, self.owners, self.length = data, starts, owners, length
 
+    @cached_property
     def strings(self) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, dtype=f"S{self.length}")
@@ -83,15 +91,24 @@ class Suffixes:
 
     def sort(self) -> tuple[Suffixes, np.ndarray]:
         """Sorted and distinct, and the place of each old entry in the result."""
-        strings = self.strings()
-        order = np.argsort(strings, kind="stable")
-        strings = strings[order]
+        order = np.argsort(self.strings, kind="stable")
+        strings = self.strings[order]
         new = np.ones(len(order), dtype=bool)
         new[1:] = strings[1:] != strings[:-1]
         first, place = np.flatnonzero(new), np.empty(len(order), dtype=np.int64)
         place[order] = np.cumsum(new) - 1
         least = np.minimum.reduceat(self.owners[order], first) if len(first) else self.owners
-        return Suffixes(self.data, self.starts[order[first]], least, self.length), place
+        found = Suffixes(self.data, self.starts[order[first]], least, self.length)
+        found.strings = strings[first]
+        return found, place
+
+    def find(self, strings: np.ndarray) -> np.ndarray:
+        """The owner of each of ``strings``, if this array is sorted, and the
+        largest number for those that it does not have."""
+        if not len(self.starts):
+            return np.full(len(strings), _NONE, dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.strings, strings), len(self.starts) - 1)
+        return np.where(self.strings[at] == strings, self.owners[at], _NONE)
 
     def row(self, part: int, cell: int) -> tuple:
         """To be stored, without the bytes that no string covers any more."""
@@ -112,6 +129,34 @@ class Suffixes:
         return Suffixes(np.concatenate(data), np.concatenate(starts), np.concatenate(owners), length)
 
 
+class Levels:
+    """A family of suffix arrays over the same bytes. Each is more than twice as
+    large as the next, and no string is in two of them. ``stored`` arrays are
+    looked up too, but stay as they are."""
+
+    def __init__(self, stored: list[Suffixes]):
+        self.stored, self.arrays = stored, []
+
+    def meet(self, batch: Suffixes) -> np.ndarray:
+        """The earliest owner of each string of a sorted batch, if the batches came
+        in the order of their owners. The strings that are new become a level."""
+        least = np.full(len(batch.starts), _NONE, dtype=np.int64)
+        for array in self.stored + self.arrays:
+            least = np.minimum(least, array.find(batch.strings))
+        new = least == _NONE
+        if new.any():
+            self._add(batch.starts[new], batch.owners[new], batch)
+        return np.minimum(least, batch.owners)
+
+    def _add(self, starts: np.ndarray, owners: np.ndarray, batch: Suffixes) -> None:
+        like = []
+        while self.arrays and len(self.arrays[-1].starts) <= 2 * (len(starts) + sum(len(a.starts) for a in like)):
+            like.append(self.arrays.pop())
+        starts = np.concatenate([*(a.starts for a in like), starts])
+        owners = np.concatenate([*(a.owners for a in like), owners])
+        self.arrays.append(Suffixes(batch.data, starts, owners, batch.length).sort()[0])
+
+
 class _Slice:
     """The documents of one slice in the order of their ids, and their runs:
     from the first window of each to the window after its last."""
@@ -246,24 +291,28 @@ class _Part:
         self.least = np.full(len(first), _NONE, dtype=np.int64)
         np.minimum.at(self.least, self.run, self.owners)
 
-    def suffixes(self, cell: int) -> tuple[np.ndarray, Suffixes]:
-        """The distinct runs of a cell and all their windows, not yet sorted."""
+    def batches(self, cell: int) -> list[np.ndarray]:
+        """The distinct runs of a cell, those of earlier documents first."""
         runs = np.flatnonzero(self.cells == cell)
+        runs = runs[np.argsort(self.least[runs], kind="stable")]
+        number = np.cumsum(self.windows[runs]) // BATCH_WINDOWS
+        return np.split(runs, np.flatnonzero(np.diff(number)) + 1)
+
+    def suffixes(self, runs: np.ndarray) -> Suffixes:
+        """All windows of some distinct runs, not yet sorted."""
         starts = _ranges(self.begins[runs], self.windows[runs])
-        return runs, Suffixes(self.data, starts, np.repeat(self.least[runs], self.windows[runs]), self.length)
+        return Suffixes(self.data, starts, np.repeat(self.least[runs], self.windows[runs]), self.length)
 
-    def answer(self, earlier=None) -> pa.Table:
+    def answer(self, stored=lambda cell: []) -> pa.Table:
         """A bit for each window of each run: whether a document before the
-        run's own has it. ``earlier`` may name more strings that are known."""
+        run's own has it. ``stored`` may give more suffix arrays for a cell."""
         before = np.cumsum(self.windows) - self.windows
         owner = np.empty(self.windows.sum(), dtype=np.int64)
         for cell in range(CELLS):
-            runs, found = self.suffixes(cell)
-            found, place = found.sort()
-            least = found.owners
-            if earlier:
-                least = np.where(earlier(cell, found.strings()), np.iinfo(np.int64).min, least)
-            owner[_ranges(before[runs], self.windows[runs])] = least[place]
+            levels = Levels(stored(cell))
+            for runs in self.batches(cell):
+                found, place = self.suffixes(runs).sort()
+                owner[_ranges(before[runs], self.windows[runs])] = levels.meet(found)[place]
         rows, at = [], 0
         for number, count in zip(self.slices, self.counts):
             run, own = self.run[at : at + count], self.owners[at : at + count]
@@ -285,16 +334,13 @@ def _level_scanner(length: int, batch: int):
             return _table([], "step part slice bits")
         cells = levels["cell"].to_pylist()
 
-        def earlier(cell: int, strings: np.ndarray) -> np.ndarray:
-            found = np.zeros(len(strings), dtype=bool)
-            for i in (i for i, c in enumerate(cells) if c == cell):
-                level = Suffixes.of_rows(levels.slice(i, 1).to_pylist(), length)
-                known = level.strings()
-                at = np.minimum(np.searchsorted(known, strings), len(known) - 1)
-                found |= (known[at] == strings) & (level.owners[at] < batch)
-            return found
+        def stored_arrays(cell: int) -> list[Suffixes]:
+            arrays = [Suffixes.of_rows(levels.slice(i, 1).to_pylist(), length) for i, c in enumerate(cells) if c == cell]
+            for array in arrays:
+                array.owners = np.where(array.owners < batch, np.iinfo(np.int64).min, _NONE)
+            return arrays
 
-        return _Part(asked, length).answer(earlier)
+        return _Part(asked, length).answer(stored_arrays)
 
     return answer
 
@@ -305,7 +351,7 @@ def _leveller(length: int, batch: int):
     def build(asked: pa.Table) -> pa.Table:
         part, rows = _Part(asked, length), []
         for cell in range(CELLS):
-            _, found = part.suffixes(cell)
+            found = part.suffixes(np.flatnonzero(part.cells == cell))
             if len(found.starts):
                 found.owners = np.full(len(found.starts), batch, dtype=np.int64)
                 rows.append(found.sort()[0].row(part.part, cell))

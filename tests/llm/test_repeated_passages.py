@@ -80,10 +80,8 @@ def test_suffixes_are_sorted_by_their_bytes():
     assert all(text(found.starts[p]) == text(s) for s, p in zip(starts, place))
 
 
-def test_equal_fingerprints_remove_nothing(monkeypatch):
-    # nearly all anchors look equal here, so only the bytes can tell the texts apart
-    monkeypatch.setattr(repeated_passages.Fingerprints, "windows", lambda self, n: np.zeros(max(len(self.sums) - n, 0), np.uint64))
-    rows = sample(4)[:60]
+def cut_in_three_slices(rows):
+    """Digest of what stays of each document, by the steps of the removal."""
     ids, texts = [r[0] for r in rows], [r[1].encode() for r in rows]
     table = pa.table({"slice": [i % 3 for i in ids], "id": ids, "text": texts})
     slices = [table.filter(pc.equal(table["slice"], i)) for i in range(3)]
@@ -94,8 +92,38 @@ def test_equal_fingerprints_remove_nothing(monkeypatch):
     replies = pa.concat_tables([replies, repeated_passages._run_answerer(50)(runs)])
     cut = repeated_passages._cutter(50, 1, False)
     got = pa.concat_tables(cut(s, of(replies, i)) for i, s in enumerate(slices)).to_pylist()
-    want = {doc: digest for doc, *_, digest in brute_force(rows)}
-    assert {r["id"]: hashlib.sha256(r["kept"]).hexdigest() for r in got} == want
+    return {r["id"]: hashlib.sha256(r["kept"]).hexdigest() for r in got}
+
+
+def test_equal_fingerprints_remove_nothing(monkeypatch):
+    # nearly all anchors look equal here, so only the bytes can tell the texts apart
+    monkeypatch.setattr(repeated_passages.Fingerprints, "windows", lambda self, n: np.zeros(max(len(self.sums) - n, 0), np.uint64))
+    rows = sample(4)[:60]
+    assert cut_in_three_slices(rows) == {doc: digest for doc, *_, digest in brute_force(rows)}
+
+
+def test_later_documents_meet_the_levels_of_earlier_ones(monkeypatch):
+    families = []
+
+    class Watched(repeated_passages.Levels):
+        def meet(self, batch):
+            if not self.arrays:
+                families.append([])
+            least = super().meet(batch)
+            sizes = [len(a.starts) for a in self.arrays]
+            assert all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+            strings = np.concatenate([a.strings for a in self.arrays])
+            assert len(np.unique(strings)) == len(strings) == sum(sizes)
+            families[-1].append((batch.owners.min(), batch.owners.max(), len(sizes)))
+            return least
+
+    monkeypatch.setattr(repeated_passages, "Levels", Watched)
+    monkeypatch.setattr(repeated_passages, "BATCH_WINDOWS", 100)
+    rows = sample(7)[:120]
+    assert cut_in_three_slices(rows) == {doc: digest for doc, *_, digest in brute_force(rows)}
+    assert max(levels for family in families for *_, levels in family) > 2
+    for family in families:
+        assert all(before[1] <= after[0] for before, after in zip(family, family[1:]))
 
 
 def test_batches_meet_what_came_before(spark, tmp_path):
