similar_text_groups: compare sketches only of texts of like size

Symptom: The search for texts with a possible partner took more time than any other stage, most of it in Python.
Evidence: On 0.51 GB that stage took 52 of 197 task seconds: it called numpy once per text and compared its sketch with all later ones of its group, also where the sizes of the two sets rule out a link.
Fix: Order each group by size and compare many neighbours at once, until the larger set is too large to be similar. Pairs whose texts both have a partner already are left out. Groups and links stay the same.
Effect: at 0.6 GB of input CPU 671 -> 651 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 9740 -> 5256 s, shuffle 49.90 -> 49.90 GB, spill 3.24 -> 3.24 GB, read 30.82 -> 30.82 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 0.6 GB of input CPU 375 -> 373 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -8,7 +8,7 @@ least one, and by a small sketch that tells most unlike pairs apart. From there:
   its keys, which connects most members of a group of near copies: the pairs
   are at most as many as the index entries.
 * Where the other nodes of a head are still in different groups, they are
-  compared with each other inside tasks, first by their sketches and then, where
+  compared with each other inside tasks, first by their sizes and sketches and then, where
   a node has a possible partner, by counting the common shingles of up to
   4,096 nodes at once. Tasks return nodes and links that join two groups,
   so that what they return grows with the nodes and not with their pairs. Larger
@@ -76,7 +76,7 @@ def similar_components(sets: DataFrame, texts: DataFrame, size: int, percent: in
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     rest = grouped.join(split.select("key"), "key", "left_semi").select("head", "node", "component", "n").distinct()
-    rest = stored(_with_partner(stored(rest, "split-groups"), nodes, possible), "split-groups")
+    rest = stored(_with_partner(stored(rest, "split-groups"), nodes, percent, possible), "split-groups")
     joined = stored(_links_within(rest, texts, size, percent), "joined-groups")
     if joined.limit(1).count():
         merged = connected_components(joined).withColumnRenamed("component", "merged")
@@ -173,25 +173,58 @@ def _together(dealt: DataFrame) -> DataFrame:
     return dealt.repartition("head", "x", "y").sortWithinPartitions("head", "x", "y")
 
 
-def _with_partner(members: DataFrame, nodes: DataFrame, possible: Possible) -> DataFrame:
-    """The members whose sketch allows a link to another component of their head."""
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Whether each row but the first begins a new group of ``head``, ``x`` and ``y``."""
+    return np.any([np.diff(c, prepend=c[0]) for c in (rows[k].to_numpy() for k in ("head", "x", "y"))], axis=0)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, which are in order of ``head``, ``x`` and ``y``,
+    in small tables that never end inside a group of these."""
+    rest = None
+    for batch in batches:
+        for a in range(0, batch.num_rows, PART_NODES):
+            part = pa.Table.from_batches([batch.slice(a, PART_NODES)])
+            rest = pa.concat_tables([rest, part]) if rest else part
+            starts = np.flatnonzero(_starts(rest))
+            if len(starts):
+                yield rest.slice(0, int(starts[-1]))
+                rest = rest.slice(int(starts[-1]))
+    if rest:
+        yield rest
+
+
+def have_partner(group: np.ndarray, component: np.ndarray, n: np.ndarray, sketches: np.ndarray, percent: int, possible: Possible) -> np.ndarray:
+    """Whether each node can be similar to one of another component in its group.
+
+    Nodes are compared with the next larger one of the group, then with the one
+    after that, and so on, until these are too large to be similar."""
+    order = np.lexsort((n, group))
+    group, component, n = group[order], component[order], n[order]
+    found = np.zeros(len(order), dtype=bool)
+    a, step = np.arange(len(order)), 1
+    while len(a):
+        a = a[a + step < len(order)]
+        a = a[(group[a] == group[a + step]) & (100 * n[a] >= percent * n[a + step])]
+        b = a + step
+        open_pairs = (component[a] != component[b]) & ~(found[a] & found[b])
+        x, y = a[open_pairs], b[open_pairs]
+        if len(x):
+            near = possible(sketches[order[x]], sketches[order[y]], n[x], n[y])
+            found[x[near]] = found[y[near]] = True
+        step += 1
+    return found[np.argsort(order)]
+
+
+def _with_partner(members: DataFrame, nodes: DataFrame, percent: int, possible: Possible) -> DataFrame:
+    """The members whose size and sketch allow a link to another component of their head."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ("head", "x", "y", "node", "component", "n", "sketch")
-        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
-        for (head, _, _), own in groupby(rows, lambda r: r[:3]):
-            own = list(own)
-            node, component, n = (np.array(c) for c in list(zip(*own))[3:6])
-            sketches = np.frombuffer(b"".join(r[6] for r in own), np.uint8).reshape(len(own), -1)
-            found = np.zeros(len(own), dtype=bool)
-            for i in range(len(own)):
-                others = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
-                if len(others):
-                    near = possible(np.repeat(sketches[i : i + 1], len(others), axis=0), sketches[others], np.full(len(others), n[i]), n[others])
-                    found[others[near]] = True
-                    found[i] |= near.any()
-            if found.any():
-                yield pa.RecordBatch.from_pydict({"head": pa.array([head] * int(found.sum()), pa.int64()), "node": pa.array(node[found], pa.int64())})
+        for rows in _whole_groups(batches):
+            component, n = rows["component"].to_numpy(), rows["n"].to_numpy()
+            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(n), -1)
+            found = have_partner(np.cumsum(_starts(rows)), component, n, sketches, percent, possible)
+            yield from rows.select(["head", "node"]).filter(pa.array(found)).to_batches()
 
     dealt = _together(_dealt(members).join(nodes.select("node", "sketch"), "node"))
     found = dealt.select("head", "x", "y", "node", "component", "n", "sketch").mapInArrow(look, "head long, node long")

@@ -4,8 +4,10 @@ made up for the test."""
 import random
 import re
 
+import numpy as np
 import pytest
 
+from payscope.llm.set_links import have_partner
 from payscope.llm.similar_texts import keep_one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, id long, component string"
@@ -70,3 +72,21 @@ def test_one_of_each_group_stays_and_odd_rows_too(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_nodes_of_like_size_are_compared_by_their_sketches():
+    rng = np.random.default_rng(5)
+    group, component, n = rng.integers(0, 12, 400), rng.integers(0, 30, 400), rng.integers(1, 60, 400)
+    sketches = rng.integers(0, 4, (400, 1), dtype=np.uint8)
+    asked = []
+
+    def equal(a, b, n, m):
+        asked.extend(zip(n.tolist(), m.tolist()))
+        return (a == b).all(axis=1)
+
+    found = have_partner(group, component, n, sketches, 80, equal)
+    fits = 100 * np.minimum.outer(n, n) >= 80 * np.maximum.outer(n, n)
+    pairs = np.equal.outer(group, group) & np.not_equal.outer(component, component) & fits
+    assert found.tolist() == (pairs & (sketches == sketches.T)).any(axis=1).tolist()
+    assert 0 < len(asked) <= np.triu(pairs).sum()
+    assert all(100 * min(p) >= 80 * max(p) for p in asked)
