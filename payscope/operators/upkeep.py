@@ -26,13 +26,18 @@ def upsert(table: PartedTable, batch: DataFrame, key: str, changed: str) -> None
     hash buckets that hold its keys. A batch merged again changes nothing.
 
     The number of buckets follows the size of the first batch and then stays."""
-    settings = table.version()["settings"]
-    buckets = settings.get("buckets") or max(8, estimated_bytes(batch) // BUCKET_BYTES)
+    version = table.version()
+    buckets = version["settings"].get("buckets") or max(8, estimated_bytes(batch) // BUCKET_BYTES)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    # at most one name per bucket
-    touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
-    if touched:
-        rows = table.read(touched).unionByName(batch.select(*table.schema.names))
+    rows = batch.select(*table.schema.names)
+    if version["parts"]:
+        # at most one name per bucket
+        touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
+        rows = table.read(touched).unionByName(rows)
+        empty = not touched
+    else:
+        empty = batch.isEmpty()
+    if not empty:
         table.replace(newest_rows(rows, key, changed), bucket, settings={"buckets": buckets})
 
 

@@ -57,6 +57,26 @@ def test_any_split_and_order_gives_the_same_table(spark, tmp_path):
         assert sorted(map(str, table.read().collect())) == want
 
 
+def test_first_batch_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(800, numPartitions=8).selectExpr(
+        "if(id < 5, null, concat('o', id div 2)) order", "timestamp_ntz'2025-01-01' changed", "'a' status", "id amount"
+    )
+    table = PartedTable(spark, str(tmp_path / "t"), _orders(spark, []).schema)
+    upsert(table, rows.limit(0), "order", "changed")
+    assert table.version()["number"] == 0
+    upsert(table, rows.mapInArrow(counted, ORDERS), "order", "changed")
+    # one partition more tells whether there are rows
+    assert read.value <= 900
+    assert table.read().count() == 399 and table.read().where("order is null").first().amount == 4
+
+
 def test_small_batch_rewrites_only_its_buckets_and_a_crash_loses_nothing(spark, tmp_path, monkeypatch):
     table = PartedTable(spark, str(tmp_path / "t"), _orders(spark, []).schema)
     day = dt.datetime(2025, 1, 1)
