transaction_cadence: find the gap to the previous payment without a join

Symptom: The report read its payments three times and shuffled 2.5 times the bytes of its tables.
Evidence: On 0.10 GB 254 MB were shuffled and 5.34 million rows read for 1.30 million payments. The last payment of each five-minute block came from a scan of its own and was joined back, which shuffled all payments once more.
Fix: Each block's first payment carries the time of the block's last one, and a second window over first payments alone hands it on to the next block. All other payments stay apart by block, so frequent users are spread over tasks as before.
Effect: at 1 GB of input CPU 638 -> 444 s, shuffle 2.67 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 2283 -> 1585 s, shuffle 16.40 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 609 -> 475 s, shuffle 2.66 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -72,28 +72,22 @@ def gap_to_previous(
 
     Rows are ordered by ``order`` (ties broken by the later columns). The
     previous row is found inside the row's time block (``block_seconds``
-    wide); the first row of a block takes the last row of the nearest earlier
-    non-empty block, found on a one-row-per-block summary. NULL for the first
-    row of the keys. No row is copied, so small blocks cost nothing extra.
+    wide). Then the first rows of all blocks meet, each with the time of its
+    block's last row, and take that of the nearest earlier block; all other rows
+    stay apart by block, so no window holds all rows of very frequent keys.
+    NULL for the first row of the keys.
     """
-    ordered = [F.col(c) for c in order]
     t = _micros(ts)
     base = df.withColumns({"_t": t, "_bucket": F.floor(t / F.lit(block_seconds * 1_000_000))})
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
-    base = base.withColumn("_prev", F.lag("_t").over(w))
-    last_of_bucket = (
-        base.groupBy(*keys, "_bucket")
-        .agg(F.max_by("_t", F.struct(*ordered)).alias("_last"))
-        .withColumn(
-            "_carry",
-            F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")),
-        )
-        .select(*keys, "_bucket", "_carry")
-    )
-    joined = null_safe_join(base, last_of_bucket, [*keys, "_bucket"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = base.withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+    base = base.withColumn("_near", F.when(F.col("_first"), F.last("_t").over(whole)).otherwise(F.lag("_t").over(w)))
+    apart = F.when(~F.col("_first"), F.coalesce("_bucket", F.lit(-1)))
+    earlier = F.lag("_near").over(Window.partitionBy(*keys, apart).orderBy("_bucket"))
+    prev = F.when(F.col("_first"), earlier).otherwise(F.col("_near"))
     minutes = F.floor((F.col("_t") - prev) / F.lit(60_000_000)).cast("long")
-    return joined.withColumn(out, minutes).drop("_t", "_bucket", "_prev", "_carry")
+    return base.withColumn(out, minutes).drop("_t", "_bucket", "_first", "_near")
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median", rows_col: str = "rows") -> DataFrame:

@@ -39,6 +39,19 @@ def test_gap_to_previous_crosses_hour_buckets(spark):
     assert got == {"0": None, "1": 0, "2": 208, "3": 0}
 
 
+def test_gap_to_previous_equals_one_window_without_a_join(spark):
+    rng, start = random.Random(3), dt.datetime(1969, 12, 31, 23, 30)
+    times = [None, *(start + dt.timedelta(seconds=rng.randrange(7200)) for _ in range(80))]
+    rows = [(f"t{rng.randrange(250)}", rng.choice(["a", "a", "a", "b", None]), rng.choice(times)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, transaction_time timestamp_ntz")
+    order = ["transaction_time", "transaction_id"]
+    got = gap_to_previous(df, ["user_id"], order)
+    before = F.lag("transaction_time").over(Window.partitionBy("user_id").orderBy(*order))
+    want = df.withColumn("minutes_since_prev", F.timestamp_diff("MINUTE", before, F.col("transaction_time")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exact_median_examples(spark):
     rows = [("a", 10.0), ("a", 20.0), ("a", 30.0), ("a", 40.0), ("b", None), ("b", 10.0), ("b", 20.0), ("c", None), ("c", None)]
     df = spark.createDataFrame(rows, "k string, v double")
